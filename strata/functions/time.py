@@ -34,7 +34,8 @@ def parse_exact_time(c: str | Column) -> Column:
         F.substring(s, 15, 2).cast("int"),
         F.substring(s, 18, 2).cast("decimal(8,6)"),
     )
-    return F.when(s.rlike(_EXACT_TIME), fields)
+    # A seconds field of 60 would roll into the next minute; it is not valid text.
+    return F.when(s.rlike(_EXACT_TIME) & (F.substring(s, 18, 2) < F.lit("60")), fields)
 
 
 def format_time(c: str | Column) -> Column:

@@ -69,7 +69,20 @@ def scd2_merge(
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
 ) -> DataFrame:
-    """One history step from the newest state of each key.
+    """One history step from the newest state of each key (see ``scd2_parts``)."""
+    closed, updated, inserted = scd2_parts(history, latest, as_of, keys, tracked, null_safe)
+    return closed.unionByName(updated).unionByName(inserted)
+
+
+def scd2_parts(
+    history: DataFrame,
+    latest: DataFrame,
+    as_of: str | _dt.datetime | Column,
+    keys: Sequence[str] = (KEY,),
+    tracked: Sequence[str] = (STATUS,),
+    null_safe: bool = True,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One history step, as (rows closed before, current rows after expiry, new versions).
 
     ``latest`` holds one open version per key (see ``open_versions``).
     A current history row whose key is in ``latest`` with different tracked
@@ -109,7 +122,7 @@ def scd2_merge(
         cond = cond & (F.col(k) == F.col(f"_cur_{k}"))
     cond = cond & _same([F.col(c) for c in tracked], [F.col(f"_cur_{c}") for c in tracked], null_safe)
     inserted = latest.join(cur, cond, "left_anti").select(*HISTORY_COLUMNS)
-    return closed.unionByName(updated).unionByName(inserted)
+    return closed, updated, inserted
 
 
 def expire_conflicting(
@@ -151,3 +164,29 @@ def in_force_at(history: DataFrame, t: str | _dt.datetime | Column) -> DataFrame
     start = F.col("effective_start_date")
     stop = F.col("effective_end_date")
     return history.filter(start.isNotNull() & (start <= at) & (stop.isNull() | (stop > at)))
+
+
+def rebuild_from_states(cleaned: DataFrame, tie_cols: Sequence[str]) -> DataFrame:
+    """A full status history from every landed state, one version per status change.
+
+    Rows of a ticket at one update time reduce to the tie winner; the rest are
+    ordered by update time (NULL first). The first row and each row whose
+    status differs from the previous one open a version, which the next such
+    row closes at its own update time; the last version stays current.
+    """
+    from strata.functions.ordering import pick_best
+    from pyspark.sql.window import Window
+
+    states = pick_best(cleaned, [KEY, "last_updated_at"], None, tie_cols).select(*cleaned.columns)
+    w = Window.partitionBy(KEY).orderBy(F.col("last_updated_at").asc_nulls_first())
+    prev = F.lag(F.struct(F.col(STATUS).alias("s"))).over(w)
+    marked = states.withColumn("_prev", prev)
+    kept = marked.filter(F.col("_prev").isNull() | ~F.col(STATUS).eqNullSafe(F.col("_prev.s")))
+    nxt = F.lead(F.struct(F.col("last_updated_at").alias("t"))).over(w)
+    versions = kept.withColumn("_next", nxt)
+    return versions.select(
+        *[c for c in cleaned.columns],
+        F.col("last_updated_at").alias("effective_start_date"),
+        F.col("_next.t").alias("effective_end_date"),
+        F.col("_next").isNull().alias("is_current"),
+    ).select(*HISTORY_COLUMNS)

@@ -5,9 +5,10 @@ losing to any real one. Rows at the same time are ranked by ascending values
 of the status, then the other columns in schema order, NULL last. That makes
 the choice repeatable, whatever the order rows arrive in.
 
-The choice is expressed as ``min`` over one struct, so Spark combines rows
-map-side before the shuffle: a ticket that holds a large share of all rows is
-reduced inside each task instead of being sent whole to one.
+The choice is expressed as ``min`` over one flat struct that carries the sort
+fields followed by the remaining columns, so Spark combines rows map-side
+before the shuffle: a ticket that holds a large share of all rows is reduced
+inside each task instead of being sent whole to one.
 """
 
 from __future__ import annotations
@@ -18,23 +19,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _asc_nulls_last(name: str) -> Column:
-    c = F.col(name)
-    return F.struct(c.isNull().alias("n"), c.alias("v"))
+def descending_micros(time_col: str) -> Column:
+    """Minus the microseconds since 1970 of a zone-less timestamp, built from its fields."""
+    t = F.col(time_col)
+    seconds = F.unix_date(F.to_date(t)).cast("long") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    micros = seconds * 1_000_000 + (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return -micros
 
 
 def best_first_key(time_col: str | None, tie_cols: Sequence[str]) -> list[Column]:
-    """Sort fields whose ascending order puts the preferred row first."""
+    """Flat sort fields whose ascending order puts the preferred row first.
+
+    Each tie column contributes a NULL flag and its value, so NULL sorts last;
+    the value field keeps the column's name.
+    """
     fields = []
     if time_col is not None:
-        t = F.col(time_col)
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
         fields += [
-            t.isNull().alias("_t_null"),
-            # Microseconds before the epoch: later times give smaller values.
-            F.timestamp_diff("MICROSECOND", t, epoch).alias("_t_desc"),
+            F.col(time_col).isNull().alias("_t_null"),
+            descending_micros(time_col).alias("_t_desc"),
         ]
-    fields += [_asc_nulls_last(c).alias(f"_o{i}") for i, c in enumerate(tie_cols)]
+    for i, c in enumerate(tie_cols):
+        fields += [F.col(c).isNull().alias(f"_n{i}"), F.col(c).alias(c)]
     return fields
 
 
@@ -54,7 +60,8 @@ def pick_best(
     if payload is None:
         payload = [c for c in df.columns if c not in keys]
     payload = list(payload)
-    order = best_first_key(time_col, tie_cols)
-    packed = F.struct(*order, F.struct(*[F.col(c) for c in payload]).alias("_row"))
+    ties = [c for c in tie_cols if c not in keys]
+    rest = [F.col(c) for c in payload if c not in ties]
+    packed = F.struct(*best_first_key(time_col, ties), *rest)
     best = df.groupBy(*keys).agg(F.min(packed).alias("_best"))
-    return best.select(*keys, *[F.col("_best._row")[c].alias(c) for c in payload])
+    return best.select(*keys, *[F.col("_best")[c].alias(c) for c in payload])

@@ -86,19 +86,20 @@ def replay_histories(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]
 
     # Best row of each (env, ticket, run): combined map-side before the shuffle.
     payload = [c for c in CLEANED_COLUMNS if c != KEY]
-    packed = F.struct(*best_first_key("last_updated_at", TIE_COLUMNS), F.struct(*payload).alias("_row"))
+    # Every payload column is a tie column, so the sort struct carries the whole row.
+    packed = F.struct(*best_first_key("last_updated_at", TIE_COLUMNS))
     per_run = cleaned.groupBy("env", KEY, F.col("_ingested_at").alias("_run_at")).agg(F.min(packed).alias("_best"))
 
     # Newest state after each run, and whether its status changed.
     by_run = Window.partitionBy("env", KEY).orderBy("_run_at")
     newest = per_run.withColumn(
         "_newest", F.min("_best").over(by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).withColumn("_status", F.struct(F.col("_newest._row")[STATUS].alias("s")))
+    ).withColumn("_status", F.struct(F.col("_newest")[STATUS].alias("s")))
     prev = F.lag("_status").over(by_run)
     changed = newest.withColumn("_keep", prev.isNull() | ~F.col("_status.s").eqNullSafe(prev["s"]))
     kept = changed.filter("_keep").withColumn("_next", F.lead("_run_at").over(by_run))
 
-    row = F.col("_newest._row")
+    row = F.col("_newest")
     cols = {c: row[c] for c in payload}
     cols[KEY] = F.col(KEY)
     cols["_cleaned_at"] = F.col("_run_at")

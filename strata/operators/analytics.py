@@ -11,10 +11,10 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from strata.functions.time import days_between, seconds_between, ts
 from strata.operators.history import in_force_at
+from strata.operators.sequence import with_neighbour
 from strata.schema import COMPLETED, FINAL_STATUSES, KEY, OPEN_STATUSES, REOPEN_FROM, STATUS
 
 # Rank error of the approximate quantiles: 1/ACCURACY of the group size.
@@ -25,45 +25,40 @@ def _time(value: str | _dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else ts(value)
 
 
-def version_order() -> list[Column]:
-    """Order of a ticket's versions: start (NULL first), write time, status (NULL first)."""
-    return [
-        F.col("effective_start_date").asc_nulls_first(),
-        F.col("_cleaned_at").asc_nulls_first(),
-        F.col(STATUS).asc_nulls_first(),
-    ]
+# Order of a ticket's versions: start, write time, status; each ascending, NULL first.
+VERSION_ORDER = ["effective_start_date", "_cleaned_at", STATUS]
 
 
 def with_previous_status(history: DataFrame) -> DataFrame:
-    """Adds ``_prev`` = struct(status) of the previous version (NULL for the first)."""
-    w = Window.partitionBy(KEY).orderBy(*version_order())
-    return history.withColumn("_prev", F.lag(F.struct(F.col(STATUS).alias("s"))).over(w))
+    """Adds ``_prev`` = struct(current_status) of the ticket's previous version (NULL for the first)."""
+    return with_neighbour(history, KEY, VERSION_ORDER, [STATUS])
 
 
 def status_transitions(history: DataFrame) -> DataFrame:
     """Counts of (from, to) status pairs between consecutive versions of each ticket."""
-    pairs = with_previous_status(history.select(KEY, "effective_start_date", "_cleaned_at", STATUS))
+    pairs = with_previous_status(history.select(KEY, *VERSION_ORDER))
     return (
         pairs.filter(F.col("_prev").isNotNull())
-        .groupBy(F.col("_prev.s").alias("from_status"), F.col(STATUS).alias("to_status"))
+        .groupBy(F.col("_prev")[STATUS].alias("from_status"), F.col(STATUS).alias("to_status"))
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
 
 
 def reopened_tickets(history: DataFrame) -> DataFrame:
     """Tickets that went from COMPLETED or FAILED straight back to an open status."""
-    slim = history.select(KEY, "effective_start_date", "_cleaned_at", STATUS)
-    w = Window.partitionBy(KEY).orderBy(*version_order())
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    marked = with_previous_status(slim).withColumn(
-        "_reopen", F.col("_prev.s").isin(REOPEN_FROM) & F.col(STATUS).isin(OPEN_STATUSES)
-    ).withColumn("_last", F.last(F.struct(F.col(STATUS).alias("s"))).over(whole))
+    marked = with_previous_status(history.select(KEY, *VERSION_ORDER)).withColumn(
+        "_reopen", F.col("_prev")[STATUS].isin(REOPEN_FROM) & F.col(STATUS).isin(OPEN_STATUSES)
+    )
+    # The last version is the greatest in version order (NULL lowest), found map-side.
+    last = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("_last")
     out = marked.groupBy(KEY).agg(
         F.count_if("_reopen").cast("bigint").alias("reopenings"),
         F.count(F.lit(1)).alias("versions"),
-        F.first("_last.s").alias("last_status"),
+        last,
+    )
+    return out.filter(F.col("reopenings") > 0).select(
+        KEY, "reopenings", "versions", F.col("_last")[STATUS].alias("last_status")
     )
-    return out.filter(F.col("reopenings") > 0)
 
 
 def status_counts_at(history: DataFrame, t) -> DataFrame:

@@ -173,20 +173,19 @@ def rebuild_from_states(cleaned: DataFrame, tie_cols: Sequence[str]) -> DataFram
     ordered by update time (NULL first). The first row and each row whose
     status differs from the previous one open a version, which the next such
     row closes at its own update time; the last version stays current.
+    Neighbours are found per (ticket, day), so a busy ticket is spread over
+    many tasks.
     """
     from strata.functions.ordering import pick_best
-    from pyspark.sql.window import Window
+    from strata.operators.sequence import with_neighbour
 
     states = pick_best(cleaned, [KEY, "last_updated_at"], None, tie_cols).select(*cleaned.columns)
-    w = Window.partitionBy(KEY).orderBy(F.col("last_updated_at").asc_nulls_first())
-    prev = F.lag(F.struct(F.col(STATUS).alias("s"))).over(w)
-    marked = states.withColumn("_prev", prev)
-    kept = marked.filter(F.col("_prev").isNull() | ~F.col(STATUS).eqNullSafe(F.col("_prev.s")))
-    nxt = F.lead(F.struct(F.col("last_updated_at").alias("t"))).over(w)
-    versions = kept.withColumn("_next", nxt)
+    marked = with_neighbour(states, KEY, ["last_updated_at"], [STATUS])
+    kept = marked.filter(F.col("_prev").isNull() | ~F.col(STATUS).eqNullSafe(F.col("_prev")[STATUS]))
+    versions = with_neighbour(kept.drop("_prev"), KEY, ["last_updated_at"], ["last_updated_at"], "_next", True)
     return versions.select(
         *[c for c in cleaned.columns],
         F.col("last_updated_at").alias("effective_start_date"),
-        F.col("_next.t").alias("effective_end_date"),
+        F.col("_next")["last_updated_at"].alias("effective_end_date"),
         F.col("_next").isNull().alias("is_current"),
     ).select(*HISTORY_COLUMNS)

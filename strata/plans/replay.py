@@ -13,7 +13,8 @@ three facts, computed here as one Spark plan:
    each version closed by the next such run.
 
 Step 1 needs the run times: a calendar bounded by the number of runs, not by
-data, read on the driver once and checked against ``MAX_RUNS``. Step 2
+data, read on the driver once and checked against ``MAX_RUNS``; rows meet
+their run through a broadcast table of run intervals per day. Step 2
 reduces rows per (environment, ticket, run) with a map-side combinable
 aggregate before any shuffle, so a ticket holding a large share of all rows
 never lands whole in one task; the windows then see at most one row per run.
@@ -59,9 +60,53 @@ def times_array(times: Sequence[_dt.datetime]) -> Column:
     return F.array(*[ts(t) for t in times]) if times else F.array().cast("array<timestamp_ntz>")
 
 
-def arrival_run(mtime: Column, times: Sequence[_dt.datetime]) -> Column:
-    """The first run time at or after ``mtime``; NULL when no run comes after it."""
-    return F.array_min(F.filter(times_array(times), lambda t: t >= mtime))
+# Largest run-interval table broadcast to every task (one row per env, run and day spanned).
+MAX_INTERVAL_DAYS = 1_000_000
+
+INTERVAL_SCHEMA = "env string, day date, t_lo timestamp_ntz, t_hi timestamp_ntz"
+
+
+def run_intervals(spark, runs: Mapping[str, Sequence[_dt.datetime]]):
+    """(env, day, t_lo, t_hi): run ``t_hi`` ingests files landed in (t_lo, t_hi].
+
+    Each interval is listed once per calendar day it touches, so rows find
+    their run by an equi-join on the day plus a range check. The first run of
+    an environment takes everything before it (``t_lo`` NULL); such rows join
+    on the earliest first-run day, to which earlier days are clamped.
+    """
+    firsts = [t[0] for t in runs.values() if t]
+    floor_day = min(firsts).date() if firsts else None
+    rows = []
+    for env, times in runs.items():
+        prev = None
+        for t in times:
+            day = floor_day if prev is None else prev.date()
+            while day <= t.date():
+                rows.append((env, day, prev, t))
+                day += _dt.timedelta(days=1)
+            if len(rows) > MAX_INTERVAL_DAYS:
+                raise ValueError(f"run calendar spans more than {MAX_INTERVAL_DAYS} interval days")
+            prev = t
+    return spark.createDataFrame(rows, INTERVAL_SCHEMA), floor_day
+
+
+def with_arrival(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]) -> DataFrame:
+    """Each feed row once per environment whose runs ingest it: adds ``env`` and ``_run_at``.
+
+    A row is ingested by the first run at or after its landing time; rows
+    landed after an environment's last run are not ingested there. The run
+    intervals are a few rows per calendar day (checked above), so they are
+    broadcast and the feed is not shuffled for this step.
+    """
+    intervals, floor_day = run_intervals(feed.sparkSession, runs)
+    if floor_day is None:
+        empty = feed.limit(0)
+        return empty.select("*", F.lit(None).cast("string").alias("env"), F.lit(None).cast("timestamp_ntz").alias("_run_at"))
+    mtime = F.col("landing_mtime")
+    keyed = feed.withColumn("_day", F.greatest(F.to_date(mtime), F.lit(floor_day.isoformat()).cast("date")))
+    iv = F.broadcast(intervals)
+    cond = (keyed["_day"] == iv["day"]) & (mtime <= iv["t_hi"]) & (iv["t_lo"].isNull() | (mtime > iv["t_lo"]))
+    return keyed.join(iv, cond).select(*[keyed[c] for c in feed.columns], iv["env"], iv["t_hi"].alias("_run_at"))
 
 
 def replay_histories(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]) -> DataFrame:
@@ -70,17 +115,7 @@ def replay_histories(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]
     ``feed`` holds landing rows with ``landing_path`` and ``landing_mtime``.
     Environments share only the feed; each has its own ingest times and history.
     """
-    arrivals = F.array(
-        *[
-            F.struct(F.lit(env).alias("env"), arrival_run(F.col("landing_mtime"), times).alias("t"))
-            for env, times in runs.items()
-        ]
-    )
-    rows = (
-        feed.select(*LANDING_COLUMNS, "landing_path", F.explode(arrivals).alias("_run"))
-        .filter(F.col("_run.t").isNotNull())
-        .select(*LANDING_COLUMNS, "landing_path", F.col("_run.env").alias("env"), F.col("_run.t").alias("_run_at"))
-    )
+    rows = with_arrival(feed.select(*LANDING_COLUMNS, "landing_path", "landing_mtime"), runs)
     bronze = to_bronze(rows, "", F.col("_run_at"), extra_columns=["env"])
     cleaned = normalize(bronze, F.col("_ingested_at"), carry=["env"])
 

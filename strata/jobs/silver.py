@@ -203,7 +203,8 @@ def run_changes(history: DataFrame, latest: DataFrame, as_of) -> DataFrame:
 def silver_run_changes(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
     """The versions one history step closes and inserts."""
     history = read_table(spark, folder, "ticket_history")
-    return run_changes(history, newest_versions(feed_as_bronze(spark, folder, as_of=as_of), as_of), as_of)
+    latest = newest_versions(feed_as_bronze(spark, folder, as_of=as_of), as_of).checkpoint(eager=True)
+    return run_changes(history, latest, as_of)
 
 
 SILVER_RUN_CHANGES_SQL = f"""

@@ -41,10 +41,16 @@ def history_step(
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
 ) -> DataFrame:
-    """The history after one refresh: the first load when ``history`` is None, else a merge."""
+    """The history after one refresh: the first load when ``history`` is None, else a merge.
+
+    The merge reads the newest states twice (expiry and insert), so they are
+    checkpointed once to the session's checkpoint folder: bronze is scanned
+    and reduced a single time, and a lost executor does not recompute it.
+    """
     latest = newest_versions(bronze, as_of)
     if history is None:
         return latest
+    latest = latest.checkpoint(eager=True)
     return scd2_merge(history, latest, as_of, tracked=tracked, null_safe=null_safe)
 
 

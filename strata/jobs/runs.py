@@ -8,6 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import defaults as D
+from strata.jobs.sql_parts import HISTORY_COLUMNS_SQL, latest_sql, replay_sql
 from strata.jobs.silver import feed_as_bronze
 from strata.plans import replay
 from strata.plans.layout import Layout
@@ -30,12 +31,18 @@ def replay_scheduled_runs(spark: SparkSession, folder: str, env: str = D.ENV) ->
     return read_history(spark, layout)
 
 
+REPLAY_SCHEDULED_RUNS_SQL = f"WITH {replay_sql()} SELECT {HISTORY_COLUMNS_SQL} FROM versions"
+
+
 def replay_all_environments(spark: SparkSession, folder: str) -> DataFrame:
     """Every environment's replayed history, each separate, ``env`` first."""
     feed = read_table(spark, folder, "request_feed")
     return replay.replay_histories(feed, replay.schedules(_calendar(spark, folder)))
 
 
+REPLAY_ALL_ENVIRONMENTS_SQL = f"WITH {replay_sql('env IS NOT NULL')} SELECT env, {HISTORY_COLUMNS_SQL} FROM versions"
+
+
 def status_counts_per_run(spark: SparkSession, folder: str, env: str = D.ENV) -> DataFrame:
     """Status counts of the history after each of ``env``'s runs."""
     feed = read_table(spark, folder, "request_feed")
@@ -45,6 +52,16 @@ def status_counts_per_run(spark: SparkSession, folder: str, env: str = D.ENV) ->
     return replay.status_counts_per_run(histories, calendar, runs).drop("env")
 
 
+STATUS_COUNTS_PER_RUN_SQL = f"""
+WITH {replay_sql()}
+SELECT c.run_no, c.as_of, v.current_status, count(DISTINCT v.request_id)::BIGINT AS tickets,
+       count(*)::BIGINT AS versions
+FROM run_calendar c JOIN versions v
+  ON c.env = '{D.ENV}' AND v._cleaned_at <= c.as_of AND (v.effective_end_date IS NULL OR v.effective_end_date > c.as_of)
+GROUP BY c.run_no, c.as_of, v.current_status
+"""
+
+
 def run_environment_end_to_end(
     spark: SparkSession, folder: str, env: str = D.ENV, as_of: str = D.RUN_AS_OF
 ) -> DataFrame:
@@ -54,12 +71,33 @@ def run_environment_end_to_end(
     return run_environment(spark, layout, as_of)
 
 
+RUN_ENVIRONMENT_END_TO_END_SQL = f"""
+WITH {latest_sql()}
+SELECT current_status, count(request_id)::BIGINT AS total_requests, count(DISTINCT request_id)::BIGINT AS unique_requests,
+       count(DISTINCT department)::BIGINT AS departments_affected, TIMESTAMP '{D.RUN_AS_OF}' AS _updated_at
+FROM latest GROUP BY current_status
+"""
+
+
 def refresh_gold_reports(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
     """Rewrite the four reports from the stored history; one summary row per report."""
     layout = Layout(work_root(spark, "gold"), D.ENV)
     return refresh_gold(spark, layout, as_of, history=read_table(spark, folder, "ticket_history"))
 
 
+REFRESH_GOLD_REPORTS_SQL = """
+WITH c AS (SELECT * FROM ticket_history WHERE is_current)
+SELECT 'requests_by_status' AS report, count(*)::BIGINT AS groups, sum(n)::BIGINT AS requests
+FROM (SELECT current_status, count(*) AS n FROM c GROUP BY ALL)
+UNION ALL SELECT 'requests_by_department', count(*)::BIGINT, sum(n)::BIGINT
+FROM (SELECT department, current_status, count(*) AS n FROM c GROUP BY ALL)
+UNION ALL SELECT 'requests_by_location', count(*)::BIGINT, sum(n)::BIGINT
+FROM (SELECT location, current_status, count(*) AS n FROM c GROUP BY ALL)
+UNION ALL SELECT 'owner_workload', count(*)::BIGINT, sum(n)::BIGINT
+FROM (SELECT owner_name, owner_email, department, count(*) AS n FROM c GROUP BY ALL)
+"""
+
+
 def resume_silver_after_stop(
     spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF, stop_after: float = 1.0
 ) -> DataFrame:

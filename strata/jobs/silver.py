@@ -143,10 +143,10 @@ def refresh_silver_history(spark: SparkSession, folder: str, as_of: str = D.RUN_
     return _refresh(spark, folder, as_of, "refresh")
 
 
-def _merge_sql(close_when: str, match_when: str) -> str:
+def _merge_sql(close_when: str, match_when: str, bronze: str | None = None) -> str:
     keep = [c for c in HISTORY_COLUMNS if c not in ("effective_end_date", "is_current")]
     return f"""
-WITH {latest_sql()},
+WITH {latest_sql(bronze=bronze)},
 cur AS (SELECT * FROM ticket_history WHERE is_current),
 upd AS (
   SELECT {", ".join("c." + k for k in keep)},

@@ -7,7 +7,6 @@ as in the input folder; the tests compare each job with it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from strata.jobs import defaults as D
 from strata.operators import analytics, reports

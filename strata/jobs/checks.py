@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.jobs.sql_parts import parse_time_sql
+from strata.jobs import defaults as D
+from strata.jobs.sql_parts import TIE_ORDER_SQL, bronze_sql, cleaned_sql, parse_time_sql
+from strata.operators.clean import TIE_COLUMNS, normalize
+from strata.operators.bronze import to_bronze
 from strata.operators import quality
 from strata.sources.tables import read_table
 
@@ -107,3 +110,41 @@ SELECT lower(trim(owner_email, ' ')) AS owner_email, count(DISTINCT trim(owner_n
        count(*)::BIGINT AS rows
 FROM request_feed WHERE owner_email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT trim(owner_name, ' ')) >= 2
 """
+
+
+def owner_handoffs(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
+    """Tickets whose owner changed between landed states, with the number of handoffs."""
+    cleaned = normalize(to_bronze(_feed(spark, folder), D.ENV, as_of), as_of)
+    return quality.owner_handoffs(cleaned, TIE_COLUMNS)
+
+
+OWNER_HANDOFFS_SQL = f"""
+WITH bronze AS ({bronze_sql()}),
+cleaned AS ({cleaned_sql()}),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id, last_updated_at ORDER BY {TIE_ORDER_SQL}) AS _rn
+      FROM cleaned),
+s AS (SELECT *, lag(owner_name) OVER w AS _pn, lag(owner_email) OVER w AS _pe, row_number() OVER w AS _k,
+             last_value(owner_name) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _last
+      FROM r WHERE _rn = 1 WINDOW w AS (PARTITION BY request_id ORDER BY last_updated_at ASC NULLS FIRST))
+SELECT request_id, count(*)::BIGINT AS states,
+       count(*) FILTER (WHERE _k > 1 AND (owner_name IS DISTINCT FROM _pn OR owner_email IS DISTINCT FROM _pe))::BIGINT
+         AS handoffs,
+       count(DISTINCT owner_email)::BIGINT AS owners,
+       any_value(_last) AS last_owner_name
+FROM s GROUP BY request_id HAVING handoffs > 0
+"""
+
+
+def landing_delay_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing day: rows, dated rows, mean and longest delay to landing, rows over a day late."""
+    return quality.landing_delay_by_day(_feed(spark, folder))
+
+
+LANDING_DELAY_BY_DAY_SQL = f"""
+WITH d AS (SELECT CAST(landing_mtime AS DATE) AS landing_day,
+                  date_diff('second', {parse_time_sql("last_updated_at")}, landing_mtime) / 3600.0 AS h
+           FROM request_feed)
+SELECT landing_day, count(*)::BIGINT AS rows, count(h)::BIGINT AS dated_rows, avg(h)::DOUBLE AS avg_delay_hours,
+       max(h)::DOUBLE AS max_delay_hours, count(*) FILTER (WHERE h > 24.0)::BIGINT AS over_one_day
+FROM d GROUP BY landing_day
+"""

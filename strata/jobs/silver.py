@@ -11,6 +11,7 @@ from strata.jobs import defaults as D
 from strata.jobs.sql_parts import (
     CLEANED_COLUMNS_SQL,
     HISTORY_COLUMNS_SQL,
+    NEWEST_ORDER_SQL,
     TIE_ORDER_SQL,
     bronze_sql,
     cleaned_sql,
@@ -23,6 +24,7 @@ from strata.operators.bronze import preview, quarantine_missing_time, to_bronze
 from strata.operators.clean import TIE_COLUMNS, clean_requests, latest_per_key, normalize
 from strata.operators.history import current_versions, open_versions, rebuild_from_states, scd2_parts
 from strata.operators.quality import untracked_attribute_drift as _drift
+from strata.operators.sla import sla_breaches
 from strata.plans.layout import Layout
 from strata.plans.pipeline import newest_versions, read_history, refresh_silver
 from strata.schema import HISTORY_COLUMNS, KEY, STATUS
@@ -263,3 +265,35 @@ SELECT {CLEANED_COLUMNS_SQL}, last_updated_at AS effective_start_date, _next AS
        _last AS is_current
 FROM v
 """
+
+
+def sla_breach_report(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
+    """Open tickets past their due time, per priority and department, from the widened landing files.
+
+    Only files written after the schema change carry a priority and a due
+    time, so each ticket's newest state is taken among those rows.
+    """
+    wide = read_table(spark, folder, "request_feed_wide").withColumn("latest_comment", F.lit(None).cast("string"))
+    bronze = to_bronze(wide, D.ENV, as_of, extra_columns=["priority", "sla_due_at"])
+    newest = latest_per_key(normalize(bronze, as_of, carry=["priority", "sla_due_at"]))
+    return sla_breaches(newest, as_of)
+
+
+SLA_BREACH_REPORT_SQL = f"""
+WITH b AS (
+  SELECT trim(request_id, ' ') AS request_id, orderType AS order_type, trim(requested_by_name, ' ') AS requested_by_name,
+         {parse_time_sql("request_created_at")} AS request_created_at, upper(trim(current_status, ' ')) AS current_status,
+         {parse_time_sql("last_updated_at")} AS last_updated_at, 'No comment' AS latest_comment,
+         trim(owner_name, ' ') AS owner_name, lower(trim(owner_email, ' ')) AS owner_email,
+         trim(location, ' ') AS location, trim(department, ' ') AS department,
+         TIMESTAMP '{D.RUN_AS_OF}' AS _ingested_at, TIMESTAMP '{D.RUN_AS_OF}' AS _cleaned_at, priority, sla_due_at
+  FROM request_feed_wide WHERE request_id IS NOT NULL
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {NEWEST_ORDER_SQL},
+                                   priority ASC NULLS FIRST, sla_due_at ASC NULLS FIRST) AS _rn FROM b)
+SELECT priority, department, count(*)::BIGINT AS open_tickets,
+       count(*) FILTER (WHERE {parse_time_sql("sla_due_at")} < TIMESTAMP '{D.RUN_AS_OF}')::BIGINT AS breached,
+       count(*) FILTER (WHERE {parse_time_sql("sla_due_at")} IS NULL)::BIGINT AS no_due_time
+FROM r WHERE _rn = 1 AND current_status IN ('PENDING', 'IN_PROGRESS', 'APPROVED', 'ON_HOLD')
+GROUP BY priority, department
+"""

@@ -153,3 +153,52 @@ def reconcile_store_with_history(items: DataFrame, current: DataFrame) -> DataFr
         F.when(F.col("_in_hist").isNotNull(), F.col("history_status")).alias("history_status"),
     )
     return out.filter(F.col("kind").isNotNull())
+
+
+def owner_handoffs(cleaned: DataFrame, tie_cols) -> DataFrame:
+    """Per ticket: how often the owner changed between consecutive landed states.
+
+    States are the tie winners per ticket and update time, ordered by update
+    time (NULL first), as in a full history rebuild. A handoff is a pair of
+    consecutive states whose owner name or email differ (NULL equal to NULL).
+    Only tickets with at least one handoff are listed.
+    """
+    from strata.functions.ordering import pick_best
+    from strata.operators.sequence import with_neighbour
+
+    states = pick_best(cleaned, [KEY, "last_updated_at"], None, tie_cols)
+    marked = with_neighbour(states, KEY, ["last_updated_at"], ["owner_name", "owner_email"])
+    prev = F.col("_prev")
+    moved = prev.isNotNull() & (
+        ~F.col("owner_name").eqNullSafe(prev["owner_name"]) | ~F.col("owner_email").eqNullSafe(prev["owner_email"])
+    )
+    last = F.max(F.struct(F.col("last_updated_at"), F.col("owner_name"))).alias("_last")
+    out = marked.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("states"),
+        F.count_if(moved).cast("bigint").alias("handoffs"),
+        F.count_distinct("owner_email").alias("owners"),
+        last,
+    )
+    return out.filter(F.col("handoffs") > 0).select(
+        KEY, "states", "handoffs", "owners", F.col("_last.owner_name").alias("last_owner_name")
+    )
+
+
+def landing_delay_by_day(feed: DataFrame) -> DataFrame:
+    """Per landing day: rows, rows with a usable update time, and how long they took to land.
+
+    Delay is the landing file's time minus the row's update time, in hours;
+    ``over_one_day`` counts rows that landed more than 24 hours late.
+    """
+    upd = parse_exact_time("last_updated_at")
+    rows = feed.select(
+        F.to_date("landing_mtime").alias("landing_day"),
+        (F.timestamp_diff("SECOND", upd, F.col("landing_mtime")) / F.lit(3600.0)).alias("_h"),
+    )
+    return rows.groupBy("landing_day").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("_h").alias("dated_rows"),
+        F.avg("_h").alias("avg_delay_hours"),
+        F.max("_h").alias("max_delay_hours"),
+        F.count_if(F.col("_h") > F.lit(24.0)).cast("bigint").alias("over_one_day"),
+    )

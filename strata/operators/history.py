@@ -174,12 +174,14 @@ def rebuild_from_states(cleaned: DataFrame, tie_cols: Sequence[str]) -> DataFram
     status differs from the previous one open a version, which the next such
     row closes at its own update time; the last version stays current.
     Neighbours are found per (ticket, day), so a busy ticket is spread over
-    many tasks.
+    many tasks. The reduced states are read several times, so they are
+    checkpointed once to the session's checkpoint folder.
     """
     from strata.functions.ordering import pick_best
     from strata.operators.sequence import with_neighbour
 
     states = pick_best(cleaned, [KEY, "last_updated_at"], None, tie_cols).select(*cleaned.columns)
+    states = states.checkpoint(eager=True)
     marked = with_neighbour(states, KEY, ["last_updated_at"], [STATUS])
     kept = marked.filter(F.col("_prev").isNull() | ~F.col(STATUS).eqNullSafe(F.col("_prev")[STATUS]))
     versions = with_neighbour(kept.drop("_prev"), KEY, ["last_updated_at"], ["last_updated_at"], "_next", True)

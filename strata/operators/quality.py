@@ -161,12 +161,13 @@ def owner_handoffs(cleaned: DataFrame, tie_cols) -> DataFrame:
     States are the tie winners per ticket and update time, ordered by update
     time (NULL first), as in a full history rebuild. A handoff is a pair of
     consecutive states whose owner name or email differ (NULL equal to NULL).
-    Only tickets with at least one handoff are listed.
+    Only tickets with at least one handoff are listed. The reduced states are
+    read twice, so they are checkpointed once.
     """
     from strata.functions.ordering import pick_best
     from strata.operators.sequence import with_neighbour
 
-    states = pick_best(cleaned, [KEY, "last_updated_at"], None, tie_cols)
+    states = pick_best(cleaned, [KEY, "last_updated_at"], None, tie_cols).checkpoint(eager=True)
     marked = with_neighbour(states, KEY, ["last_updated_at"], ["owner_name", "owner_email"])
     prev = F.col("_prev")
     moved = prev.isNotNull() & (

@@ -25,14 +25,6 @@ def day_bucket(time_col: str) -> Column:
     return F.coalesce(F.to_date(F.col(time_col)), F.lit(_FIRST_DAY).cast("date"))
 
 
-def _packed(order: Sequence[str], values: Sequence[str]) -> Column:
-    """A struct whose natural order (NULL first, ascending) is the row order, carrying ``values``."""
-    return F.struct(
-        *[F.col(c).alias(f"_k{i}") for i, c in enumerate(order)],
-        F.struct(*[F.col(v).alias(v) for v in values]).alias("v"),
-    )
-
-
 def with_neighbour(
     df: DataFrame,
     key: str,
@@ -55,15 +47,18 @@ def with_neighbour(
     if following:
         sort = [F.col(c).desc_nulls_last() for c in order]
     inner = Window.partitionBy(key, "_bucket").orderBy(*sort)
+    whole = inner.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     row = F.struct(*[F.col(v).alias(v) for v in values])
-    local = bucketed.withColumn("_near", F.lag(row).over(inner)).withColumn(
-        "_edge", F.row_number().over(inner) == F.lit(1)
+    local = (
+        bucketed.withColumn("_near", F.lag(row).over(inner))
+        .withColumn("_edge", F.row_number().over(inner) == F.lit(1))
+        .withColumn("_tail", F.last(row).over(whole))
     )
-    # Last (or first) row of each bucket, combined map-side.
-    edge = F.max(_packed(order, values)) if not following else F.min(_packed(order, values))
-    buckets = bucketed.groupBy(key, "_bucket").agg(edge.alias("_e"))
+    # One row per (key, bucket) carrying the bucket's last row (first row when
+    # looking forward), taken from the windowed rows so both branches share
+    # one exchange and the input is read once.
     across = Window.partitionBy(key).orderBy(F.col("_bucket").desc() if following else F.col("_bucket"))
-    buckets = buckets.select(key, "_bucket", F.lag(F.col("_e.v")).over(across).alias("_from_bucket"))
+    buckets = local.filter(F.col("_edge")).select(key, "_bucket", F.lag("_tail").over(across).alias("_from_bucket"))
     joined = local.join(buckets, [key, "_bucket"], "left")
     out = joined.withColumn(name, F.when(F.col("_edge"), F.col("_from_bucket")).otherwise(F.col("_near")))
-    return out.drop("_bucket", "_near", "_edge", "_from_bucket")
+    return out.drop("_bucket", "_near", "_edge", "_tail", "_from_bucket")

@@ -100,7 +100,7 @@ def with_arrival(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]) ->
     """
     intervals, floor_day = run_intervals(feed.sparkSession, runs)
     if floor_day is None:
-        empty = feed.limit(0)
+        empty = feed.filter(F.lit(False))
         return empty.select("*", F.lit(None).cast("string").alias("env"), F.lit(None).cast("timestamp_ntz").alias("_run_at"))
     mtime = F.col("landing_mtime")
     keyed = feed.withColumn("_day", F.greatest(F.to_date(mtime), F.lit(floor_day.isoformat()).cast("date")))

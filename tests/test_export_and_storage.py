@@ -21,13 +21,13 @@ def test_export_advances_mark_and_rerun_is_empty(spark, small, scratch):
     items = read_table(spark, small, "request_items")
     marks_path = f"{scratch}/marks"
     base = read_table(spark, small, "export_marks")
-    first = store.export_increment(spark, items, store.read_marks(spark, base, marks_path), "prod",
-                                   f"{scratch}/landing", marks_path, "2024-09-01 07:00:00")
-    assert first is not None and first.count() > 0
+    first, moved = store.export_increment(spark, items, store.read_marks(spark, base, marks_path), "prod",
+                                          f"{scratch}/landing", marks_path, "2024-09-01 07:00:00")
+    assert moved and first.count() > 0
     newest = first.agg(F.max("last_updated_at")).first()[0]
-    again = store.export_increment(spark, items, store.read_marks(spark, base, marks_path), "prod",
-                                   f"{scratch}/landing", marks_path, "2024-09-02 07:00:00")
-    assert again is None
+    again, moved = store.export_increment(spark, items, store.read_marks(spark, base, marks_path), "prod",
+                                          f"{scratch}/landing", marks_path, "2024-09-02 07:00:00")
+    assert not moved and again.count() == 0
     stored = spark.read.parquet(marks_path).collect()
     assert [r.high_water_mark for r in stored] == [newest]
 
@@ -46,7 +46,8 @@ def test_unreadable_mark_fails_before_writing(spark, small, scratch):
 def test_missing_mark_exports_every_dated_item(spark, small, scratch):
     marks = _marks(spark, [("dev", "m", None, dt.datetime(2024, 6, 2), "r1")])
     items = read_table(spark, small, "request_items")
-    out = store.export_increment(spark, items, marks, "dev", f"{scratch}/landing", f"{scratch}/marks", "2024-09-01 07:00:00")
+    out, _ = store.export_increment(spark, items, marks, "dev", f"{scratch}/landing", f"{scratch}/marks",
+                                    "2024-09-01 07:00:00")
     assert out.count() == items.filter(F.col("last_updated_at").isNotNull()).count()
 
 

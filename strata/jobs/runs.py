@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import defaults as D
 from strata.jobs.sql_parts import HISTORY_COLUMNS_SQL, latest_sql, replay_sql
-from strata.jobs.silver import feed_as_bronze
+from strata.jobs.silver import REFRESH_SILVER_HISTORY_SQL, feed_as_bronze
 from strata.plans import replay
 from strata.plans.layout import Layout
 from strata.plans.pipeline import read_history, refresh_gold, refresh_silver, run_environment
@@ -138,3 +138,7 @@ def resume_silver_after_stop(
         history = read_table(fresh, folder, "ticket_history")
         attempt(fresh)
     return read_history(fresh, layout)
+
+
+# Stopped or not, the stored history ends as one uninterrupted refresh.
+RESUME_SILVER_AFTER_STOP_SQL = REFRESH_SILVER_HISTORY_SQL

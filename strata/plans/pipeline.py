@@ -17,7 +17,7 @@ from strata.operators.clean import latest_per_key, normalize
 from strata.operators.history import current_versions, open_versions, scd2_merge
 from strata.operators.reports import GOLD_REPORTS
 from strata.plans.layout import Layout
-from strata.schema import STATUS
+from strata.schema import HISTORY_SCHEMA, STATUS
 from strata.sources.storage import SnapshotStore, overwrite_table
 from strata.streaming.ingest import ingest_bronze, read_bronze
 
@@ -25,6 +25,15 @@ from strata.streaming.ingest import ingest_bronze, read_bronze
 REPORT_INPUT = ["request_id", "order_type", "current_status", "owner_name", "owner_email", "location", "department"]
 
 
+def history_store(spark: SparkSession, root: str) -> SnapshotStore:
+    """The status history's snapshots, split into ``is_current=true/false`` folders.
+
+    Merges and reports read only current versions, so they read only the
+    current folder however many closed versions accumulate.
+    """
+    return SnapshotStore(spark, root, partition_by=["is_current"], schema=HISTORY_SCHEMA)
+
+
 def newest_versions(bronze: DataFrame, as_of) -> DataFrame:
     """Open versions for the newest cleaned state of each ticket in ``bronze``.
 
@@ -81,7 +90,7 @@ def refresh_silver(
         bronze = read_bronze(spark, layout.bronze)
         if bronze is None:
             return None
-    store = SnapshotStore(spark, layout.silver)
+    store = history_store(spark, layout.silver)
     history = store.read()
     if history is None:
         history = initial_history
@@ -89,7 +98,7 @@ def refresh_silver(
 
 
 def read_history(spark: SparkSession, layout: Layout) -> DataFrame | None:
-    return SnapshotStore(spark, layout.silver).read()
+    return history_store(spark, layout.silver).read()
 
 
 def refresh_gold(spark: SparkSession, layout: Layout, as_of, history: DataFrame | None = None) -> DataFrame:

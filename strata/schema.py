@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 # The eleven business fields of a landing file, in file order. All are text.
 LANDING_COLUMNS = [
@@ -48,6 +48,15 @@ CLEANED_COLUMNS = BUSINESS_COLUMNS + ["_ingested_at", "_cleaned_at"]
 VALIDITY_COLUMNS = ["effective_start_date", "effective_end_date", "is_current"]
 HISTORY_COLUMNS = CLEANED_COLUMNS + VALIDITY_COLUMNS
 
+_TIMES = {"request_created_at", "last_updated_at", "_ingested_at", "_cleaned_at", "effective_start_date",
+          "effective_end_date"}
+HISTORY_SCHEMA = StructType(
+    [
+        StructField(c, BooleanType() if c == "is_current" else TimestampNTZType() if c in _TIMES else StringType(), True)
+        for c in HISTORY_COLUMNS
+    ]
+)
+
 KEY = "request_id"
 STATUS = "current_status"
 UPDATED = "last_updated_at"

@@ -57,11 +57,18 @@ def work_root(spark: SparkSession, purpose: str) -> str:
 
 
 class SnapshotStore:
-    """A table kept as complete, numbered snapshots under one root folder."""
+    """A table kept as complete, numbered snapshots under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``partition_by`` lays each snapshot out in ``column=value`` folders, so a
+    filter on those columns reads only the matching folders; ``schema`` is
+    then given on read so the partition columns keep their types.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, partition_by=(), schema=None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.partition_by = list(partition_by)
+        self.schema = schema
 
     def _versions(self) -> list[int]:
         out = []
@@ -83,13 +90,22 @@ class SnapshotStore:
 
     def read(self) -> DataFrame | None:
         v = self.latest_version()
-        return None if v is None else self.spark.read.parquet(self.path(v))
+        if v is None:
+            return None
+        reader = self.spark.read
+        if self.schema is not None:
+            reader = reader.schema(self.schema)
+        df = reader.parquet(self.path(v))
+        return df.select(*self.schema.fieldNames()) if self.schema is not None else df
 
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the next snapshot; readers switch when it completes."""
         versions = self._versions()
         target = self.path((versions[-1] + 1) if versions else 1)
-        df.write.mode("errorifexists").parquet(target)
+        writer = df.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(target)
         return target
 
 

@@ -37,3 +37,16 @@ def test_current_filter_and_pruning_reach_the_scan(spark, small):
 def test_newest_state_combines_before_the_shuffle(spark, small):
     latest = latest_per_key(normalize(feed_as_bronze(spark, small), "2024-09-01 07:00:00"))
     assert "partial_min" in _plan(latest)
+
+
+def test_current_versions_prune_to_the_current_folder(spark, small, scratch):
+    from strata.operators.history import current_versions
+    from strata.plans.pipeline import history_store
+
+    snaps = history_store(spark, f"{scratch}/history")
+    snaps.commit(spark.read.parquet(f"{small}/ticket_history.parquet"))
+    current = current_versions(snaps.read())
+    plan = _plan(current)
+    assert "PartitionFilters: [isnotnull(is_current" in plan and "(is_current" in plan
+    assert current.count() == spark.read.parquet(f"{small}/ticket_history.parquet").filter("is_current").count()
+    assert snaps.read().schema == spark.read.parquet(f"{small}/ticket_history.parquet").schema

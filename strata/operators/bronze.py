@@ -22,6 +22,18 @@ def project_columns(df: DataFrame, cols: Sequence[str] = LANDING_COLUMNS) -> Dat
     return df.select(*cols)
 
 
+def add_lineage(
+    df: DataFrame,
+    env: str,
+    ingested_at: str | _dt.datetime | Column,
+    source_file: str | Column = "landing_path",
+) -> DataFrame:
+    """Add ingest time, source file and environment after the existing columns."""
+    ingested = ingested_at if isinstance(ingested_at, Column) else ts(ingested_at)
+    source = F.col(source_file) if isinstance(source_file, str) else source_file
+    return df.select("*", ingested.alias("_ingested_at"), source.alias("_source_file"), F.lit(env).alias("_env"))
+
+
 def to_bronze(
     landing: DataFrame,
     env: str,
@@ -36,13 +48,8 @@ def to_bronze(
     environment. ``extra_columns`` (fields added to the landing schema later)
     are appended after the lineage as text.
     """
-    ingested = ingested_at if isinstance(ingested_at, Column) else ts(ingested_at)
-    source = F.col(source_file) if isinstance(source_file, str) else source_file
-    parsed = {c: parse_exact_time(c) for c in TIME_COLUMNS}
-    cols = [parsed.get(c, F.col(c)).alias(c) for c in LANDING_COLUMNS]
-    cols += [ingested.alias("_ingested_at"), source.alias("_source_file"), F.lit(env).alias("_env")]
-    cols += [F.col(c) for c in extra_columns]
-    return landing.select(*cols)
+    with_lineage = add_lineage(parse_timestamps(landing), env, ingested_at, source_file)
+    return with_lineage.select(*BRONZE_COLUMNS, *extra_columns)
 
 
 def missing_update_time(bronze: DataFrame) -> DataFrame:

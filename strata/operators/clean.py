@@ -34,6 +34,38 @@ TIE_COLUMNS = [
 ]
 
 
+def drop_null_keys(df: DataFrame, key: str = KEY) -> DataFrame:
+    """Discard rows without a key; an all-space key is kept (it strips to "")."""
+    return df.filter(F.col(key).isNotNull())
+
+
+def trim_columns(df: DataFrame, cols: Sequence[str] = STRIPPED) -> DataFrame:
+    """Strip U+0020 spaces at both ends of ``cols``."""
+    return df.withColumns({c: strip_spaces(c) for c in cols})
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename columns, values untouched."""
+    return df.withColumnsRenamed(mapping)
+
+
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Email stripped and lower-cased, status stripped and upper-cased, missing comment defaulted."""
+    return df.withColumns(
+        {
+            "owner_email": normalize_email("owner_email"),
+            "current_status": normalize_status("current_status"),
+            "latest_comment": text_or_default("latest_comment", DEFAULT_COMMENT),
+        }
+    )
+
+
+def restamp_lineage(df: DataFrame, cleaned_at: str | _dt.datetime | Column) -> DataFrame:
+    """Drop the file and environment lineage, keep the ingest time, add the cleaning time."""
+    cleaned = cleaned_at if isinstance(cleaned_at, Column) else ts(cleaned_at)
+    return df.drop("_source_file", "_env").withColumn("_cleaned_at", cleaned)
+
+
 def normalize(
     bronze: DataFrame,
     cleaned_at: str | _dt.datetime | Column,
@@ -46,29 +78,18 @@ def normalize(
     also lower-cased; status is stripped and upper-cased; a missing comment
     becomes ``No comment``. ``orderType`` becomes ``order_type`` unchanged.
     Lineage is reduced to ``_ingested_at`` plus ``_cleaned_at``. ``carry``
-    names further columns to keep unchanged at the end.
+    names further columns to keep unchanged at the end. Catalyst collapses
+    the steps into one projection.
     """
-    cleaned = cleaned_at if isinstance(cleaned_at, Column) else ts(cleaned_at)
-    exprs = {
-        "request_id": strip_spaces("request_id"),
-        "order_type": F.col("orderType"),
-        "requested_by_name": strip_spaces("requested_by_name"),
-        "request_created_at": F.col("request_created_at"),
-        "current_status": normalize_status("current_status"),
-        "last_updated_at": F.col("last_updated_at"),
-        "latest_comment": text_or_default("latest_comment", DEFAULT_COMMENT),
-        "owner_name": strip_spaces("owner_name"),
-        "owner_email": normalize_email("owner_email"),
-        "location": strip_spaces("location"),
-        "department": strip_spaces("department"),
-        "_ingested_at": F.col("_ingested_at"),
-        "_cleaned_at": cleaned,
-    }
-    cols = [exprs[c].alias(c) for c in CLEANED_COLUMNS]
+    df = drop_null_keys(bronze)
     if keep_raw_key:
-        cols.append(F.col("request_id").alias("_raw_key"))
-    cols += [F.col(c) for c in carry]
-    return bronze.filter(F.col("request_id").isNotNull()).select(*cols)
+        df = df.withColumn("_raw_key", F.col("request_id"))
+    df = trim_columns(df)
+    df = rename_columns(df, {"orderType": "order_type"})
+    df = normalize_columns(df)
+    df = restamp_lineage(df, cleaned_at)
+    extra = (["_raw_key"] if keep_raw_key else []) + list(carry)
+    return df.select(*CLEANED_COLUMNS, *extra)
 
 
 def deduplicate(cleaned: DataFrame, keys: Sequence[str] = ("_raw_key", UPDATED)) -> DataFrame:

@@ -69,59 +69,83 @@ def scd2_merge(
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
 ) -> DataFrame:
-    """One history step from the newest state of each key (see ``scd2_parts``)."""
+    """One history step from the newest state of each key.
+
+    ``latest`` holds one open version per key (see ``open_versions``). A
+    current history row whose key is in ``latest`` with different tracked
+    values is closed at ``as_of``; a ``latest`` row is inserted unless a
+    current row of its key already has the same tracked values. Keys absent
+    from ``latest`` are left alone and nothing is deleted.
+
+    ``null_safe=False`` keeps plain SQL comparison: NULL matches nothing, so
+    NULL rows are never closed and are inserted again on every step.
+    """
     closed, updated, inserted = scd2_parts(history, latest, as_of, keys, tracked, null_safe)
     return closed.unionByName(updated).unionByName(inserted)
 
 
-def scd2_parts(
-    history: DataFrame,
+def scd2_expire(
+    current: DataFrame,
     latest: DataFrame,
     as_of: str | _dt.datetime | Column,
     keys: Sequence[str] = (KEY,),
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One history step, as (rows closed before, current rows after expiry, new versions).
-
-    ``latest`` holds one open version per key (see ``open_versions``).
-    A current history row whose key is in ``latest`` with different tracked
-    values is closed at ``as_of``; a ``latest`` row is inserted unless a
-    current row of its key already has the same tracked values. Keys absent
-    from ``latest`` are left alone and nothing is deleted.
-
-    ``null_safe=False`` keeps plain SQL comparison: NULL matches nothing, so
-    NULL rows are never closed and are inserted again on every step.
-
-    Both joins are equi-joins on the key against the current rows only; the
-    closed rows pass through without a shuffle.
-    """
+) -> DataFrame:
+    """Current rows, each closed at ``as_of`` when its key's newest state has other tracked values."""
     keys = list(keys)
     tracked = list(tracked)
     end = _time(as_of)
-    closed = closed_versions(history).select(*HISTORY_COLUMNS)
-    current = current_versions(history).select(*HISTORY_COLUMNS)
-
-    # Expire: current rows whose key has a newest state with other values.
     probe = latest.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in tracked], F.lit(True).alias("_hit"))
     flagged = current.join(probe, keys, "left")
     diff = _differs([F.col(c) for c in tracked], [F.col(f"_new_{c}") for c in tracked], null_safe)
     close = F.coalesce(F.col("_hit"), F.lit(False)) & diff
-    updated = flagged.select(
+    return flagged.select(
         *[c for c in HISTORY_COLUMNS if c not in ("effective_end_date", "is_current")],
         F.when(close, end).otherwise(F.col("effective_end_date")).alias("effective_end_date"),
         F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     ).select(*HISTORY_COLUMNS)
 
-    # Insert: newest states with no current row of equal key and values. The
-    # current rows are read as they were before the expiry: a row the expiry
-    # closes has other values, so it could never have matched here.
+
+def scd2_new_versions(
+    current: DataFrame,
+    latest: DataFrame,
+    keys: Sequence[str] = (KEY,),
+    tracked: Sequence[str] = (STATUS,),
+    null_safe: bool = True,
+) -> DataFrame:
+    """Newest states with no current row of equal key and tracked values: the versions to insert.
+
+    ``current`` may be read as it was before the expiry: a row the expiry
+    closes has other values, so it could never have matched here.
+    """
+    keys = list(keys)
+    tracked = list(tracked)
     cur = current.select(*[F.col(k).alias(f"_cur_{k}") for k in keys], *[F.col(c).alias(f"_cur_{c}") for c in tracked])
     cond = F.lit(True)
     for k in keys:
         cond = cond & (F.col(k) == F.col(f"_cur_{k}"))
     cond = cond & _same([F.col(c) for c in tracked], [F.col(f"_cur_{c}") for c in tracked], null_safe)
-    inserted = latest.join(cur, cond, "left_anti").select(*HISTORY_COLUMNS)
+    return latest.join(cur, cond, "left_anti").select(*HISTORY_COLUMNS)
+
+
+def scd2_parts(
+    history: DataFrame,
+    latest: DataFrame,
+    as_of: str | _dt.datetime | Column,
+    keys: Sequence[str] = (KEY,),
+    tracked: Sequence[str] = (STATUS,),
+    null_safe: bool = True,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One history step, as (rows closed before, current rows after expiry, new versions).
+
+    Both joins are equi-joins on the key against the current rows only; the
+    closed rows pass through without a shuffle.
+    """
+    closed = closed_versions(history).select(*HISTORY_COLUMNS)
+    current = current_versions(history).select(*HISTORY_COLUMNS)
+    updated = scd2_expire(current, latest, as_of, keys, tracked, null_safe)
+    inserted = scd2_new_versions(current, latest, keys, tracked, null_safe)
     return closed, updated, inserted
 
 

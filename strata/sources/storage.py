@@ -114,6 +114,13 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def overwrite_managed(df: DataFrame, table: str) -> None:
+    """Create or replace catalog table ``db.table`` in the session's warehouse."""
+    if "." in table:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
+    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+
+
 def bind_table(spark: SparkSession, name: str, path: str) -> None:
     """Point catalog table ``db.table`` at the Parquet data under ``path``."""
     db = name.split(".")[0] if "." in name else None

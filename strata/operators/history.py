@@ -46,6 +46,11 @@ def closed_versions(history: DataFrame) -> DataFrame:
     return history.filter(~F.col("is_current"))
 
 
+def not_current(history: DataFrame) -> DataFrame:
+    """Rows a history step passes through unchanged: every row that is not current."""
+    return history.filter(~F.coalesce(F.col("is_current"), F.lit(False)))
+
+
 def _same(a: Sequence[Column], b: Sequence[Column], null_safe: bool) -> Column:
     cond = F.lit(True)
     for x, y in zip(a, b):
@@ -142,7 +147,7 @@ def scd2_parts(
     Both joins are equi-joins on the key against the current rows only; the
     closed rows pass through without a shuffle.
     """
-    closed = closed_versions(history).select(*HISTORY_COLUMNS)
+    closed = not_current(history).select(*HISTORY_COLUMNS)
     current = current_versions(history).select(*HISTORY_COLUMNS)
     updated = scd2_expire(current, latest, as_of, keys, tracked, null_safe)
     inserted = scd2_new_versions(current, latest, keys, tracked, null_safe)
@@ -165,17 +170,19 @@ def expire_conflicting(
     a key with many versions does not overload one task.
     """
     end = _time(as_of)
-    spread = history.groupBy(key).agg(
-        (F.min(tracked) != F.max(tracked)).alias("_mixed")
-    )
+    spread = history.groupBy(key).agg((F.min(tracked) != F.max(tracked)).alias("_mixed"))
     spread = spread.filter(F.col("_mixed")).select(key, F.lit(True).alias("_mixed"))
-    joined = history.join(spread, key, "left")
-    close = F.col("is_current") & F.col(tracked).isNotNull() & F.coalesce(F.col("_mixed"), F.lit(False))
-    return joined.select(
+    # Only current rows can close; closed rows pass through without a shuffle,
+    # and the join sees at most a few current rows per key.
+    closed = not_current(history).select(*HISTORY_COLUMNS)
+    joined = current_versions(history).join(spread, key, "left")
+    close = F.col(tracked).isNotNull() & F.coalesce(F.col("_mixed"), F.lit(False))
+    updated = joined.select(
         *[c for c in HISTORY_COLUMNS if c not in ("effective_end_date", "is_current")],
         F.when(close, end).otherwise(F.col("effective_end_date")).alias("effective_end_date"),
         F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
     ).select(*HISTORY_COLUMNS)
+    return closed.unionByName(updated)
 
 
 def in_force_at(history: DataFrame, t: str | _dt.datetime | Column) -> DataFrame:

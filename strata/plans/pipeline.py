@@ -18,7 +18,7 @@ from strata.operators.history import current_versions, open_versions, scd2_merge
 from strata.operators.reports import GOLD_REPORTS
 from strata.plans.layout import Layout
 from strata.schema import HISTORY_SCHEMA, STATUS
-from strata.sources.storage import SnapshotStore, overwrite_table
+from strata.sources.storage import SnapshotStore, bind_table, exists, overwrite_table
 from strata.streaming.ingest import ingest_bronze, read_bronze
 
 # Columns the four reports read from the current versions.
@@ -137,14 +137,32 @@ def report_summary(spark: SparkSession, layout: Layout) -> DataFrame:
     return out
 
 
-def run_environment(spark: SparkSession, layout: Layout, as_of) -> DataFrame:
+def publish_tables(spark: SparkSession, layout: Layout) -> None:
+    """Name the environment's tables in the session catalog: ``<env>_bronze.raw_requests``,
+    ``<env>_silver.requests_scd`` (the newest complete snapshot) and ``<env>_gold.<report>``."""
+    if exists(spark, layout.bronze):
+        bind_table(spark, layout.bronze_table, layout.bronze)
+    store = history_store(spark, layout.silver)
+    version = store.latest_version()
+    if version is not None:
+        bind_table(spark, layout.silver_table, store.path(version), HISTORY_SCHEMA, ["is_current"])
+    for name in GOLD_REPORTS:
+        if exists(spark, layout.gold(name)):
+            bind_table(spark, layout.gold_table(name), layout.gold(name))
+
+
+def run_environment(spark: SparkSession, layout: Layout, as_of, publish: bool = True) -> DataFrame:
     """One full run: ingest new landing files, refresh the history, republish the reports.
 
-    Returns the status report as written.
+    Each layer starts after the previous one has finished writing. With
+    ``publish`` the tables are then named in the session catalog. Returns
+    the status report as written.
     """
     ingest(spark, layout, as_of)
     if refresh_silver(spark, layout, as_of) is not None:
         refresh_gold(spark, layout, as_of)
+    if publish:
+        publish_tables(spark, layout)
     return read_report(spark, layout, "requests_by_status")
 
 

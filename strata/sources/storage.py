@@ -121,10 +121,23 @@ def overwrite_managed(df: DataFrame, table: str) -> None:
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
 
 
-def bind_table(spark: SparkSession, name: str, path: str) -> None:
-    """Point catalog table ``db.table`` at the Parquet data under ``path``."""
+def bind_table(spark: SparkSession, name: str, path: str, schema=None, partition_by=()) -> None:
+    """Point catalog table ``db.table`` at the Parquet data under ``path``.
+
+    With ``schema`` the columns and ``partition_by`` folders are declared (so a
+    boolean partition column stays boolean) and the partitions are recovered
+    from the folders; without it Spark infers them. The data is not touched:
+    dropping an external table keeps its files.
+    """
     db = name.split(".")[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    if schema is None:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+        return
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

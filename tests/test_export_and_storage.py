@@ -77,3 +77,13 @@ def test_reports_replace_previous_contents(spark, small):
     n = current.count()
     assert all(req == n for _, req in summary.values())
     assert summary["requests_by_status"][0] == current.select("current_status").distinct().count()
+
+
+def test_end_to_end_run_names_its_tables(spark, small):
+    report = runs.run_environment_end_to_end(spark, small, env="catalogtest").collect()
+    silver_rows = spark.table("catalogtest_silver.requests_scd")
+    assert dict(silver_rows.dtypes)["is_current"] == "boolean"
+    assert silver_rows.filter("is_current").count() == sum(r.total_requests for r in report)
+    gold = spark.table("catalogtest_gold.requests_by_status").collect()
+    assert multiset(gold) == multiset(report)
+    assert spark.table("catalogtest_bronze.raw_requests").count() == read_table(spark, small, "request_feed").count()

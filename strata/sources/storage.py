@@ -141,3 +141,36 @@ def bind_table(spark: SparkSession, name: str, path: str, schema=None, partition
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+
+
+class UpsertLog:
+    """A keyed table kept as an append-only log of upserts, read as the newest row per key.
+
+    Each batch appends its changed rows under ``_batch=<id>``, so a batch
+    costs what it changed, not the table's size. Reading keeps, per key
+    (NULL equal to NULL), the row of the highest batch, combined map-side.
+    Replaying a batch appends the same rows again, which reads the same.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+
+    def append(self, updates: DataFrame, batch_id: int) -> None:
+        from pyspark.sql import functions as F
+
+        updates.withColumn("_batch", F.lit(int(batch_id))).write.mode("append").partitionBy("_batch").parquet(
+            self.root
+        )
+
+    def read(self) -> DataFrame | None:
+        from pyspark.sql import functions as F
+
+        if not exists(self.spark, self.root):
+            return None
+        log = self.spark.read.parquet(self.root)
+        cols = [c for c in log.columns if c != "_batch"]
+        rest = [c for c in cols if c not in self.keys]
+        newest = log.groupBy(*self.keys).agg(F.max(F.struct("_batch", *rest)).alias("_n"))
+        return newest.select(*[F.col(k) for k in self.keys], *[F.col("_n")[c].alias(c) for c in rest]).select(*cols)

@@ -14,7 +14,7 @@ from strata.jobs.silver import feed_as_bronze
 from strata.plans.layout import Layout
 from strata.plans.pipeline import ingest
 from strata.sources.landing import landing_stream, write_landing_files
-from strata.sources.storage import SnapshotStore
+from strata.sources.storage import SnapshotStore, UpsertLog
 from strata.sources.tables import read_table
 from strata.streaming import stateful
 from strata.streaming.ingest import read_bronze
@@ -105,7 +105,7 @@ def test_current_state_upsert_equals_first_load(spark, small, scratch):
     table = f"{scratch}/state"
     stateful.stream_current_state_upsert(landing_stream(spark, layout.landing, max_files_per_trigger=40), table,
                                          f"{scratch}/ckpt")
-    got = SnapshotStore(spark, table).read()
+    got = UpsertLog(spark, table, ["request_id"]).read()
     first = silver.initial_silver_load(spark, small).select(*got.columns)
     assert multiset(got.collect()) == multiset(first.collect())
 

@@ -65,7 +65,7 @@ def quarantine_missing_time(
 ) -> DataFrame:
     """Bronze rows with no usable update time, with the original text alongside.
 
-    The text sits in ``raw_last_updated_at`` so a reviewer can see why it failed.
+    The text sits in ``raw_last_updated_at`` so the reason each row failed stays visible.
     """
     with_raw = landing.withColumn("raw_last_updated_at", F.col("last_updated_at"))
     bronze = to_bronze(with_raw, env, ingested_at, source_file, extra_columns=["raw_last_updated_at"])

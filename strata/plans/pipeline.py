@@ -18,7 +18,7 @@ from strata.operators.history import current_versions, open_versions, scd2_merge
 from strata.operators.reports import GOLD_REPORTS
 from strata.plans.layout import Layout
 from strata.schema import HISTORY_SCHEMA, STATUS
-from strata.sources.storage import SnapshotStore, bind_table, exists, overwrite_table
+from strata.sources.storage import SnapshotStore, bind_table, exists
 from strata.streaming.ingest import ingest_bronze, read_bronze
 
 # Columns the four reports read from the current versions.
@@ -104,7 +104,10 @@ def read_history(spark: SparkSession, layout: Layout) -> DataFrame | None:
 def refresh_gold(spark: SparkSession, layout: Layout, as_of, history: DataFrame | None = None) -> DataFrame:
     """Replace the four reports from one read of the current versions.
 
-    The narrow current rows are persisted once and feed all four aggregates.
+    Each report is written as a new complete version that readers switch to
+    when it is done, so its previous contents are replaced without deleting
+    anything. The narrow current rows are persisted once and feed all four
+    aggregates.
     Returns one row per report: its name, row count and summed total_requests.
     """
     if history is None:
@@ -112,14 +115,15 @@ def refresh_gold(spark: SparkSession, layout: Layout, as_of, history: DataFrame
     current = current_versions(history).select(*REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for name, report in GOLD_REPORTS.items():
-            overwrite_table(report(current, as_of), layout.gold(name))
+            SnapshotStore(spark, layout.gold(name)).commit(report(current, as_of))
     finally:
         current.unpersist()
     return report_summary(spark, layout)
 
 
 def read_report(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    return spark.read.parquet(layout.gold(name))
+    """The report's newest complete version; earlier versions stay on disk, unread."""
+    return SnapshotStore(spark, layout.gold(name)).read()
 
 
 def report_summary(spark: SparkSession, layout: Layout) -> DataFrame:
@@ -147,8 +151,10 @@ def publish_tables(spark: SparkSession, layout: Layout) -> None:
     if version is not None:
         bind_table(spark, layout.silver_table, store.path(version), HISTORY_SCHEMA, ["is_current"])
     for name in GOLD_REPORTS:
-        if exists(spark, layout.gold(name)):
-            bind_table(spark, layout.gold_table(name), layout.gold(name))
+        reports = SnapshotStore(spark, layout.gold(name))
+        version = reports.latest_version()
+        if version is not None:
+            bind_table(spark, layout.gold_table(name), reports.path(version))
 
 
 def run_environment(spark: SparkSession, layout: Layout, as_of, publish: bool = True) -> DataFrame:

@@ -109,18 +109,6 @@ class SnapshotStore:
         return target
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
-    """Replace the whole content stored at ``path`` (a report that nothing reads while it is written)."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def overwrite_managed(df: DataFrame, table: str) -> None:
-    """Create or replace catalog table ``db.table`` in the session's warehouse."""
-    if "." in table:
-        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS `{table.split('.')[0]}`")
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-
-
 def bind_table(spark: SparkSession, name: str, path: str, schema=None, partition_by=()) -> None:
     """Point catalog table ``db.table`` at the Parquet data under ``path``.
 
@@ -132,7 +120,10 @@ def bind_table(spark: SparkSession, name: str, path: str, schema=None, partition
     db = name.split(".")[0] if "." in name else None
     if db:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; only tables bound to a path are re-pointed")
+        spark.sql(f"DROP TABLE {name}")
     if schema is None:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
         return

@@ -87,3 +87,28 @@ def test_end_to_end_run_names_its_tables(spark, small):
     gold = spark.table("catalogtest_gold.requests_by_status").collect()
     assert multiset(gold) == multiset(report)
     assert spark.table("catalogtest_bronze.raw_requests").count() == read_table(spark, small, "request_feed").count()
+
+
+def test_landing_twice_keeps_landed_files(spark, small, scratch):
+    from strata.sources.landing import read_landing, write_landing_files
+
+    feed = read_table(spark, small, "request_feed")
+    write_landing_files(feed, f"{scratch}/landing").count()
+    before = {p: os.path.getmtime(p) for p in _files(f"{scratch}/landing")}
+    write_landing_files(feed, f"{scratch}/landing").count()
+    assert {p: os.path.getmtime(p) for p in _files(f"{scratch}/landing")} == before
+    assert read_landing(spark, f"{scratch}/landing").count() == feed.count()
+
+
+def _files(root):
+    return [os.path.join(d, f) for d, _, names in os.walk(root) for f in names]
+
+
+def test_managed_tables_are_never_dropped(spark, scratch):
+    from strata.sources.storage import bind_table
+
+    spark.sql("CREATE DATABASE IF NOT EXISTS keepme")
+    spark.range(3).write.mode("errorifexists").saveAsTable("keepme.managed_t")
+    with pytest.raises(ValueError):
+        bind_table(spark, "keepme.managed_t", scratch)
+    assert spark.table("keepme.managed_t").count() == 3

@@ -12,7 +12,7 @@ from tests.helpers import landing_rows, multiset, ts
 
 RUNS = ["2024-03-02 00:00:00", "2024-03-03 00:00:00", "2024-03-04 00:00:00"]
 
-# (batch, request_id, current_status, last_updated_at, owner_name)
+# Ticket states made up for this test: (batch, request_id, current_status, last_updated_at, owner_name).
 INPUT = [
     (1, "R1", "pending", "2024-03-01 09:00:00", "Ann"),
     (1, "R1", "pending", "2024-03-01 09:00:00", "Ann"),

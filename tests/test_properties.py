@@ -10,6 +10,7 @@ from strata.plans.pipeline import history_step
 from strata.plans.replay import replay_history
 from tests.helpers import landing_rows, multiset
 
+# Generated landing rows are made up for the test, with padded keys, mixed case and bad times.
 RUNS = [dt.datetime(2024, 3, d, 7) for d in (2, 3, 4)]
 KEYS = ["A", " A", "B", "b", "  ", None]
 STATUSES = ["pending", "FAILED", " Failed ", "done", None]

@@ -12,7 +12,7 @@ from strata.operators.sequence import with_neighbour
 def _rows():
     rng = random.Random(7)
     rows = []
-    # A busy ticket spanning many days, a quiet one, and NULL times.
+    # Made-up rows: a busy ticket spanning many days, a quiet one, and a NULL time.
     for i in range(400):
         day = dt.datetime(2024, 1, 1) + dt.timedelta(hours=rng.randrange(0, 24 * 20))
         rows.append(("HOT", day + dt.timedelta(seconds=i), rng.choice(["A", "B", None])))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,8 +108,9 @@ def _files(root):
 def test_managed_tables_are_never_dropped(spark, scratch):
     from strata.sources.storage import bind_table
 
+    name = f"keepme.managed_{uuid.uuid4().hex[:8]}"
     spark.sql("CREATE DATABASE IF NOT EXISTS keepme")
-    spark.range(3).write.mode("errorifexists").saveAsTable("keepme.managed_t")
+    spark.range(3).write.mode("errorifexists").saveAsTable(name)
     with pytest.raises(ValueError):
-        bind_table(spark, "keepme.managed_t", scratch)
-    assert spark.table("keepme.managed_t").count() == 3
+        bind_table(spark, name, scratch)
+    assert spark.table(name).count() == 3

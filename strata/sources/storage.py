@@ -98,10 +98,10 @@ class SnapshotStore:
         df = reader.parquet(self.path(v))
         return df.select(*self.schema.fieldNames()) if self.schema is not None else df
 
-    def commit(self, df: DataFrame) -> str:
-        """Write ``df`` as the next snapshot; readers switch when it completes."""
+    def commit(self, df: DataFrame, version: int | None = None) -> str:
+        """Write ``df`` as the next snapshot (or as ``version``); readers switch when it completes."""
         versions = self._versions()
-        target = self.path((versions[-1] + 1) if versions else 1)
+        target = self.path(version if version is not None else (versions[-1] + 1) if versions else 1)
         writer = df.write.mode("errorifexists")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
@@ -137,31 +137,57 @@ def bind_table(spark: SparkSession, name: str, path: str, schema=None, partition
 class UpsertLog:
     """A keyed table kept as an append-only log of upserts, read as the newest row per key.
 
-    Each batch appends its changed rows under ``_batch=<id>``, so a batch
-    costs what it changed, not the table's size. Reading keeps, per key
-    (NULL equal to NULL), the row of the highest batch, combined map-side.
-    Replaying a batch appends the same rows again, which reads the same.
+    Each batch appends its changed rows under ``log/_batch=<id>``, so a batch
+    costs what it changed, not the table's size. Every ``compact_every``
+    batches the newest rows are also written as a complete base snapshot
+    whose version is the last batch it covers plus one; reads take the newest
+    base and only the log batches after it (the others are pruned by folder).
+    Per key (NULL equal to NULL) the row of the highest batch wins, combined
+    map-side. Replaying a batch appends the same rows again, which reads the
+    same; nothing is ever deleted.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys):
+    def __init__(self, spark: SparkSession, root: str, keys, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
+        self.compact_every = compact_every
+        self.base = SnapshotStore(spark, f"{self.root}/base")
+        self.log = f"{self.root}/log"
 
     def append(self, updates: DataFrame, batch_id: int) -> None:
         from pyspark.sql import functions as F
 
-        updates.withColumn("_batch", F.lit(int(batch_id))).write.mode("append").partitionBy("_batch").parquet(
-            self.root
-        )
+        updates.withColumn("_batch", F.lit(int(batch_id))).write.mode("append").partitionBy("_batch").parquet(self.log)
+        if self.compact_every and (int(batch_id) + 1) % self.compact_every == 0:
+            self.compact(int(batch_id))
 
-    def read(self) -> DataFrame | None:
+    def compact(self, upto: int) -> None:
+        """Write the newest rows of batches up to ``upto`` as a base snapshot (kept if it exists)."""
+        if exists(self.spark, self.base.path(upto + 1)):
+            return
+        self.base.commit(self.read(upto), version=upto + 1)
+
+    def read(self, upto: int | None = None) -> DataFrame | None:
         from pyspark.sql import functions as F
 
-        if not exists(self.spark, self.root):
+        version = self.base.latest_version()
+        if upto is not None and version is not None and version - 1 > upto:
+            version = None
+        parts = []
+        covered = -1
+        if version is not None:
+            covered = version - 1
+            parts.append(self.base.read().withColumn("_batch", F.lit(covered)))
+        if exists(self.spark, self.log):
+            log = self.spark.read.parquet(self.log).filter(F.col("_batch") > F.lit(covered))
+            if upto is not None:
+                log = log.filter(F.col("_batch") <= F.lit(upto))
+            parts.append(log)
+        if not parts:
             return None
-        log = self.spark.read.parquet(self.root)
-        cols = [c for c in log.columns if c != "_batch"]
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        cols = [c for c in rows.columns if c != "_batch"]
         rest = [c for c in cols if c not in self.keys]
-        newest = log.groupBy(*self.keys).agg(F.max(F.struct("_batch", *rest)).alias("_n"))
+        newest = rows.groupBy(*self.keys).agg(F.max(F.struct("_batch", *rest)).alias("_n"))
         return newest.select(*[F.col(k) for k in self.keys], *[F.col("_n")[c].alias(c) for c in rest]).select(*cols)

@@ -114,3 +114,18 @@ def test_managed_tables_are_never_dropped(spark, scratch):
     with pytest.raises(ValueError):
         bind_table(spark, name, scratch)
     assert spark.table(name).count() == 3
+
+
+def test_upsert_log_compaction_reads_the_same(spark, scratch):
+    from strata.sources.storage import UpsertLog
+
+    # Made-up keyed rows: key "a" changes every batch, NULL is a key like any other.
+    plain = UpsertLog(spark, f"{scratch}/plain", ["k"], compact_every=0)
+    packed = UpsertLog(spark, f"{scratch}/packed", ["k"], compact_every=2)
+    for b in range(5):
+        rows = spark.createDataFrame([("a", b), (None, b), (f"k{b}", b)], "k string, v int")
+        plain.append(rows, b)
+        packed.append(rows, b)
+    assert packed.base.latest_version() == 4
+    assert multiset(plain.read().collect()) == multiset(packed.read().collect())
+    assert {(r.k, r.v) for r in packed.read().collect() if r.k in ("a", None)} == {("a", 4), (None, 4)}

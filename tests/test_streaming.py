@@ -154,3 +154,39 @@ def test_history_per_batch_ends_on_newest_status(spark, small):
     stored = read_table(spark, small, "ticket_history").filter("NOT is_current")
     kept = out.filter("NOT is_current")
     assert stored.exceptAll(kept).count() == 0
+
+
+def test_relanded_rows_grow_bronze_but_not_history(spark, small, scratch):
+    from strata.plans.pipeline import read_history, run_environment
+
+    feed = read_table(spark, small, "request_feed")
+    layout = Layout(scratch, "test")
+    write_landing_files(feed, layout.landing).count()
+    run_environment(spark, layout, "2024-09-01 07:00:00", publish=False)
+    first = read_history(spark, layout).collect()
+    # The same rows again under made-up new file names.
+    copies = feed.withColumn("landing_path", F.concat(F.lit("copies/"), F.col("landing_path")))
+    write_landing_files(copies, layout.landing).count()
+    run_environment(spark, layout, "2024-09-02 07:00:00", publish=False)
+    assert read_bronze(spark, layout.bronze).count() == 2 * feed.count()
+    assert multiset(read_history(spark, layout).collect()) == multiset(first)
+
+
+def test_new_session_extends_history(spark, small, scratch):
+    from strata.plans.pipeline import read_history, run_environment
+
+    feed = read_table(spark, small, "request_feed")
+    cut = F.col("landing_mtime") <= F.lit("2024-04-01 07:00:00").cast("timestamp_ntz")
+    layout = Layout(scratch, "test")
+    write_landing_files(feed.filter(cut), layout.landing).count()
+    run_environment(spark, layout, "2024-04-01 07:00:00", publish=False)
+    first = read_history(spark, layout)
+    closed_before = first.filter("NOT is_current").count()
+    write_landing_files(feed.filter(~cut), layout.landing).count()
+    fresh = spark.newSession()
+    run_environment(fresh, layout, "2024-09-01 07:00:00", publish=False)
+    after = read_history(fresh, layout)
+    assert after.count() >= first.count()
+    assert after.filter("NOT is_current").count() >= closed_before
+    assert first.filter("NOT is_current").exceptAll(after).count() == 0
+    assert after.filter("_cleaned_at = TIMESTAMP_NTZ'2024-04-01 07:00:00'").count() > 0

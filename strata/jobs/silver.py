@@ -26,7 +26,13 @@ from strata.operators.history import current_versions, open_versions, rebuild_fr
 from strata.operators.quality import untracked_attribute_drift as _drift
 from strata.operators.sla import sla_breaches
 from strata.plans.layout import Layout
-from strata.plans.pipeline import history_store, newest_versions, read_history, refresh_silver
+from strata.plans.pipeline import (
+    history_store,
+    newest_versions,
+    read_history,
+    refresh_silver,
+    refresh_silver_incremental,
+)
 from strata.schema import HISTORY_COLUMNS, KEY, STATUS
 from strata.sources.storage import work_root
 from strata.sources.tables import read_table
@@ -297,3 +303,26 @@ SELECT priority, department, count(*)::BIGINT AS open_tickets,
 FROM r WHERE _rn = 1 AND current_status IN ('PENDING', 'IN_PROGRESS', 'APPROVED', 'ON_HOLD')
 GROUP BY priority, department
 """
+
+
+def incremental_silver_refresh(
+    spark: SparkSession,
+    folder: str,
+    cut: str = D.RESUME_CUT,
+    as_of1: str = D.RESUME_AS_OF_1,
+    as_of2: str = D.RESUME_AS_OF_2,
+) -> DataFrame:
+    """Two history steps over the stored history, each reading only the rows it newly ingests.
+
+    The first step takes files landed until ``cut`` (ingested at ``as_of1``),
+    the second the rest (at ``as_of2``); a per-ticket newest-state table
+    carries everything earlier. The history equals two steps that each
+    reread all bronze so far.
+    """
+    feed = read_table(spark, folder, "request_feed")
+    early = F.col("landing_mtime") <= F.lit(cut).cast("timestamp_ntz")
+    layout = _store(spark, "incremental")
+    history = read_table(spark, folder, "ticket_history")
+    refresh_silver_incremental(spark, layout, to_bronze(feed.filter(early), D.ENV, as_of1), as_of1, 0, history)
+    refresh_silver_incremental(spark, layout, to_bronze(feed.filter(~early), D.ENV, as_of2), as_of2, 1)
+    return read_history(spark, layout)

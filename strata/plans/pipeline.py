@@ -18,7 +18,9 @@ from strata.operators.history import current_versions, open_versions, scd2_merge
 from strata.operators.reports import GOLD_REPORTS
 from strata.plans.layout import Layout
 from strata.schema import HISTORY_SCHEMA, STATUS
-from strata.sources.storage import SnapshotStore, bind_table, exists
+from strata.functions.time import ts
+from strata.schema import KEY
+from strata.sources.storage import SnapshotStore, UpsertLog, bind_table, exists
 from strata.streaming.ingest import ingest_bronze, read_bronze
 
 # Columns the four reports read from the current versions.
@@ -97,6 +99,44 @@ def refresh_silver(
     return store.commit(history_step(history, bronze, as_of, tracked, null_safe))
 
 
+def newest_state_table(spark: SparkSession, layout: Layout) -> UpsertLog:
+    """Each ticket's newest cleaned row over all bronze so far, as an upsert log."""
+    return UpsertLog(spark, f"{layout.root}/{layout.env}/silver/newest_state", [KEY])
+
+
+def refresh_silver_incremental(
+    spark: SparkSession,
+    layout: Layout,
+    new_bronze: DataFrame,
+    as_of,
+    run_id: int,
+    initial_history: DataFrame | None = None,
+) -> str:
+    """One history step that reads only the bronze rows ingested since the last step.
+
+    The newest-state table is folded with the new rows (touched tickets only)
+    and the step runs for those tickets alone: a ticket without new rows keeps
+    its newest state, so the step could not change it. The result equals a
+    step over all of bronze, at the cost of the new rows plus one row per
+    touched ticket. ``run_id`` numbers the steps in order.
+    """
+    table = newest_state_table(spark, layout)
+    fresh = latest_per_key(normalize(new_bronze, as_of))
+    old = table.read()
+    if old is not None:
+        prior = old.join(fresh.select(KEY), KEY, "left_semi").withColumn("_cleaned_at", ts(as_of))
+        fresh = latest_per_key(prior.unionByName(fresh))
+    fresh = fresh.checkpoint(eager=True)
+    table.append(fresh, run_id)
+    store = history_store(spark, layout.silver)
+    history = store.read()
+    if history is None:
+        history = initial_history
+    latest = open_versions(fresh)
+    step = latest if history is None else scd2_merge(history, latest, as_of)
+    return store.commit(step)
+
+
 def read_history(spark: SparkSession, layout: Layout) -> DataFrame | None:
     return history_store(spark, layout.silver).read()
 

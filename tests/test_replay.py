@@ -80,3 +80,19 @@ def test_counts_per_run_match_brute_force(spark, small):
             assert got == brute
         if brute:
             assert run_nos
+
+
+def test_incremental_refresh_equals_full_rereads(spark, small):
+    from strata.jobs import defaults as D
+    from strata.operators.bronze import to_bronze
+    from strata.plans.pipeline import history_step
+
+    got = silver.incremental_silver_refresh(spark, small)
+    feed = read_table(spark, small, "request_feed")
+    early = F.col("landing_mtime") <= F.lit(D.RESUME_CUT).cast("timestamp_ntz")
+    first_bronze = to_bronze(feed.filter(early), D.ENV, D.RESUME_AS_OF_1)
+    step1 = history_step(read_table(spark, small, "ticket_history"), first_bronze, D.RESUME_AS_OF_1)
+    step1 = spark.createDataFrame(step1.collect(), step1.schema)
+    all_bronze = first_bronze.unionByName(to_bronze(feed.filter(~early), D.ENV, D.RESUME_AS_OF_2))
+    step2 = history_step(step1, all_bronze, D.RESUME_AS_OF_2)
+    assert multiset(got.collect()) == multiset(step2.collect())

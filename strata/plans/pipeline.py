@@ -13,13 +13,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.time import ts
 from strata.operators.clean import latest_per_key, normalize
 from strata.operators.history import current_versions, open_versions, scd2_merge
 from strata.operators.reports import GOLD_REPORTS
 from strata.plans.layout import Layout
-from strata.schema import HISTORY_SCHEMA, STATUS
-from strata.functions.time import ts
-from strata.schema import KEY
+from strata.schema import HISTORY_SCHEMA, KEY, STATUS
 from strata.sources.storage import SnapshotStore, UpsertLog, bind_table, exists
 from strata.streaming.ingest import ingest_bronze, read_bronze
 
@@ -197,15 +196,35 @@ def publish_tables(spark: SparkSession, layout: Layout) -> None:
             bind_table(spark, layout.gold_table(name), reports.path(version))
 
 
-def run_environment(spark: SparkSession, layout: Layout, as_of, publish: bool = True) -> DataFrame:
+def ingested_at_run(spark: SparkSession, layout: Layout, as_of) -> DataFrame | None:
+    """Bronze rows ingested by the run at ``as_of``.
+
+    Each bronze file holds one run's rows, so Parquet statistics on
+    ``_ingested_at`` skip every other run's files after reading their footers.
+    """
+    bronze = read_bronze(spark, layout.bronze)
+    return None if bronze is None else bronze.filter(F.col("_ingested_at") == ts(as_of))
+
+
+def run_environment(
+    spark: SparkSession, layout: Layout, as_of, publish: bool = True, incremental: bool = False
+) -> DataFrame:
     """One full run: ingest new landing files, refresh the history, republish the reports.
 
     Each layer starts after the previous one has finished writing. With
+    ``incremental`` the history step reads only this run's bronze rows and
+    the newest-state table instead of all of bronze (same result). With
     ``publish`` the tables are then named in the session catalog. Returns
     the status report as written.
     """
     ingest(spark, layout, as_of)
-    if refresh_silver(spark, layout, as_of) is not None:
+    if incremental:
+        new_rows = ingested_at_run(spark, layout, as_of)
+        if new_rows is not None:
+            run_id = history_store(spark, layout.silver).latest_version() or 0
+            refresh_silver_incremental(spark, layout, new_rows, as_of, run_id)
+            refresh_gold(spark, layout, as_of)
+    elif refresh_silver(spark, layout, as_of) is not None:
         refresh_gold(spark, layout, as_of)
     if publish:
         publish_tables(spark, layout)

@@ -190,3 +190,20 @@ def test_new_session_extends_history(spark, small, scratch):
     assert after.filter("NOT is_current").count() >= closed_before
     assert first.filter("NOT is_current").exceptAll(after).count() == 0
     assert after.filter("_cleaned_at = TIMESTAMP_NTZ'2024-04-01 07:00:00'").count() > 0
+
+
+def test_incremental_runs_equal_full_runs(spark, small, scratch):
+    from strata.plans.pipeline import read_history, run_environment
+
+    feed = read_table(spark, small, "request_feed")
+    cut = F.col("landing_mtime") <= F.lit("2024-04-01 07:00:00").cast("timestamp_ntz")
+    histories = []
+    for mode in (False, True):
+        layout = Layout(f"{scratch}/{mode}", "test")
+        write_landing_files(feed.filter(cut), layout.landing).count()
+        run_environment(spark, layout, "2024-04-01 07:00:00", publish=False, incremental=mode)
+        write_landing_files(feed.filter(~cut), layout.landing).count()
+        run_environment(spark, layout, "2024-09-01 07:00:00", publish=False, incremental=mode)
+        run_environment(spark, layout, "2024-09-01 07:00:00", publish=False, incremental=mode)
+        histories.append(multiset(read_history(spark, layout).collect()))
+    assert histories[0] == histories[1]

@@ -59,3 +59,17 @@ def test_one_pass_replay_equals_steps(spark, rows):
     assert len(current) == len(set(current))
     again = history_step(stepped, to_bronze(feed, "", RUNS[-1]), RUNS[-1])
     assert multiset(again.collect()) == multiset(got)
+
+
+def test_input_order_does_not_matter(spark, small):
+    from pyspark.sql import functions as F
+
+    from strata.jobs.silver import feed_as_bronze
+    from strata.sources.tables import read_table
+
+    history = read_table(spark, small, "ticket_history")
+    bronze = feed_as_bronze(spark, small)
+    shuffled = bronze.repartition(7, F.rand(3)).sortWithinPartitions(F.rand(5))
+    one = history_step(history, bronze, "2024-09-01 07:00:00").collect()
+    other = history_step(history, shuffled, "2024-09-01 07:00:00").collect()
+    assert multiset(one) == multiset(other)

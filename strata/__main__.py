@@ -21,6 +21,7 @@ MODULES = (history, silver, checks, store, runs, streams)
 
 
 def find_job(name: str):
+    """The job function called ``name``, taking (spark, folder, ...), or None."""
     for module in MODULES:
         fn = getattr(module, name, None)
         if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
@@ -31,6 +32,7 @@ def find_job(name: str):
 
 
 def job_names() -> list[str]:
+    """Names of every ready-made job."""
     names = []
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -40,6 +42,7 @@ def job_names() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job, write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m strata", description=__doc__.splitlines()[0])
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("folder", nargs="?", help="folder holding the input tables")

@@ -182,6 +182,7 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def requests_by_status(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
+    """Per current status: current versions, distinct tickets, distinct departments."""
     return reports.requests_by_status(_current(spark, folder), as_of)
 
 
@@ -195,6 +196,7 @@ FROM ticket_history WHERE is_current GROUP BY current_status
 
 
 def requests_by_department(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
+    """Per department and current status: current versions and distinct order types."""
     return reports.requests_by_department(_current(spark, folder), as_of)
 
 
@@ -206,6 +208,7 @@ FROM ticket_history WHERE is_current GROUP BY department, current_status
 
 
 def requests_by_location(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
+    """Per location and current status: current versions, distinct departments and order types."""
     return reports.requests_by_location(_current(spark, folder), as_of)
 
 
@@ -218,6 +221,7 @@ FROM ticket_history WHERE is_current GROUP BY location, current_status
 
 
 def owner_workload(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
+    """Per owner name, email and department: current versions in total and per outcome."""
     return reports.owner_workload(_current(spark, folder), as_of)
 
 

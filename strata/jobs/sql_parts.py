@@ -17,6 +17,7 @@ def parse_time_sql(col: str) -> str:
 
 
 def bronze_sql(as_of: str = D.RUN_AS_OF, env: str = D.ENV, table: str = "request_feed", extra: str = "") -> str:
+    """Landing rows of ``table`` as bronze rows, with ``extra`` select items appended."""
     return f"""
 SELECT request_id, orderType, requested_by_name, {parse_time_sql("request_created_at")} AS request_created_at,
        current_status, {parse_time_sql("last_updated_at")} AS last_updated_at, latest_comment, owner_name,

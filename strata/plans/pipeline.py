@@ -137,6 +137,7 @@ def refresh_silver_incremental(
 
 
 def read_history(spark: SparkSession, layout: Layout) -> DataFrame | None:
+    """The newest complete history snapshot, or None before the first refresh."""
     return history_store(spark, layout.silver).read()
 
 
@@ -166,6 +167,7 @@ def read_report(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
 
 
 def report_summary(spark: SparkSession, layout: Layout) -> DataFrame:
+    """One row per report: its name, row count and summed total_requests."""
     parts = [
         read_report(spark, layout, name).agg(
             F.lit(name).alias("report"),

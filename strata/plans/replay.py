@@ -57,6 +57,7 @@ def schedules(calendar: DataFrame, envs: Sequence[str] | None = None) -> dict[st
 
 
 def times_array(times: Sequence[_dt.datetime]) -> Column:
+    """Run times as an array literal of zone-less timestamps."""
     return F.array(*[ts(t) for t in times]) if times else F.array().cast("array<timestamp_ntz>")
 
 

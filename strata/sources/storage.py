@@ -32,6 +32,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _hadoop_path(spark, path)
     return bool(fs.exists(p))
 

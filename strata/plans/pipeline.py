@@ -103,6 +103,29 @@ def newest_state_table(spark: SparkSession, layout: Layout) -> UpsertLog:
     return UpsertLog(spark, f"{layout.root}/{layout.env}/silver/newest_state", [KEY])
 
 
+def incremental_step(
+    history: SnapshotStore,
+    newest: UpsertLog,
+    new_bronze: DataFrame,
+    as_of,
+    run_id: int,
+    initial_history: DataFrame | None = None,
+) -> str:
+    """One history step from new bronze rows only; see ``refresh_silver_incremental``."""
+    fresh = latest_per_key(normalize(new_bronze, as_of))
+    old = newest.read()
+    if old is not None:
+        prior = old.join(fresh.select(KEY), KEY, "left_semi").withColumn("_cleaned_at", ts(as_of))
+        fresh = latest_per_key(prior.unionByName(fresh))
+    fresh = fresh.checkpoint(eager=True)
+    newest.append(fresh, run_id)
+    stored = history.read()
+    if stored is None:
+        stored = initial_history
+    latest = open_versions(fresh)
+    return history.commit(latest if stored is None else scd2_merge(stored, latest, as_of))
+
+
 def refresh_silver_incremental(
     spark: SparkSession,
     layout: Layout,
@@ -119,21 +142,10 @@ def refresh_silver_incremental(
     step over all of bronze, at the cost of the new rows plus one row per
     touched ticket. ``run_id`` numbers the steps in order.
     """
-    table = newest_state_table(spark, layout)
-    fresh = latest_per_key(normalize(new_bronze, as_of))
-    old = table.read()
-    if old is not None:
-        prior = old.join(fresh.select(KEY), KEY, "left_semi").withColumn("_cleaned_at", ts(as_of))
-        fresh = latest_per_key(prior.unionByName(fresh))
-    fresh = fresh.checkpoint(eager=True)
-    table.append(fresh, run_id)
-    store = history_store(spark, layout.silver)
-    history = store.read()
-    if history is None:
-        history = initial_history
-    latest = open_versions(fresh)
-    step = latest if history is None else scd2_merge(history, latest, as_of)
-    return store.commit(step)
+    return incremental_step(
+        history_store(spark, layout.silver), newest_state_table(spark, layout), new_bronze, as_of, run_id,
+        initial_history,
+    )
 
 
 def read_history(spark: SparkSession, layout: Layout) -> DataFrame | None:

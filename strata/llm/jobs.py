@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import copies
+from strata.llm import copies, language, licenses
 from strata.sources.tables import read_table
 
 
@@ -27,3 +27,32 @@ SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_siz
        doc_id = max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
 FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and notices of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    notices = licenses.find_notices(docs).groupBy("doc_id").agg(
+        F.collect_set("label").alias("notice_labels"), F.max("containment").alias("containment")
+    )
+    found = licenses.find_phrases(docs).join(notices, "doc_id", "left")
+    labels = F.array_sort(F.array_union("phrase_labels", F.coalesce("notice_labels", F.array().cast("array<string>"))))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_places").alias("n_base"),
+        "first_word",
+        "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        F.when(F.col("n_places") > 0, 1.0).otherwise(F.coalesce("containment", F.lit(0.0))).alias("score"),
+    )
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = language.train(docs.where(~held_out))
+    found = language.predict(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))

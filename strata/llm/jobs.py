@@ -7,10 +7,12 @@ row, made from the operator's own output.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import copies, language, licenses
+from strata.llm import copies, language, licenses, mixture, packing
 from strata.sources.tables import read_table
 
 
@@ -56,3 +58,15 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(docs.where(~held_out))
     found = language.predict(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document's tokens in sequences of 1024; ``tokenizer`` defaults to a file in ``TOKENIZER_DIR``."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack(packing.cut_pieces(read_table(spark, folder, "documents"), tokenizer))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words a mix with cycling source weights takes from each document."""
+    mixed = mixture.mix(read_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")

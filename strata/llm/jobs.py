@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import copies, language, licenses, mixture, packing
+from strata.llm import copies, language, licenses, mixture, near_copies, packing
 from strata.sources.tables import read_table
 
 
@@ -70,3 +70,8 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The words a mix with cycling source weights takes from each document."""
     mixed = mixture.mix(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are near copies of each other, over links of at least 0.75."""
+    return near_copies.find_near_copies(read_table(spark, folder, "documents"))

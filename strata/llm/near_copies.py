@@ -30,51 +30,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.arrow import slices
+from strata.llm.repeats import SLICE, in_bitmap, repeated_hashes
 from strata.llm.shared import Scratch, flag_keys, key_filter
 from strata.llm.shingles import shingle_sets
 
 GROUPS, FANOUT = 256, 16
 #: Rows that one task compares through trees; all rows of one shingle stay together.
 PART_ROWS = 10_000
-SLICE = 1 << 18
-#: A shingle in more than this share of documents is ordered last.
-FREQUENT = 1 / 500
-ORDER_BITS = 22
+#: Shingles in at least this many documents are ordered last. Only hashes in the first ``EARLY`` part
+#: of their range are counted: the first quarter of a set's shingles rarely reaches further.
+FREQUENT, EARLY = 4, 0.45
 
 
 def _mark(shingles: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def frequent_shingles(docs: DataFrame, text_col: str) -> np.ndarray:
-    """A table over the first bits of a shingle: true where a frequent one falls.
-
-    Each batch of rows reports the shingles that are frequent in it. What is
-    frequent over all rows is so in some batch, and at most
-    ``2 / FREQUENT`` times a document's mean set size can be.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for _, data, at in slices(batch.column(0), SLICE) for s in shingle_sets(data, at)]
-            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            often = times >= max(4, len(sets) * FREQUENT)
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
-
-    totals = docs.select(text_col).mapInArrow(count, "shingle long, times long").groupBy("shingle").agg(F.sum("times").alias("n"))
-    least = docs.count() * FREQUENT / 2
-    cells = totals.where(F.col("n") >= least).select(F.shiftrightunsigned("shingle", 64 - ORDER_BITS).alias("cell")).distinct()
-    table = np.zeros(1 << ORDER_BITS, bool)
-    table[[r[0] for r in cells.collect()]] = True
-    return table
+def _early(data: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
+    """The shingles with small hashes, from which a set's first ones come."""
+    return [s[: np.searchsorted(s, np.uint64(EARLY * 2**64))] for s in shingle_sets(data, at)]
 
 
 def _index(docs: DataFrame, last: np.ndarray, threshold: float) -> DataFrame:
     """Per row: id, set size ``n``, ``mark`` of the set, and its first shingles (once per set and task)."""
-    packed = np.packbits(last)
-
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        late, seen = np.unpackbits(packed).astype(bool), set()
+        seen = set()
         for batch in batches:
             sizes, marks, keys = [], [], []
             for _, data, at in slices(batch.column(1), SLICE):
@@ -86,7 +66,7 @@ def _index(docs: DataFrame, last: np.ndarray, threshold: float) -> DataFrame:
                         keys.append(s[:0])
                         continue
                     seen.add(mark)
-                    put_last = late[s >> np.uint64(64 - ORDER_BITS)]
+                    put_last = in_bitmap(last, s)
                     keep = len(s) - math.ceil(threshold * len(s) - 1e-9) + 1
                     keys.append(np.concatenate([s[~put_last], s[put_last]])[:keep])
             ends = np.cumsum([0, *map(len, keys)]).astype(np.int32)
@@ -198,10 +178,12 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     scratch = Scratch(docs.sparkSession, "near-copies")
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    late = frequent_shingles(docs, "text")
-    indexed = scratch.store(_index(docs, late, threshold), "indexed")
-    postings = indexed.select(F.explode("keys").alias("key"), "mark").repartition("key").sortWithinPartitions("key", "mark")
+    late = repeated_hashes(docs.select("text"), _early, FREQUENT)
+    keyed = scratch.store(_index(docs, late, threshold), "keyed")
+    postings = keyed.select(F.explode("keys").alias("key"), "mark").repartition("key").sortWithinPartitions("key", "mark")
     shared = scratch.store(postings.mapInArrow(_shared, "key long, mark long, hub long"), "shared")
+    indexed = scratch.store(keyed.drop("keys"), "indexed")
+    scratch.drop("keyed")
 
     # One row of each set that shares a first shingle is read again, with all its shingles.
     wanted = indexed.join(shared.select("mark").distinct(), "mark").groupBy("mark").agg(F.min("id").alias("id"))
@@ -225,7 +207,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     second = scratch.store(_verified(pairs, points, threshold), "links-rest")
     roots = components(first.union(second), scratch, "all")
 
-    member = indexed.drop("keys").join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
+    member = indexed.join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
     names = scratch.store(member.where("root is not null").groupBy("root").agg(F.min("id").alias("_name")), "names")
     named = member.join(names, "root", "left")
     return named.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("_name", "id").alias("component_id"))

@@ -54,7 +54,7 @@ def texts():
     return list(enumerate(out + out[:5]))
 
 
-@pytest.mark.parametrize("frequent", [near_copies.FREQUENT, 1 / 20])
+@pytest.mark.parametrize("frequent", [near_copies.FREQUENT, 1000])
 def test_components_equal_comparing_all_pairs(spark, texts, frequent, monkeypatch):
     monkeypatch.setattr(near_copies, "FREQUENT", frequent)
     docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import copies, language, licenses, mixture, near_copies, packing
+from strata.llm import repeated_text as repeated_text_removal
 from strata.sources.tables import read_table
 
 
@@ -75,3 +76,16 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, over links of at least 0.75."""
     return near_copies.find_near_copies(read_table(spark, folder, "documents"))
+
+
+def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    found = repeated_text_removal.remove_repeats(read_table(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -26,6 +26,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))) * _STEP
 
 
+def prefix_hashes(data: np.ndarray, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Polynomial hashes of all prefixes, and factors that make differences of them independent of place.
+
+    The bytes from i to j hash to ``(sums[j] - sums[i]) * down[i]``. Another
+    ``salt`` gives other hashes.
+    """
+    up, down = _powers(1 << max(18, int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_LETTER if not salt else mixed(_LETTER + np.uint64(salt)))[data] * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
 def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One hash per word of the texts ``data[at[i]:at[i + 1]]``, and each text's offsets in them.
 
@@ -42,9 +54,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     edge[:-1] = ~word
     edge[at] = True
     ends = np.flatnonzero(word & edge[1:]) + 1
-    up, down = _powers(1 << max(18, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTER[low] * up[: len(data)], out=sums[1:])
+    sums, down = prefix_hashes(low)
     return mixed((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, at)
 
 

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import copies, language, licenses, mixture, near_copies, packing
+from strata.llm import chunks, copies, language, licenses, mixture, near_copies, packing, urls
 from strata.llm import repeated_text as repeated_text_removal
 from strata.sources.tables import read_table
 
@@ -89,3 +89,13 @@ def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl every page's URL again."""
+    return urls.judge(read_table(spark, folder, "pages").select("page_id", "url")).drop("url")
+
+
+def recognised_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """How alike every document's fingerprint is to a half-replaced copy's and to the next document's."""
+    return chunks.compare_with_next(read_table(spark, folder, "documents"))

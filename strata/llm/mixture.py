@@ -148,3 +148,15 @@ def take_words(text: Column, spans: Column) -> Column:
     words = F.regexp_extract_all(text, F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
     parts = F.transform(spans, lambda s: F.slice(words, (s["start"] + 1).cast("int"), (s["end"] - s["start"]).cast("int")))
     return F.array_join(F.flatten(parts), "")
+
+
+def apply_mix(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` as ``mixed`` takes them: once per pass, and once more with the words of its spans.
+
+    Documents the mix takes nothing of are gone. Ids must be unique.
+    """
+    plan = mixed.where("taken > 0").select(F.col(id_col), F.col("passes").alias("_passes"), F.col("spans").alias("_spans"))
+    part = F.when(F.size("_spans") > 0, F.array(take_words(F.col(text_col), F.col("_spans")))).otherwise(F.array())
+    texts = F.concat(F.array_repeat(F.col(text_col), F.col("_passes").cast("int")), part)
+    rows = docs.join(plan, id_col).withColumn(text_col, F.explode(texts))
+    return rows.select(*docs.columns)

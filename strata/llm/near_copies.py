@@ -97,13 +97,21 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield several(held)
 
 
-def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingle set and group counts of (mark, text) rows."""
-    for batch in batches:
-        sets = [s for _, data, at in slices(batch.column(1), SLICE) for s in shingle_sets(data, at)]
-        counts = [np.bincount((s % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes() for s in sets]
-        columns = [pa.array(map(len, sets), pa.int64()), pa.array(counts, pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["mark", "n", "counts", "shingles"])
+def _sets(counted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Mark, size and either group counts or shingles of each text's set."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s for _, data, at in slices(batch.column(0), SLICE) for s in shingle_sets(data, at) if len(s)]
+            if counted:
+                groups = ((s % np.uint64(GROUPS)).astype(np.int64) for s in found)
+                held = [np.bincount(g, minlength=GROUPS).astype("<u4").tobytes() for g in groups]
+            else:
+                held = [s.tobytes() for s in found]
+            columns = [pa.array(map(_mark, found), pa.int64()), pa.array(map(len, found), pa.int64()), pa.array(held, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["mark", "n", "held"])
+
+    return sets
 
 
 def _needed(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
@@ -185,15 +193,23 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     indexed = scratch.store(keyed.drop("keys"), "indexed")
     scratch.drop("keyed")
 
-    # One row of each set that shares a first shingle is read again, with all its shingles.
-    wanted = indexed.join(shared.select("mark").distinct(), "mark").groupBy("mark").agg(F.min("id").alias("id"))
-    wanted = scratch.store(wanted, "wanted")
-    again = flag_keys(docs, F.col("id"), key_filter(wanted, F.col("id")), "_maybe").where("_maybe")
-    again = again.join(wanted, "id").select("mark", "text").dropDuplicates(["mark"])
-    points = scratch.store(again.mapInArrow(_points, "mark long, n long, counts binary, shingles binary"), "points")
+    # Texts are read again where they are needed, one row of each set, picked by a filter of fixed size.
+    # A row that slips through the filter repeats a set, which changes nothing.
+    first_ids = scratch.store(indexed.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id")), "ids")
 
+    def read(marks: DataFrame, counted: bool) -> DataFrame:
+        ids = first_ids.join(marks.distinct(), "mark")
+        rows = flag_keys(docs, F.col("id"), key_filter(ids, F.col("id")), "_read").where("_read").select("text")
+        return rows.mapInArrow(_sets(counted), "mark long, n long, held binary")
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        marks = pairs.select(F.explode(F.array("a", "b")).alias("mark"))
+        return scratch.store(_verified(pairs, scratch.store(read(marks, False), f"{name}-sets"), threshold), name)
+
+    points = scratch.store(read(shared.select("mark"), True), "points")
     hubs = shared.where("mark != hub").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct()
-    first = scratch.store(_verified(_bounded(hubs, points, threshold), points, threshold), "links-hubs")
+    first = verified(scratch.store(_bounded(hubs, points, threshold), "near-hubs"), "hub-links")
+    scratch.drop("hub-links-sets")
     roots = components(first, scratch, "hubs")
 
     # What is still apart after that is compared within each shingle, through its tree.
@@ -201,10 +217,10 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     split = rooted.groupBy("key").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
     rest = scratch.store(rooted.join(split.select("key"), "key"), "rest")
     parts = F.lit(rest.count() // PART_ROWS + 1)
-    rest = rest.join(points.select("mark", "n", "counts"), "mark").groupBy(F.pmod(F.xxhash64("key"), parts))
-    pairs = rest.applyInPandas(_tree_join(threshold), "a long, b long").distinct()
-    pairs = pairs.join(hubs, ["a", "b"], "left_anti")
-    second = scratch.store(_verified(pairs, points, threshold), "links-rest")
+    rest = rest.join(points, "mark").groupBy(F.pmod(F.xxhash64("key"), parts))
+    pairs = rest.applyInPandas(_tree_join(threshold), "a long, b long").distinct().join(hubs, ["a", "b"], "left_anti")
+    second = verified(scratch.store(pairs, "near-rest"), "rest-links")
+    scratch.drop("rest-links-sets")
     roots = components(first.union(second), scratch, "all")
 
     member = indexed.join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
@@ -222,13 +238,13 @@ def _bounded(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame
             p, q = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS) for c in ("_p", "_q"))
             yield batch.select(["a", "b"]).filter(pa.array(np.minimum(p, q).sum(axis=1) >= _needed(n, m, threshold)))
 
-    left = points.select(F.col("mark").alias("a"), F.col("n").alias("_n"), F.col("counts").alias("_p"))
-    right = points.select(F.col("mark").alias("b"), F.col("n").alias("_m"), F.col("counts").alias("_q"))
+    left = points.select(F.col("mark").alias("a"), F.col("n").alias("_n"), F.col("held").alias("_p"))
+    right = points.select(F.col("mark").alias("b"), F.col("n").alias("_m"), F.col("held").alias("_q"))
     near = F.least("_n", "_m") >= threshold * F.greatest("_n", "_m") - 1e-6
     return pairs.join(left, "a").join(right, "b").where(near).mapInArrow(bound, "a long, b long")
 
 
-def _verified(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those of the (a, b) pairs whose shingle sets do reach the threshold."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,8 +256,8 @@ def _verified(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFram
                 keep.append(both >= threshold * (len(p) + len(q) - both) - 1e-9)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    left = points.select(F.col("mark").alias("a"), F.col("shingles").alias("_p"))
-    right = points.select(F.col("mark").alias("b"), F.col("shingles").alias("_q"))
+    left = sets.select(F.col("mark").alias("a"), F.col("held").alias("_p"))
+    right = sets.select(F.col("mark").alias("b"), F.col("held").alias("_q"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
 
 
@@ -250,7 +266,7 @@ def _tree_join(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["key", "mark"])
-        counts = np.frombuffer(b"".join(rows["counts"]), "<u4").reshape(-1, GROUPS)
+        counts = np.frombuffer(b"".join(rows["held"]), "<u4").reshape(-1, GROUPS)
         size, root, mark = (rows[c].to_numpy() for c in ("n", "root", "mark"))
         found, seen = [np.zeros((0, 2), np.int64)], set()
         for at in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows["key"])) + 1):
@@ -265,3 +281,12 @@ def _tree_join(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return join
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.75) -> DataFrame:
+    """``docs`` with one document of each component: the one with the smallest id."""
+    found = Scratch(docs.sparkSession, "near-copies").store(find_near_copies(docs, id_col, text_col, threshold), "found")
+    gone = found.where(~F.col("component_id").eqNullSafe(F.col(id_col))).select(id_col)
+    flagged = flag_keys(docs, F.col(id_col), key_filter(gone, F.col(id_col)), "_maybe")
+    doubtful = flagged.where("_maybe").join(gone.distinct(), id_col, "left_anti")
+    return flagged.where("not _maybe").select(*docs.columns).unionByName(doubtful.select(*docs.columns))

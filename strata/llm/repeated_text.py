@@ -96,13 +96,19 @@ def agreement(sums: np.ndarray, down: np.ndarray, i: np.ndarray, j: np.ndarray,
 def suffix_sort(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int, salt: int = 0) -> np.ndarray:
     """Order of ``starts`` by group, then by the ``length`` bytes from there on; ``group`` must be sorted.
 
-    A merge sort of all groups at once: each suffix finds its place in the
+    Suffixes are dealt out by group and first bytes, and all that then still
+    tie are merge-sorted at once: each suffix finds its place in the
     neighbouring run by binary search.
     """
     sums, down = prefix_hashes(data, salt)
-    first = np.searchsorted(group, group, "left")
-    size = np.searchsorted(group, group, "right") - first
-    order, width = np.arange(len(starts)), 1
+    head = np.zeros(len(starts), np.uint64)
+    for k in range(min(8, length)):
+        head = head << np.uint64(8) | data[starts + k]
+    order, width = np.lexsort((head, group)), 1
+    new = np.append(True, (np.diff(group[order]) != 0) | (np.diff(head[order]) != 0))[: len(order)]
+    first = np.flatnonzero(new)
+    size = np.diff(np.append(first, len(order)))
+    first, size = np.repeat(first, size), np.repeat(size, size)
     while (active := np.flatnonzero(size > width)).size:
         base = first[active]
         run = (active - base) // width

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Exactly "yyyy-MM-dd HH:mm:ss": two-digit fields, nothing before or after.
-_EXACT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_EXACT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -39,8 +39,11 @@ def parse_exact_time(c: str | Column) -> Column:
 
 
 def format_time(c: str | Column) -> Column:
-    """Write a timestamp as ``yyyy-MM-dd HH:mm:ss`` text; NULL stays NULL."""
-    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+    """Write a timestamp as ``yyyy-MM-dd HH:mm:ss`` text, fractions cut off; NULL stays NULL.
+
+    A zone-less value is written as it is, whatever the session time zone.
+    """
+    return F.substring(_col(c).cast("string"), 1, 19)
 
 
 def ts(value: str | _dt.datetime) -> Column:

@@ -100,7 +100,7 @@ def refresh_silver(
 
 def newest_state_table(spark: SparkSession, layout: Layout) -> UpsertLog:
     """Each ticket's newest cleaned row over all bronze so far, as an upsert log."""
-    return UpsertLog(spark, f"{layout.root}/{layout.env}/silver/newest_state", [KEY])
+    return UpsertLog(spark, f"{layout.root}/{layout.env}/silver/newest_state", [KEY], pick=latest_per_key)
 
 
 def incremental_step(
@@ -210,14 +210,28 @@ def publish_tables(spark: SparkSession, layout: Layout) -> None:
             bind_table(spark, layout.gold_table(name), reports.path(version))
 
 
-def ingested_at_run(spark: SparkSession, layout: Layout, as_of) -> DataFrame | None:
-    """Bronze rows ingested by the run at ``as_of``.
+def _applied(spark: SparkSession, layout: Layout) -> SnapshotStore:
+    """What the newest-state table and the history hold together: run time and history version of the last step."""
+    return SnapshotStore(spark, f"{layout.root}/{layout.env}/silver/applied")
 
-    Each bronze file holds one run's rows, so Parquet statistics on
-    ``_ingested_at`` skip every other run's files after reading their footers.
+
+def unapplied_rows(spark: SparkSession, layout: Layout, as_of) -> DataFrame | None:
+    """Bronze rows that an incremental step at ``as_of`` has to read; None without bronze.
+
+    These are the rows ingested since the last completed incremental step,
+    that step's own included, because applying a row again changes nothing.
+    All of bronze is read if the history has changed since by other means, if
+    that step was stopped before it was recorded, or if ``as_of`` lies before it.
+    Parquet statistics on ``_ingested_at`` skip the files of earlier runs.
     """
     bronze = read_bronze(spark, layout.bronze)
-    return None if bronze is None else bronze.filter(F.col("_ingested_at") == ts(as_of))
+    record = _applied(spark, layout).read()
+    if bronze is None or record is None:
+        return bronze
+    last = record.select("*", (F.col("as_of") <= ts(as_of)).alias("in_order")).first()
+    if last["version"] != history_store(spark, layout.silver).latest_version() or not last["in_order"]:
+        return bronze
+    return bronze.filter(F.col("_ingested_at") >= F.lit(last["as_of"]))
 
 
 def run_environment(
@@ -226,17 +240,20 @@ def run_environment(
     """One full run: ingest new landing files, refresh the history, republish the reports.
 
     Each layer starts after the previous one has finished writing. With
-    ``incremental`` the history step reads only this run's bronze rows and
-    the newest-state table instead of all of bronze (same result). With
+    ``incremental`` the history step reads only the bronze rows not applied yet
+    and the newest-state table instead of all of bronze (same result, also
+    after stopped runs and between full ones). With
     ``publish`` the tables are then named in the session catalog. Returns
     the status report as written.
     """
     ingest(spark, layout, as_of)
     if incremental:
-        new_rows = ingested_at_run(spark, layout, as_of)
+        new_rows = unapplied_rows(spark, layout, as_of)
         if new_rows is not None:
-            run_id = history_store(spark, layout.silver).latest_version() or 0
-            refresh_silver_incremental(spark, layout, new_rows, as_of, run_id)
+            refresh_silver_incremental(spark, layout, new_rows, as_of, newest_state_table(spark, layout).next_batch())
+            version = history_store(spark, layout.silver).latest_version()
+            done = spark.range(1).select(ts(as_of).alias("as_of"), F.lit(version).cast("bigint").alias("version"))
+            _applied(spark, layout).commit(done)
             refresh_gold(spark, layout, as_of)
     elif refresh_silver(spark, layout, as_of) is not None:
         refresh_gold(spark, layout, as_of)

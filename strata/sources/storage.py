@@ -145,17 +145,25 @@ class UpsertLog:
     base and only the log batches after it (the others are pruned by folder).
     Per key (NULL equal to NULL) the row of the highest batch wins, combined
     map-side. Replaying a batch appends the same rows again, which reads the
-    same; nothing is ever deleted.
+    same; nothing is ever deleted. ``pick``, a function from all rows to one
+    row per key, replaces the order of batches where the rows themselves say
+    which is newest.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys, compact_every: int = 50):
+    def __init__(self, spark: SparkSession, root: str, keys, compact_every: int = 50, pick=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.compact_every = compact_every
+        self.pick = pick
         self.base = SnapshotStore(spark, f"{self.root}/base")
         self.log = f"{self.root}/log"
 
+    def next_batch(self) -> int:
+        """A batch number that no batch has had, not even one that was stopped."""
+        taken = [int(d.split("=")[1]) for d in list_dirs(self.spark, self.log) if d.startswith("_batch=")]
+        return max(taken, default=-1) + 1
+
     def append(self, updates: DataFrame, batch_id: int) -> None:
         from pyspark.sql import functions as F
 
@@ -188,6 +196,8 @@ class UpsertLog:
         if not parts:
             return None
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        if self.pick is not None:
+            return self.pick(rows.drop("_batch"))
         cols = [c for c in rows.columns if c != "_batch"]
         rest = [c for c in cols if c not in self.keys]
         newest = rows.groupBy(*self.keys).agg(F.max(F.struct("_batch", *rest)).alias("_n"))

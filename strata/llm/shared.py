@@ -29,7 +29,7 @@ class Scratch:
 
     def store(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -85,12 +85,17 @@ def _segments(shared: np.ndarray, length: int) -> Callable[[Iterator[pa.RecordBa
 
 def agreement(sums: np.ndarray, down: np.ndarray, i: np.ndarray, j: np.ndarray, length: int) -> np.ndarray:
     """How many of the next ``length`` bytes from ``i`` and from ``j`` on agree, by binary search over prefix hashes."""
-    low, high = np.zeros(len(i), np.int64), np.full(len(i), length)
+    agreed = np.full(len(i), length)
+    # Most suffixes of a passage that many texts quote agree in full, which one comparison tells.
+    open_ = np.flatnonzero((sums[i + length] - sums[i]) * down[i] != (sums[j + length] - sums[j]) * down[j])
+    i, j = i[open_], j[open_]
+    low, high = np.zeros(len(i), np.int64), np.full(len(i), length - 1)
     for _ in range(length.bit_length()):
         mid = (low + high + 1) >> 1
         same = (sums[i + mid] - sums[i]) * down[i] == (sums[j + mid] - sums[j]) * down[j]
         low, high = np.where(same, mid, low), np.where(same, high, np.maximum(mid - 1, low))
-    return low
+    agreed[open_] = low
+    return agreed
 
 
 def suffix_sort(data: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int, salt: int = 0) -> np.ndarray:

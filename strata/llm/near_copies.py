@@ -12,9 +12,9 @@ least ``threshold``. The join works in narrowing steps, each of them exact:
    An R-tree over the points of one shingle skips whole boxes by that bound.
 4. Pairs that remain are compared shingle by shingle.
 
-Steps 3 and 4 first compare every class with one hub of its shingle. Most
-groups of copies are one component after that, so that only pairs between
-different components are left to compare.
+Steps 3 and 4 first compare every class with one hub of its shingle, then with
+one partner that the tree allows. Most groups of copies are one component after
+that, so that few pairs between different components are left to compare.
 """
 
 from __future__ import annotations
@@ -210,18 +210,21 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     hubs = shared.where("mark != hub").select(F.col("hub").alias("a"), F.col("mark").alias("b")).distinct()
     first = verified(scratch.store(_bounded(hubs, points, threshold), "near-hubs"), "hub-links")
     scratch.drop("hub-links-sets")
-    roots = components(first, scratch, "hubs")
-
-    # What is still apart after that is compared within each shingle, through its tree.
-    rooted = shared.select("key", "mark").join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-    split = rooted.groupBy("key").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
-    rest = scratch.store(rooted.join(split.select("key"), "key"), "rest")
-    parts = F.lit(rest.count() // PART_ROWS + 1)
-    rest = rest.join(points, "mark").groupBy(F.pmod(F.xxhash64("key"), parts))
-    pairs = rest.applyInPandas(_tree_join(threshold), "a long, b long").distinct().join(hubs, ["a", "b"], "left_anti")
-    second = verified(scratch.store(pairs, "near-rest"), "rest-links")
-    scratch.drop("rest-links-sets")
-    roots = components(first.union(second), scratch, "all")
+    links, compared, roots = first, hubs, components(first, scratch, "hubs")
+
+    # What is still apart after that is compared within each shingle, through its tree. Copies whose hub is no
+    # copy of theirs would all pair up there, so each set meets one partner before all that are left do.
+    for name, every in (("partners", False), ("rest", True)):
+        rooted = shared.select("key", "mark").join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
+        split = rooted.groupBy("key").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
+        rest = scratch.store(rooted.join(split.select("key"), "key"), name)
+        parts = F.lit(rest.count() // PART_ROWS + 1)
+        rest = rest.join(points, "mark").groupBy(F.pmod(F.xxhash64("key"), parts))
+        pairs = rest.applyInPandas(_tree_join(threshold, every), "a long, b long").distinct()
+        pairs = scratch.store(pairs.join(compared, ["a", "b"], "left_anti"), f"near-{name}")
+        links, compared = links.union(verified(pairs, f"{name}-links")), compared.union(pairs)
+        scratch.drop(name, f"{name}-links-sets")
+        roots = components(links, scratch, f"{name}-components")
 
     member = indexed.join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
     names = scratch.store(member.where("root is not null").groupBy("root").agg(F.min("id").alias("_name")), "names")
@@ -261,8 +264,11 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
 
 
-def _tree_join(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Candidate pairs among the sets that share one shingle but aren't in one component yet."""
+def _tree_join(threshold: float, every: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """Candidate pairs among the sets that share one shingle but aren't in one component yet.
+
+    Without ``every``, each set comes with the first of its candidates only.
+    """
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["key", "mark"])
@@ -275,9 +281,15 @@ def _tree_join(threshold: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
                 continue
             seen.add(members)
             i, j = tree_pairs(counts[at], size[at], threshold)
-            i, j = at[i], at[j]
-            apart = root[i] != root[j]
-            found.append(np.sort(np.stack([mark[i[apart]], mark[j[apart]]], axis=1), axis=1))
+            i, j = at[np.minimum(i, j)], at[np.maximum(i, j)]
+            # The first set is the shingle's hub, which all others have been compared with.
+            apart = (root[i] != root[j]) & (i != at[0])
+            i, j = i[apart], j[apart]
+            if not every:
+                order = np.lexsort((i, j))
+                j, first = np.unique(j[order], return_index=True)
+                i = i[order][first]
+            found.append(np.stack([mark[i], mark[j]], axis=1))
         return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return join

@@ -12,7 +12,10 @@ from strata.jobs import defaults as D
 from strata.operators import analytics, reports
 from strata.operators.history import closed_versions, current_versions, expire_conflicting, in_force_at
 from strata.operators.audit import history_audit as _history_audit
+from strata.plans.layout import Layout
+from strata.plans.pipeline import replace_report
 from strata.schema import HISTORY_COLUMNS
+from strata.sources.storage import work_root
 from strata.sources.tables import read_table
 
 
@@ -181,9 +184,19 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return current_versions(_history(spark, folder))
 
 
-def requests_by_status(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
-    """Per current status: current versions, distinct tickets, distinct departments."""
-    return reports.requests_by_status(_current(spark, folder), as_of)
+def _stored_report(spark: SparkSession, folder: str, name: str, as_of: str, root: str | None) -> DataFrame:
+    layout = Layout(root or work_root(spark, name), D.ENV)
+    return replace_report(spark, layout, name, _current(spark, folder), as_of)
+
+
+def requests_by_status(
+    spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Per current status: current versions, distinct tickets, distinct departments.
+
+    Replaces the report stored under ``root`` (default: a fresh work folder) and returns it.
+    """
+    return _stored_report(spark, folder, "requests_by_status", as_of, root)
 
 
 REQUESTS_BY_STATUS_SQL = f"""
@@ -195,9 +208,14 @@ FROM ticket_history WHERE is_current GROUP BY current_status
 """
 
 
-def requests_by_department(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
-    """Per department and current status: current versions and distinct order types."""
-    return reports.requests_by_department(_current(spark, folder), as_of)
+def requests_by_department(
+    spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Per department and current status: current versions and distinct order types.
+
+    Replaces the report stored under ``root`` (default: a fresh work folder) and returns it.
+    """
+    return _stored_report(spark, folder, "requests_by_department", as_of, root)
 
 
 REQUESTS_BY_DEPARTMENT_SQL = f"""
@@ -207,9 +225,14 @@ FROM ticket_history WHERE is_current GROUP BY department, current_status
 """
 
 
-def requests_by_location(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
-    """Per location and current status: current versions, distinct departments and order types."""
-    return reports.requests_by_location(_current(spark, folder), as_of)
+def requests_by_location(
+    spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Per location and current status: current versions, distinct departments and order types.
+
+    Replaces the report stored under ``root`` (default: a fresh work folder) and returns it.
+    """
+    return _stored_report(spark, folder, "requests_by_location", as_of, root)
 
 
 REQUESTS_BY_LOCATION_SQL = f"""
@@ -220,9 +243,14 @@ FROM ticket_history WHERE is_current GROUP BY location, current_status
 """
 
 
-def owner_workload(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
-    """Per owner name, email and department: current versions in total and per outcome."""
-    return reports.owner_workload(_current(spark, folder), as_of)
+def owner_workload(
+    spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF, root: str | None = None
+) -> DataFrame:
+    """Per owner name, email and department: current versions in total and per outcome.
+
+    Replaces the report stored under ``root`` (default: a fresh work folder) and returns it.
+    """
+    return _stored_report(spark, folder, "owner_workload", as_of, root)
 
 
 OWNER_WORKLOAD_SQL = f"""

@@ -85,6 +85,14 @@ GOLD_REPORTS = {
     "owner_workload": owner_workload,
 }
 
+# Stored files keep no order, so a report is sorted again when it is read.
+REPORT_ORDER = {
+    "requests_by_status": lambda df: sort_by_volume(df, "total_requests"),
+    "requests_by_department": lambda df: sort_by_group_volume(df, "department", "total_requests"),
+    "requests_by_location": lambda df: sort_by_group_volume(df, "location", "total_requests"),
+    "owner_workload": lambda df: sort_by_volume(df, "total_requests"),
+}
+
 
 def status_distribution(history: DataFrame) -> DataFrame:
     """Current rows per status in a column named ``count``, largest first."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from strata.functions.time import ts
 from strata.operators.clean import latest_per_key, normalize
 from strata.operators.history import current_versions, open_versions, scd2_merge
-from strata.operators.reports import GOLD_REPORTS
+from strata.operators.reports import GOLD_REPORTS, REPORT_ORDER
 from strata.plans.layout import Layout
 from strata.schema import HISTORY_SCHEMA, KEY, STATUS
 from strata.sources.storage import SnapshotStore, UpsertLog, bind_table, exists
@@ -166,16 +166,22 @@ def refresh_gold(spark: SparkSession, layout: Layout, as_of, history: DataFrame
         history = read_history(spark, layout)
     current = current_versions(history).select(*REPORT_INPUT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, report in GOLD_REPORTS.items():
-            SnapshotStore(spark, layout.gold(name)).commit(report(current, as_of))
+        for name in GOLD_REPORTS:
+            replace_report(spark, layout, name, current, as_of)
     finally:
         current.unpersist()
     return report_summary(spark, layout)
 
 
+def replace_report(spark: SparkSession, layout: Layout, name: str, current: DataFrame, as_of) -> DataFrame:
+    """Store report ``name`` of the ``current`` versions as its new complete version, and return it as stored."""
+    SnapshotStore(spark, layout.gold(name)).commit(GOLD_REPORTS[name](current, as_of))
+    return read_report(spark, layout, name)
+
+
 def read_report(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    """The report's newest complete version; earlier versions stay on disk, unread."""
-    return SnapshotStore(spark, layout.gold(name)).read()
+    """The report's newest complete version in its order; earlier versions stay on disk, unread."""
+    return REPORT_ORDER[name](SnapshotStore(spark, layout.gold(name)).read())
 
 
 def report_summary(spark: SparkSession, layout: Layout) -> DataFrame:

@@ -27,7 +27,9 @@ def _time(value: str | _dt.datetime | Column) -> Column:
     return value if isinstance(value, Column) else ts(value)
 
 
-def open_versions(latest: DataFrame, time_col: str = "last_updated_at") -> DataFrame:
+def open_versions(
+    latest: DataFrame, time_col: str = "last_updated_at", columns: Sequence[str] = HISTORY_COLUMNS
+) -> DataFrame:
     """Turn newest states into open versions: start = update time, no end, current."""
     return latest.withColumns(
         {
@@ -35,7 +37,7 @@ def open_versions(latest: DataFrame, time_col: str = "last_updated_at") -> DataF
             "effective_end_date": F.lit(None).cast("timestamp_ntz"),
             "is_current": F.lit(True),
         }
-    ).select(*HISTORY_COLUMNS)
+    ).select(*columns)
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -75,6 +77,7 @@ def scd2_merge(
     keys: Sequence[str] = (KEY,),
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
+    columns: Sequence[str] = HISTORY_COLUMNS,
 ) -> DataFrame:
     """One history step from the newest state of each key.
 
@@ -86,8 +89,9 @@ def scd2_merge(
 
     ``null_safe=False`` keeps plain SQL comparison: NULL matches nothing, so
     NULL rows are never closed and are inserted again on every step.
+    ``columns`` are the history's columns, for tables other than the tickets.
     """
-    closed, updated, inserted = scd2_parts(history, latest, as_of, keys, tracked, null_safe)
+    closed, updated, inserted = scd2_parts(history, latest, as_of, keys, tracked, null_safe, columns)
     return closed.unionByName(updated).unionByName(inserted)
 
 
@@ -98,6 +102,7 @@ def scd2_expire(
     keys: Sequence[str] = (KEY,),
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
+    columns: Sequence[str] = HISTORY_COLUMNS,
 ) -> DataFrame:
     """Current rows, each closed at ``as_of`` when its key's newest state has other tracked values."""
     keys = list(keys)
@@ -108,10 +113,10 @@ def scd2_expire(
     diff = _differs([F.col(c) for c in tracked], [F.col(f"_new_{c}") for c in tracked], null_safe)
     close = F.coalesce(F.col("_hit"), F.lit(False)) & diff
     return flagged.select(
-        *[c for c in HISTORY_COLUMNS if c not in ("effective_end_date", "is_current")],
+        *[c for c in columns if c not in ("effective_end_date", "is_current")],
         F.when(close, end).otherwise(F.col("effective_end_date")).alias("effective_end_date"),
         F.when(close, F.lit(False)).otherwise(F.col("is_current")).alias("is_current"),
-    ).select(*HISTORY_COLUMNS)
+    ).select(*columns)
 
 
 def scd2_new_versions(
@@ -120,6 +125,7 @@ def scd2_new_versions(
     keys: Sequence[str] = (KEY,),
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
+    columns: Sequence[str] = HISTORY_COLUMNS,
 ) -> DataFrame:
     """Newest states with no current row of equal key and tracked values: the versions to insert.
 
@@ -133,7 +139,7 @@ def scd2_new_versions(
     for k in keys:
         cond = cond & (F.col(k) == F.col(f"_cur_{k}"))
     cond = cond & _same([F.col(c) for c in tracked], [F.col(f"_cur_{c}") for c in tracked], null_safe)
-    return latest.join(cur, cond, "left_anti").select(*HISTORY_COLUMNS)
+    return latest.join(cur, cond, "left_anti").select(*columns)
 
 
 def scd2_parts(
@@ -143,16 +149,17 @@ def scd2_parts(
     keys: Sequence[str] = (KEY,),
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
+    columns: Sequence[str] = HISTORY_COLUMNS,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """One history step, as (rows closed before, current rows after expiry, new versions).
 
     Both joins are equi-joins on the key against the current rows only; the
     closed rows pass through without a shuffle.
     """
-    closed = not_current(history).select(*HISTORY_COLUMNS)
-    current = current_versions(history).select(*HISTORY_COLUMNS)
-    updated = scd2_expire(current, latest, as_of, keys, tracked, null_safe)
-    inserted = scd2_new_versions(current, latest, keys, tracked, null_safe)
+    closed = not_current(history).select(*columns)
+    current = current_versions(history).select(*columns)
+    updated = scd2_expire(current, latest, as_of, keys, tracked, null_safe, columns)
+    inserted = scd2_new_versions(current, latest, keys, tracked, null_safe, columns)
     return closed, updated, inserted
 
 

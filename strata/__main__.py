@@ -15,9 +15,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from strata.jobs import checks, history, runs, silver, store, streams
+from strata.jobs import checks, history, runs, silver, store, streams, tables
 
-MODULES = (history, silver, checks, store, runs, streams)
+MODULES = (history, silver, checks, store, runs, streams, tables)
 
 
 def find_job(name: str):

@@ -119,27 +119,32 @@ def _needed(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return np.maximum(threshold / (1 + threshold) * (a + b), threshold * np.maximum(a, b)) - 1e-6
 
 
-def tree_pairs(counts: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def tree_pairs(counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of points whose summed coordinate minima allow the threshold, found through an R-tree.
 
-    Points are sorted by size and packed ``FANOUT`` to a box; a box keeps the
-    greatest count of each group and its smallest and greatest size. Pairs of
-    boxes are opened from the root down while their bound allows a pair.
+    Points of one of the ``parts`` need no pairs among themselves. They are
+    sorted by part, if it has several, and size, and packed ``FANOUT`` to a box.
+    A box keeps the greatest count of each group and the range of its sizes and
+    parts. Pairs of boxes are opened from the root down while their bound allows
+    a pair, so a large part costs only its comparison with the others.
     """
-    order = np.lexsort((counts[:, 0], sizes))
-    levels = [(counts[order], sizes[order], sizes[order])]
+    _, part, members = np.unique(parts, return_inverse=True, return_counts=True)
+    order = np.lexsort((counts[:, 0], sizes, np.where(members[part] > 1, part, -1)))
+    levels = [(counts[order], sizes[order], sizes[order], part[order], part[order])]
     while len(levels[-1][0]) > 1:
-        high, least, most = levels[-1]
-        cut = np.arange(0, len(high), FANOUT)
-        levels.append((np.maximum.reduceat(high, cut), np.minimum.reduceat(least, cut), np.maximum.reduceat(most, cut)))
+        cut = np.arange(0, len(levels[-1][0]), FANOUT)
+        folds = (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
+        levels.append(tuple(fold.reduceat(x, cut) for fold, x in zip(folds, levels[-1], strict=True)))
     left = right = np.zeros(min(1, len(order)), np.int64)
-    for depth, (high, least, most) in enumerate(reversed(levels)):
+    for depth, (high, least, most, first, last) in enumerate(reversed(levels)):
         if depth:
             child = np.arange(FANOUT)
             left, right = (left[:, None, None] * FANOUT + child[:, None], right[:, None, None] * FANOUT + child)
             left, right = (x.ravel() for x in np.broadcast_arrays(left, right))
         inside = (left <= right) & (right < len(high))
         left, right = left[inside], right[inside]
+        apart = np.minimum(first[left], first[right]) < np.maximum(last[left], last[right])
+        left, right = left[apart], right[apart]
         # The greatest size on one side is never smaller than what the other side must overlap.
         near = np.minimum(most[left], most[right]) >= threshold * np.maximum(least[left], least[right]) - 1e-6
         left, right = left[near], right[near]
@@ -148,8 +153,7 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, threshold: float) -> tuple
             i, j = left[at : at + 4096], right[at : at + 4096]
             keep[at : at + 4096] = np.minimum(high[i], high[j]).sum(axis=1) >= _needed(least[i], least[j], threshold)
         left, right = left[keep], right[keep]
-    apart = left != right
-    return order[left[apart]], order[right[apart]]
+    return order[left], order[right]
 
 
 def components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
@@ -280,11 +284,10 @@ def _tree_join(threshold: float, every: bool) -> Callable[[pd.DataFrame], pd.Dat
             if (members := mark[at].tobytes()) in seen:
                 continue
             seen.add(members)
-            i, j = tree_pairs(counts[at], size[at], threshold)
+            i, j = tree_pairs(counts[at], size[at], root[at], threshold)
             i, j = at[np.minimum(i, j)], at[np.maximum(i, j)]
             # The first set is the shingle's hub, which all others have been compared with.
-            apart = (root[i] != root[j]) & (i != at[0])
-            i, j = i[apart], j[apart]
+            i, j = i[i != at[0]], j[i != at[0]]
             if not every:
                 order = np.lexsort((i, j))
                 j, first = np.unique(j[order], return_index=True)

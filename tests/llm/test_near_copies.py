@@ -72,8 +72,10 @@ def test_tree_finds_every_pair_the_bound_allows():
         for i, j in itertools.combinations(range(300), 2)
         if np.minimum(counts[i], counts[j]).sum() >= near_copies._needed(sizes[i], sizes[j], 0.75)
     }
-    assert {tuple(sorted(p)) for p in zip(*map(np.ndarray.tolist, tree_pairs(counts, sizes, 0.75)))} == want
     assert len(want) >= 100
+    for parts in (np.arange(300), np.arange(300) % 7, np.maximum(np.arange(300), 200)):
+        found = zip(*map(np.ndarray.tolist, tree_pairs(counts, sizes, parts, 0.75)))
+        assert {tuple(sorted(p)) for p in found} == {(i, j) for i, j in want if parts[i] != parts[j]}
 
 
 def test_empty_table(spark):

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from strata.llm.arrow import slices
 from strata.llm.repeats import SLICE, in_bitmap, repeated_hashes
 from strata.llm.shared import Scratch, flag_keys, key_filter
-from strata.llm.shingles import shingle_sets
+from strata.llm.shingles import mixed, shingle_sets
 
 GROUPS, FANOUT = 256, 16
 #: Rows that one task compares through trees; all rows of one shingle stay together.
@@ -78,14 +78,22 @@ def _index(docs: DataFrame, last: np.ndarray, threshold: float) -> DataFrame:
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (key, mark) rows sorted by both, those of keys with several marks, with the key's first mark as hub."""
+    """From (key, mark) rows sorted by both, those of keys with several marks, with the key's first mark as hub.
+
+    A hash of all its marks replaces the key: a quoted passage brings the same
+    sets together under many shingles, which then are one.
+    """
 
     def several(rows: np.ndarray) -> pa.RecordBatch:
         rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(axis=0))[: rows.shape[1]]]
         first = np.flatnonzero(np.append(True, rows[0, 1:] != rows[0, :-1])[: rows.shape[1]])
         length = np.diff(np.append(first, rows.shape[1]))
-        keep, hub = np.repeat(length > 1, length), np.repeat(rows[1, first], length)
-        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in (*rows, hub)], ["key", "mark", "hub"])
+        members = np.add.reduceat(mixed(rows[1].view(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
+        new = np.zeros(len(first), bool)
+        new[np.unique(members, return_index=True)[1]] = True
+        keep = np.repeat(new & (length > 1), length)
+        columns = (np.repeat(members.view(np.int64), length), rows[1], np.repeat(rows[1, first], length))
+        return pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in columns], ["key", "mark", "hub"])
 
     held = np.zeros((2, 0), np.int64)
     for batch in batches:
@@ -193,7 +201,7 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     late = repeated_hashes(docs.select("text"), _early, FREQUENT)
     keyed = scratch.store(_index(docs, late, threshold), "keyed")
     postings = keyed.select(F.explode("keys").alias("key"), "mark").repartition("key").sortWithinPartitions("key", "mark")
-    shared = scratch.store(postings.mapInArrow(_shared, "key long, mark long, hub long"), "shared")
+    shared = scratch.store(postings.mapInArrow(_shared, "key long, mark long, hub long").distinct(), "shared")
     indexed = scratch.store(keyed.drop("keys"), "indexed")
     scratch.drop("keyed")
 
@@ -278,12 +286,8 @@ def _tree_join(threshold: float, every: bool) -> Callable[[pd.DataFrame], pd.Dat
         rows = rows.sort_values(["key", "mark"])
         counts = np.frombuffer(b"".join(rows["held"]), "<u4").reshape(-1, GROUPS)
         size, root, mark = (rows[c].to_numpy() for c in ("n", "root", "mark"))
-        found, seen = [np.zeros((0, 2), np.int64)], set()
+        found = [np.zeros((0, 2), np.int64)]
         for at in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows["key"])) + 1):
-            # A quoted passage brings the same sets together under many shingles.
-            if (members := mark[at].tobytes()) in seen:
-                continue
-            seen.add(members)
             i, j = tree_pairs(counts[at], size[at], root[at], threshold)
             i, j = at[np.minimum(i, j)], at[np.maximum(i, j)]
             # The first set is the shingle's hub, which all others have been compared with.

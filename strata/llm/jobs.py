@@ -35,7 +35,9 @@ FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """License phrases and notices of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    notices = licenses.find_notices(docs).groupBy("doc_id").agg(
+    ranked = licenses.rank_notice_words(docs)
+    found = [find(docs, ranked=ranked).select("doc_id", "label", "containment") for find in (licenses.find_notices, licenses.find_wrapped_notices)]
+    notices = found[0].union(found[1]).groupBy("doc_id").agg(
         F.collect_set("label").alias("notice_labels"), F.max("containment").alias("containment")
     )
     found = licenses.find_phrases(docs).join(notices, "doc_id", "left")

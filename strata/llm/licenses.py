@@ -1,12 +1,13 @@
 """License notices in text: exact phrases, and text blocks that contain most of a notice's words.
 
-The second search is a set-similarity join. Each line of a document is a set
-of words, each notice a small template set, and a line matches when it holds
-at least ``threshold`` of the template's words. Words are ranked by how often
-they occur over all documents, rarest first. A matching line must then hold
-one of the template's few rarest words (its prefix), must be long enough, and
-must match early enough in rank order; only lines that pass are compared in
-full. Everything is built-in Spark expressions.
+The second search is a set-similarity join. Each block of a document is a set
+of words, each notice a small template set, and a block matches when it holds
+at least ``threshold`` of the template's words. Blocks are the lines, and short
+runs of words across line breaks, as notices are often wrapped. Words are
+ranked by how often they occur over all documents, rarest first. A matching
+block must then hold one of the template's few rarest words (its prefix), must
+be long enough, and must match early enough in rank order; only blocks that
+pass are compared in full. Everything is built-in Spark expressions.
 """
 
 from __future__ import annotations
@@ -93,39 +94,91 @@ def rank_words(docs: DataFrame, words: list[str], text_col: str = "text") -> lis
     return sorted(words, key=lambda w: (counts.get(w, 0), w))
 
 
-def find_notices(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices=NOTICES, threshold: float = 0.8
-) -> DataFrame:
-    """Every (line, notice) pair where the line holds at least ``threshold`` of the notice's distinct words.
+def rank_notice_words(docs: DataFrame, text_col: str = "text", notices=NOTICES) -> list[str]:
+    """All words of ``notices``, in the order of ``rank_words``."""
+    return rank_words(docs, sorted({w for _, text in notices for w in text.split()}), text_col)
 
-    Returns the id, ``line`` (index from 0), ``block`` (the line itself),
-    ``notice`` (index in ``notices``), ``label`` and ``containment`` (0 to 1).
-    Rows without text give nothing.
-    """
-    templates = [set(text.split()) for _, text in notices]
-    ranked = rank_words(docs, sorted(set().union(*templates)), text_col)
-    prefixes = []
-    for i, ((label, _), template) in enumerate(zip(notices, templates, strict=True)):
+
+def _prefixes(ranked: list[str], notices, threshold: float) -> list[dict]:
+    """One entry for each rare word that a block may share with a notice first, in rank order."""
+    entries = []
+    for i, (label, text) in enumerate(notices):
+        template = set(text.split())
         in_order = [w for w in ranked if w in template]
         need = math.ceil(threshold * len(in_order) - 1e-9)
+        span = math.ceil(len(text.split()) / threshold - 1e-9)
         for at, word in enumerate(in_order[: len(in_order) - need + 1]):
-            prefixes.append((word, at, i, label, need, in_order))
-    names = ("_word", "_at", "notice", "label", "_need", "_template")
-    entries = [F.struct(*[F.lit(v).alias(n) for n, v in zip(names, row, strict=True)]) for row in prefixes]
-    index = docs.sparkSession.range(1).select(F.inline(F.array(*entries)))
-    rare = F.array(*[F.lit(w) for w in sorted({p[0] for p in prefixes})])
+            entries.append({"_word": word, "_at": at, "notice": i, "label": label, "_need": need, "_span": span, "_template": in_order})
+    return entries
 
-    lines = docs.where(F.col(text_col).isNotNull()).select(id_col, F.posexplode(F.split(text_col, "\n")).alias("line", "block"))
-    lines = lines.withColumn("_words", F.split(_spaced(F.col("block")), " ")).where(F.arrays_overlap("_words", rare))
+
+def _rare(entries: list[dict]) -> Column:
+    return F.array(*[F.lit(w) for w in sorted({e["_word"] for e in entries})])
+
+
+def _matches(blocks: DataFrame, ranked: list[str], entries: list[dict]) -> DataFrame:
+    """Each of the ``blocks`` with each notice of which its ``_words`` hold enough, those in ``_shared``."""
+    index = blocks.sparkSession.range(1).select(F.inline(F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in e.items()]) for e in entries])))
+    blocks = blocks.where(F.arrays_overlap("_words", _rare(entries)))
     # Intersecting from the ranked list keeps rank order.
-    lines = lines.withColumn("_held", F.array_intersect(F.array(*map(F.lit, ranked)), "_words")).drop("_words")
-    probes = lines.withColumn("_word", F.explode(F.array_intersect("_held", rare)))
+    blocks = blocks.withColumn("_held", F.array_intersect(F.array(*map(F.lit, ranked)), "_words"))
+    probes = blocks.withColumn("_word", F.explode(F.array_intersect("_held", _rare(entries))))
     behind = F.size("_held") - F.array_position("_held", F.col("_word"))
     pairs = probes.join(F.broadcast(index), "_word").where(
         (F.size("_held") >= F.col("_need")) & (F.least(behind, F.size("_template") - 1 - F.col("_at")) + 1 + F.col("_at") >= F.col("_need"))
     )
-    shared = F.array_intersect("_template", "_held")
+    pairs = pairs.withColumn("_shared", F.array_intersect("_template", "_held"))
     # Of the rare words a pair shares, only the first in rank order reports it.
-    return pairs.where((F.size(shared) >= F.col("_need")) & (shared[0] == F.col("_word"))).select(
-        id_col, "line", "block", "notice", "label", (F.size(shared) / F.size("_template")).alias("containment")
-    )
+    return pairs.where((F.size("_shared") >= F.col("_need")) & (F.col("_shared")[0] == F.col("_word")))
+
+
+def find_notices(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    notices=NOTICES,
+    threshold: float = 0.8,
+    ranked: list[str] | None = None,
+) -> DataFrame:
+    """Every (line, notice) pair where the line holds at least ``threshold`` of the notice's distinct words.
+
+    Returns the id, ``line`` (index from 0), ``block`` (the line itself),
+    ``notice`` (index in ``notices``), ``label`` and ``containment`` (0 to 1).
+    Rows without text give nothing. ``ranked`` is the result of
+    ``rank_notice_words``, if known.
+    """
+    ranked = ranked or rank_notice_words(docs, text_col, notices)
+    lines = docs.where(F.col(text_col).isNotNull()).select(id_col, F.posexplode(F.split(text_col, "\n")).alias("line", "block"))
+    lines = lines.withColumn("_words", F.split(_spaced(F.col("block")), " "))
+    found = _matches(lines, ranked, _prefixes(ranked, notices, threshold))
+    return found.select(id_col, "line", "block", "notice", "label", (F.size("_shared") / F.size("_template")).alias("containment"))
+
+
+def find_wrapped_notices(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    notices=NOTICES,
+    threshold: float = 0.8,
+    ranked: list[str] | None = None,
+) -> DataFrame:
+    """Notices in runs of words, wherever the lines break.
+
+    A notice is found where a run of consecutive words holds at least
+    ``threshold`` of its distinct words. The run may be longer than the notice,
+    by about as many words as may be missing from it. Returns the id,
+    ``notice``, ``label`` and ``containment`` of the best run, once or more
+    for each notice of a text. ``ranked`` is as in ``find_notices``.
+    """
+    ranked = ranked or rank_notice_words(docs, text_col, notices)
+    entries = _prefixes(ranked, notices, threshold)
+    step = max(e["_span"] for e in entries)
+    texts = docs.where(F.col(text_col).isNotNull()).select(id_col, F.split(F.trim(_spaced(F.col(text_col))), " ").alias("_all"))
+    texts = texts.where(F.arrays_overlap("_all", _rare(entries)))
+    # Stretches of two steps overlap by one, so every run lies within a stretch.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("_all") - step, F.lit(1)), F.lit(step))
+    stretches = texts.select(id_col, F.explode(F.transform(starts, lambda at: F.slice("_all", at, 2 * step))).alias("_words"))
+    runs = F.sequence(F.lit(1), F.greatest(F.size("_words") - F.col("_span") + 1, F.lit(1)))
+    held = F.transform(runs, lambda at: F.size(F.array_intersect("_template", F.slice("_words", at, F.col("_span")))))
+    found = _matches(stretches, ranked, entries).withColumn("_most", F.array_max(held)).where("_most >= _need")
+    return found.select(id_col, "notice", "label", (F.col("_most") / F.size("_template")).alias("containment"))

@@ -1,8 +1,10 @@
+import math
 import re
 
 import pytest
 
-from strata.llm.licenses import NOTICES, NOT_WORD, PHRASES, find_notices, find_phrases
+from strata.llm.jobs import license_notices
+from strata.llm.licenses import NOTICES, NOT_WORD, PHRASES, find_notices, find_phrases, find_wrapped_notices
 
 TEXTS = [
     None,
@@ -54,5 +56,40 @@ def test_notices_match_comparing_every_line_with_every_notice(docs):
     assert want
 
 
+WRAPPED = [
+    "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that",
+    " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
+    "This Source Code Form\nis subject to\nthe terms of the\nMozilla Public\nLicense, v. 2.0.",
+    "released yesterday\n" + "other words under way\n" * 5 + "the license",
+]
+
+
+def test_wrapped_notices_match_comparing_every_run_of_words(spark):
+    texts = TEXTS + WRAPPED + ["some words\n" * k + WRAPPED[k % 3] + "\nsome words" * 40 for k in range(0, 60, 7)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for threshold in (0.6, 0.8):
+        want = {}
+        for i, text in enumerate(texts):
+            ws = words(text)
+            for k, (_, notice) in enumerate(NOTICES):
+                template, span = set(notice.split()), math.ceil(len(notice.split()) / threshold - 1e-9)
+                most = max(len(template.intersection(ws[a : a + span])) for a in range(max(1, len(ws) - span + 1)))
+                if most >= threshold * len(template) - 1e-9:
+                    want[i, k] = most / len(template)
+        got = {}
+        for r in find_wrapped_notices(docs, threshold=threshold).collect():
+            got[r.doc_id, r.notice] = max(r.containment, got.get((r.doc_id, r.notice), 0))
+        assert got == pytest.approx(want)
+
+
+def test_job_labels_wrapped_headers(spark, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(WRAPPED)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in license_notices(spark, str(tmp_path)).collect()}
+    assert [rows[i].labels for i in range(4)] == ["bsd", "mpl", "mpl", ""]
+    assert [rows[i].score for i in range(4)] == [1.0, 1.0, 1.0, 0.0]
+
+
 def test_empty_table(docs):
     assert find_phrases(docs.limit(0)).count() == find_notices(docs.limit(0)).count() == 0
+    assert find_wrapped_notices(docs.limit(0)).count() == 0

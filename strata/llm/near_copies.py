@@ -35,7 +35,8 @@ from strata.llm.shared import Scratch, flag_keys, key_filter
 from strata.llm.shingles import mixed, shingle_sets
 
 GROUPS, FANOUT = 256, 16
-#: Rows that one task compares through trees; all rows of one shingle stay together.
+BLOCKS = ("left", "right", "side")
+#: Rows that one task compares through trees. The sets of a shingle that has more are dealt out in blocks of this size.
 PART_ROWS = 10_000
 #: Shingles in at least this many documents are ordered last. Only hashes in the first ``EARLY`` part
 #: of their range are counted: the first quarter of a set's shingles rarely reaches further.
@@ -127,24 +128,28 @@ def _needed(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return np.maximum(threshold / (1 + threshold) * (a + b), threshold * np.maximum(a, b)) - 1e-6
 
 
-def tree_pairs(counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def tree_pairs(
+    counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, threshold: float, sides: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Index pairs of points whose summed coordinate minima allow the threshold, found through an R-tree.
 
     Points of one of the ``parts`` need no pairs among themselves. They are
     sorted by part, if it has several, and size, and packed ``FANOUT`` to a box.
     A box keeps the greatest count of each group and the range of its sizes and
     parts. Pairs of boxes are opened from the root down while their bound allows
-    a pair, so a large part costs only its comparison with the others.
+    a pair, so a large part costs only its comparison with the others. With
+    ``sides``, only pairs of points on different sides are wanted.
     """
     _, part, members = np.unique(parts, return_inverse=True, return_counts=True)
-    order = np.lexsort((counts[:, 0], sizes, np.where(members[part] > 1, part, -1)))
-    levels = [(counts[order], sizes[order], sizes[order], part[order], part[order])]
+    side = np.zeros(len(sizes), np.int64) if sides is None else sides
+    order = np.lexsort((counts[:, 0], sizes, np.where(members[part] > 1, part, -1), side))
+    levels = [(counts[order], *(x[order] for x in (sizes, sizes, part, part, side, side)))]
     while len(levels[-1][0]) > 1:
         cut = np.arange(0, len(levels[-1][0]), FANOUT)
-        folds = (np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
+        folds = (np.maximum, *(np.minimum, np.maximum) * 3)
         levels.append(tuple(fold.reduceat(x, cut) for fold, x in zip(folds, levels[-1], strict=True)))
     left = right = np.zeros(min(1, len(order)), np.int64)
-    for depth, (high, least, most, first, last) in enumerate(reversed(levels)):
+    for depth, (high, least, most, first, last, low_side, high_side) in enumerate(reversed(levels)):
         if depth:
             child = np.arange(FANOUT)
             left, right = (left[:, None, None] * FANOUT + child[:, None], right[:, None, None] * FANOUT + child)
@@ -152,6 +157,8 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, parts: np.ndarray, thresho
         inside = (left <= right) & (right < len(high))
         left, right = left[inside], right[inside]
         apart = np.minimum(first[left], first[right]) < np.maximum(last[left], last[right])
+        if sides is not None:
+            apart &= np.minimum(low_side[left], low_side[right]) < np.maximum(high_side[left], high_side[right])
         left, right = left[apart], right[apart]
         # The greatest size on one side is never smaller than what the other side must overlap.
         near = np.minimum(most[left], most[right]) >= threshold * np.maximum(least[left], least[right]) - 1e-6
@@ -207,7 +214,8 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # Texts are read again where they are needed, one row of each set, picked by a filter of fixed size.
     # A row that slips through the filter repeats a set, which changes nothing.
-    first_ids = scratch.store(indexed.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id")), "ids")
+    first_ids = indexed.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), F.min("n").alias("n"))
+    first_ids = scratch.store(first_ids, "ids")
 
     def read(marks: DataFrame, counted: bool) -> DataFrame:
         ids = first_ids.join(marks.distinct(), "mark")
@@ -226,12 +234,19 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     # What is still apart after that is compared within each shingle, through its tree. Copies whose hub is no
     # copy of theirs would all pair up there, so each set meets one partner before all that are left do.
+    # The hubs themselves have been compared with all sets of their shingle.
     for name, every in (("partners", False), ("rest", True)):
-        rooted = shared.select("key", "mark").join(roots, "mark", "left").withColumn("root", F.coalesce("root", "mark"))
-        split = rooted.groupBy("key").agg(F.min("root").alias("_low"), F.max("root").alias("_high")).where("_low < _high")
-        rest = scratch.store(rooted.join(split.select("key"), "key"), name)
-        parts = F.lit(rest.count() // PART_ROWS + 1)
-        rest = rest.join(points, "mark").groupBy(F.pmod(F.xxhash64("key"), parts))
+        rooted = shared.where("mark != hub").select("key", "mark").join(roots, "mark", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "mark"))
+        split = rooted.groupBy("key").agg(F.min("root").alias("_low"), F.max("root").alias("_high"), F.count("*").alias("_rows"))
+        rest = scratch.store(rooted.join(split.where("_low < _high").select("key", "_rows"), "key"), name)
+        units = rest.where(F.col("_rows") <= PART_ROWS).select("key", "mark", "root", *(F.lit(0).cast("long").alias(c) for c in BLOCKS))
+        many = rest.where(F.col("_rows") > PART_ROWS).drop("_rows")
+        if not many.isEmpty():
+            blocks = scratch.store(_in_blocks(many, first_ids.select("mark", "n")), f"{name}-blocks")
+            units = units.unionByName(_block_pairs(blocks, threshold))
+        parts = F.lit(units.count() // PART_ROWS + 1)
+        rest = units.join(points, "mark").groupBy(F.pmod(F.xxhash64("key", "left", "right"), parts))
         pairs = rest.applyInPandas(_tree_join(threshold, every), "a long, b long").distinct()
         pairs = scratch.store(pairs.join(compared, ["a", "b"], "left_anti"), f"near-{name}")
         links, compared = links.union(verified(pairs, f"{name}-links")), compared.union(pairs)
@@ -244,6 +259,35 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return named.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("_name", "id").alias("component_id"))
 
 
+def _in_blocks(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(key, mark, root) rows with set size ``n`` and ``block``: at most ``PART_ROWS`` rows of a key share one.
+
+    Blocks follow the order of large components, then of sizes, so that most
+    pairs of blocks can't hold a link. No task needs all rows of a key. Store
+    the result before use: another run may cut other blocks.
+    """
+    large = rows.groupBy("key", "root").count().where(F.col("count") > PART_ROWS).select("key", "root", F.col("root").alias("_large"))
+    order = ["key", "_large", "n", "mark"]
+    rows = rows.join(sizes, "mark").join(large, ["key", "root"], "left").repartitionByRange(*order).sortWithinPartitions(*order)
+    return rows.select("key", "mark", "root", "n", F.expr(f"monotonically_increasing_id() div {PART_ROWS}").alias("block"))
+
+
+def _block_pairs(blocks: DataFrame, threshold: float) -> DataFrame:
+    """The rows of every two blocks of one key that may hold a link, each block with itself included.
+
+    ``left`` and ``right`` name the two blocks, and ``side`` is the block a row comes from.
+    """
+    ends = [f(c).alias(f"{name}_{c}") for c in ("n", "root") for f, name in ((F.min, "low"), (F.max, "high"))]
+    ranges = blocks.groupBy("key", "block").agg(*ends)
+    one, two = ranges.alias("one"), ranges.alias("two")
+    apart = F.least("one.low_root", "two.low_root") < F.greatest("one.high_root", "two.high_root")
+    near = F.least("one.high_n", "two.high_n") >= threshold * F.greatest("one.low_n", "two.low_n") - 1e-6
+    pairs = one.join(two, (F.col("one.key") == F.col("two.key")) & (F.col("one.block") <= F.col("two.block")) & apart & near)
+    pairs = pairs.select("one.key", F.col("one.block").alias("left"), F.col("two.block").alias("right"))
+    sides = pairs.withColumn("side", F.explode(F.array_distinct(F.array("left", "right"))))
+    return blocks.withColumnRenamed("block", "side").join(sides, ["key", "side"]).select("key", "mark", "root", *BLOCKS)
+
+
 def _bounded(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame:
     """Those of the (a, b) pairs that their group counts allow to reach the threshold."""
 
@@ -279,19 +323,20 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
 def _tree_join(threshold: float, every: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     """Candidate pairs among the sets that share one shingle but aren't in one component yet.
 
-    Without ``every``, each set comes with the first of its candidates only.
+    Without ``every``, each set comes with the first of its candidates only,
+    or the first in each pair of blocks.
     """
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["key", "mark"])
+        rows = rows.sort_values(["key", "left", "right", "mark"])
         counts = np.frombuffer(b"".join(rows["held"]), "<u4").reshape(-1, GROUPS)
-        size, root, mark = (rows[c].to_numpy() for c in ("n", "root", "mark"))
+        size, root, mark, side = (rows[c].to_numpy() for c in ("n", "root", "mark", "side"))
+        unit = rows[["key", "left", "right"]].to_numpy()
         found = [np.zeros((0, 2), np.int64)]
-        for at in np.split(np.arange(len(rows)), np.flatnonzero(np.diff(rows["key"])) + 1):
-            i, j = tree_pairs(counts[at], size[at], root[at], threshold)
+        for at in np.split(np.arange(len(rows)), np.flatnonzero((unit[1:] != unit[:-1]).any(axis=1)) + 1):
+            two = unit[at[0], 1] != unit[at[0], 2]
+            i, j = tree_pairs(counts[at], size[at], root[at], threshold, side[at] if two else None)
             i, j = at[np.minimum(i, j)], at[np.maximum(i, j)]
-            # The first set is the shingle's hub, which all others have been compared with.
-            i, j = i[i != at[0]], j[i != at[0]]
             if not every:
                 order = np.lexsort((i, j))
                 j, first = np.unique(j[order], return_index=True)

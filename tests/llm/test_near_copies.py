@@ -62,6 +62,44 @@ def test_components_equal_comparing_all_pairs(spark, texts, frequent, monkeypatc
     assert got == plain_components(texts)
 
 
+def test_components_stay_the_same_when_shingles_are_dealt_out_in_blocks(spark, texts, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_ROWS", 5)
+    # With every shingle frequent, the quoted passage brings its 60 documents together.
+    monkeypatch.setattr(near_copies, "FREQUENT", 1000)
+    used, pairs = [], near_copies._block_pairs
+    monkeypatch.setattr(near_copies, "_block_pairs", lambda *a: used.append(1) or pairs(*a))
+    docs = spark.createDataFrame(texts, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in find_near_copies(docs).collect()}
+    assert got == plain_components(texts) and used
+
+
+def test_no_two_blocks_hold_a_whole_shingle_and_no_pair_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PART_ROWS", 20)
+    rng = random.Random(4)
+    sets = {m: (rng.choice([1, 1, 1, 2, m]), rng.randrange(50, 150)) for m in range(10, 310)}
+    rows = spark.createDataFrame([(key, m, root) for key in (1, 2) for m, (root, _) in sets.items()], "key long, mark long, root long")
+    sizes = spark.createDataFrame([(m, n) for m, (_, n) in sets.items()], "mark long, n long")
+    blocks = near_copies._in_blocks(rows, sizes).localCheckpoint()
+    units = {}
+    for r in near_copies._block_pairs(blocks, 0.75).collect():
+        units.setdefault((r.key, r.left, r.right), []).append((r.mark, r.side))
+    assert max(map(len, units.values())) <= 40
+    met = [
+        (key, *sorted((a, b)))
+        for (key, left, right), members in units.items()
+        for (a, s), (b, t) in itertools.combinations(members, 2)
+        if left == right or s != t
+    ]
+    assert len(met) == len(set(met))
+    linked = {
+        (key, a, b)
+        for key in (1, 2)
+        for a, b in itertools.combinations(sorted(sets), 2)
+        if sets[a][0] != sets[b][0] and min(sets[a][1], sets[b][1]) >= 0.75 * max(sets[a][1], sets[b][1])
+    }
+    assert linked <= set(met)
+
+
 def test_tree_finds_every_pair_the_bound_allows():
     rng = np.random.default_rng(3)
     counts = rng.poisson(2, (300, 16)).astype("<u4")
@@ -76,6 +114,9 @@ def test_tree_finds_every_pair_the_bound_allows():
     for parts in (np.arange(300), np.arange(300) % 7, np.maximum(np.arange(300), 200)):
         found = zip(*map(np.ndarray.tolist, tree_pairs(counts, sizes, parts, 0.75)))
         assert {tuple(sorted(p)) for p in found} == {(i, j) for i, j in want if parts[i] != parts[j]}
+        sides = np.arange(300) // 100 % 2
+        found = zip(*map(np.ndarray.tolist, tree_pairs(counts, sizes, parts, 0.75, sides)))
+        assert {tuple(sorted(p)) for p in found} == {(i, j) for i, j in want if parts[i] != parts[j] and sides[i] != sides[j]}
 
 
 def test_empty_table(spark):

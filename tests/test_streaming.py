@@ -143,6 +143,15 @@ def test_watermark_dedup_is_unique_and_from_input(spark, small):
     assert set(pairs) <= {(r.k, r.last_updated_at) for r in keyed.collect()}
 
 
+def test_watermark_dedup_keeps_rows_without_key_or_time_beside_its_result(spark, small):
+    out = streams.stream_dedup_with_watermark(spark, small, files_per_batch=20)
+    unplaced = spark.read.parquet(f"{os.path.dirname(os.path.dirname(out.inputFiles()[0]))}/unplaced")
+    rows = feed_as_bronze(spark, small)
+    want = rows.filter("request_id IS NULL OR last_updated_at IS NULL").select("request_id", "current_status", "owner_email")
+    assert want.count() > 0
+    assert multiset(unplaced.select(*want.columns).collect()) == multiset(want.collect())
+
+
 def test_history_per_batch_ends_on_newest_status(spark, small):
     out = streams.stream_history_per_batch(spark, small, files_per_batch=60)
     newest = {r.request_id: r.current_status for r in silver.initial_silver_load(spark, small).collect()}

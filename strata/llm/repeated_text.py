@@ -8,6 +8,8 @@ others are brought together by k-gram: equal segments are settled at once, and
 the strings of segments that differ are suffix-sorted. The sort compares two
 suffixes through prefix hashes: a binary search finds how far they agree, the
 next byte decides. Neighbours found equal are compared byte by byte.
+Where a k-gram has very many segments, their strings are looked up one by one
+instead, dealt out by the whole string.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from strata.llm.shared import Scratch, flag_keys, key_filter
 from strata.llm.shingles import mixed, prefix_hashes
 
 GRAM = 20
+#: The strings of a k-gram with more segments than this aren't sorted in one task.
+MANY = 1000
 
 
 def _filed(data: np.ndarray, length: int) -> np.ndarray:
@@ -162,8 +166,7 @@ def _repeated(length: int) -> Callable[[pa.Table], pa.Table]:
     """Repeated stretches (id, start, end) of the segments of some k-grams."""
 
     def settle(table: pa.Table) -> pa.Table:
-        whole = table.filter(table.column("part").is_null()).select(["id", "start", "end"])
-        table = table.filter(table.column("part").is_valid()).sort_by([("key", "ascending"), ("id", "ascending")])
+        table = table.sort_by([("key", "ascending"), ("id", "ascending")])
         key, owner, start, end = (table.column(c).to_numpy() for c in ("key", "id", "start", "end"))
         codes = table.column("part").combine_chunks().dictionary_encode()
         code, parts = codes.indices.to_numpy(), codes.dictionary
@@ -196,12 +199,21 @@ def _repeated(length: int) -> Callable[[pa.Table], pa.Table]:
                     a, b = hit[np.append(0, cut + 1)], hit[np.append(cut, len(hit) - 1)]
                     found.append(np.stack([np.full(len(a), owner[r]), start[r] + a, start[r] + b + length]))
         columns = np.concatenate(found, axis=1)
-        settled = pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("id", "start", "end"), columns, strict=True)})
-        return pa.concat_tables([whole, settled])
+        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("id", "start", "end"), columns, strict=True)})
 
     return settle
 
 
+def _looked_up(segments: DataFrame, scratch: Scratch, length: int) -> DataFrame:
+    """Repeated strings (id, start, end) of the segments, each compared with the first document that has it."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("part") - length)).alias("_at")
+    strings = segments.select("id", "start", "part", at).select(
+        "id", (F.col("start") + F.col("_at")).alias("start"), F.expr(f"substring(part, _at + 1, {length})").alias("string")
+    )
+    first = scratch.store(strings.groupBy("string").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last"), "strings")
+    return strings.join(first, "string").where("id > _first").select("id", "start", (F.col("start") + length).alias("end"))
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merge the repeated stretches of (id, text, stretches) rows and cut them out."""
     for batch in batches:
@@ -232,9 +244,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shared = repeated_hashes(docs.select("text"), _grams(length), 2, bits=27)
     segments = docs.mapInArrow(_segments(shared, length), "key long, id long, start long, end long, part binary")
+    segments = scratch.store(segments, "segments")
+    whole, open_ = segments.where("part is null").select("id", "start", "end"), segments.where("part is not null")
+    common = scratch.store(open_.groupBy("key").count().where(F.col("count") > MANY).select("key"), "common")
+    looked_up = None
+    if not common.isEmpty():
+        # All segments of a k-gram go the same way, also those that slip through the filter.
+        open_ = flag_keys(open_, F.col("key"), key_filter(common, F.col("key")), "_many")
+        looked_up = _looked_up(open_.where("_many"), scratch, length)
+        open_ = open_.where("not _many").drop("_many")
     parts = F.lit(docs.count() // 1000 + 1)
-    stretches = segments.groupBy(F.pmod(F.xxhash64("key"), parts)).applyInArrow(_repeated(length), "id long, start long, end long")
+    stretches = open_.groupBy(F.pmod(F.xxhash64("key"), parts)).applyInArrow(_repeated(length), "id long, start long, end long")
+    stretches = stretches.union(whole) if looked_up is None else stretches.union(whole).union(looked_up)
     stretches = scratch.store(stretches, "stretches")
+    scratch.drop("segments")
     cuts = stretches.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
 
     flagged = flag_keys(docs, F.col("id"), key_filter(stretches, F.col("id")), "_cut")

@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from strata.llm import repeated_text
 from strata.llm.repeated_text import earliest, remove_repeats, suffix_sort
 
 
@@ -62,5 +63,21 @@ def test_removal_equals_looking_up_every_string(spark, texts):
     assert got == plain_removal({i: (t or "").encode() for i, t in enumerate(texts)})
 
 
+def test_no_task_sorts_all_segments_of_a_common_phrase(spark, texts, monkeypatch):
+    def guarded(length, inner=repeated_text._repeated):
+        settle = inner(length)
+
+        def checked(table):
+            keys = table.column("key").to_pylist()
+            assert all(keys.count(k) <= 3 for k in set(keys))
+            return settle(table)
+
+        return checked
+
+    monkeypatch.setattr(repeated_text, "MANY", 3)
+    monkeypatch.setattr(repeated_text, "_repeated", guarded)
+    test_removal_equals_looking_up_every_string(spark, texts)
+
+
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

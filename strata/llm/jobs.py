@@ -12,8 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import chunks, copies, language, licenses, mixture, near_copies, packing, urls
+from strata.llm import alignment, chunks, copies, language, licenses, mixture, near_copies, packing, shards, urls
 from strata.llm import repeated_text as repeated_text_removal
+from strata.sources.storage import work_root
 from strata.sources.tables import read_table
 
 
@@ -101,3 +102,24 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def recognised_edits(spark: SparkSession, folder: str) -> DataFrame:
     """How alike every document's fingerprint is to a half-replaced copy's and to the next document's."""
     return chunks.compare_with_next(read_table(spark, folder, "documents"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of 8 and the place in it of every document, for shards of near equal size."""
+    placed = shards.deal_out(read_table(spark, folder, "documents"), f"{work_root(spark, 'shard-map')}/slots")
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("place").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Links between two tokenizers' tokens in every document; their folder defaults to ``TOKENIZER_DIR``."""
+    files = [os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return alignment.count_links(read_table(spark, folder, "documents"), *files)

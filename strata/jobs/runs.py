@@ -12,8 +12,9 @@ from strata.jobs.sql_parts import HISTORY_COLUMNS_SQL, latest_sql, replay_sql
 from strata.jobs.silver import REFRESH_SILVER_HISTORY_SQL, feed_as_bronze
 from strata.plans import replay
 from strata.plans.layout import Layout
-from strata.plans.pipeline import history_store, read_history, refresh_gold, refresh_silver, run_environment
+from strata.plans.pipeline import read_history, refresh_gold, refresh_silver, run_environment
 from strata.sources.landing import write_landing_files
+from strata.sources.history_store import HistoryStore
 from strata.sources.storage import work_root
 from strata.sources.tables import read_table
 
@@ -27,7 +28,7 @@ def replay_scheduled_runs(spark: SparkSession, folder: str, env: str = D.ENV) ->
     feed = read_table(spark, folder, "request_feed")
     history = replay.replay_history(feed, replay.run_times(_calendar(spark, folder), env))
     layout = Layout(work_root(spark, "replay"), env)
-    history_store(spark, layout.silver).commit(history)
+    HistoryStore(spark, layout.silver).commit(history)
     return read_history(spark, layout)
 
 
@@ -133,7 +134,7 @@ def resume_silver_after_stop(
     spark.interruptTag(tag)
     worker.join()
     fresh = spark.newSession()
-    done = history_store(fresh, layout.silver).latest_version()
+    done = HistoryStore(fresh, layout.silver).latest_version()
     if done is None:
         history = read_table(fresh, folder, "ticket_history")
         attempt(fresh)

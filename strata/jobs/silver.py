@@ -27,13 +27,13 @@ from strata.operators.quality import untracked_attribute_drift as _drift
 from strata.operators.sla import sla_breaches
 from strata.plans.layout import Layout
 from strata.plans.pipeline import (
-    history_store,
     newest_versions,
     read_history,
     refresh_silver,
     refresh_silver_incremental,
 )
 from strata.schema import HISTORY_COLUMNS, KEY, STATUS
+from strata.sources.history_store import HistoryStore
 from strata.sources.storage import work_root
 from strata.sources.tables import read_table
 
@@ -252,7 +252,7 @@ def rebuild_full_history(spark: SparkSession, folder: str, as_of: str = D.RUN_AS
     """A complete history with one version per status change, replacing the stored one in one write."""
     cleaned = normalize(feed_as_bronze(spark, folder, as_of=as_of), as_of)
     layout = _store(spark, "rebuild")
-    history_store(spark, layout.silver).commit(rebuild_from_states(cleaned, TIE_COLUMNS))
+    HistoryStore(spark, layout.silver).commit(rebuild_from_states(cleaned, TIE_COLUMNS))
     return read_history(spark, layout)
 
 

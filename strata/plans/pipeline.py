@@ -15,26 +15,19 @@ from pyspark.sql import functions as F
 
 from strata.functions.time import ts
 from strata.operators.clean import latest_per_key, normalize
-from strata.operators.history import current_versions, open_versions, scd2_merge
+from strata.operators.history import current_versions, not_current, open_versions, scd2_merge, scd2_parts
 from strata.operators.reports import GOLD_REPORTS, REPORT_ORDER
 from strata.plans.layout import Layout
-from strata.schema import HISTORY_SCHEMA, KEY, STATUS
-from strata.sources.storage import SnapshotStore, UpsertLog, bind_table, exists
+from strata.schema import KEY, STATUS
+from strata.sources.catalog import point_table, publish_history
+from strata.sources.history_store import HistoryStore
+from strata.sources.storage import SnapshotStore, UpsertLog, exists
 from strata.streaming.ingest import ingest_bronze, read_bronze
 
 # Columns the four reports read from the current versions.
 REPORT_INPUT = ["request_id", "order_type", "current_status", "owner_name", "owner_email", "location", "department"]
 
 
-def history_store(spark: SparkSession, root: str) -> SnapshotStore:
-    """The status history's snapshots, split into ``is_current=true/false`` folders.
-
-    Merges and reports read only current versions, so they read only the
-    current folder however many closed versions accumulate.
-    """
-    return SnapshotStore(spark, root, partition_by=["is_current"], schema=HISTORY_SCHEMA)
-
-
 def newest_versions(bronze: DataFrame, as_of) -> DataFrame:
     """Open versions for the newest cleaned state of each ticket in ``bronze``.
 
@@ -51,17 +44,35 @@ def history_step(
     tracked: Sequence[str] = (STATUS,),
     null_safe: bool = True,
 ) -> DataFrame:
-    """The history after one refresh: the first load when ``history`` is None, else a merge.
-
-    The merge reads the newest states twice (expiry and insert), so they are
-    checkpointed once to the session's checkpoint folder: bronze is scanned
-    and reduced a single time, and a lost executor does not recompute it.
-    """
+    """The whole history after one refresh, not stored: the first load when ``history`` is None, else a merge."""
     latest = newest_versions(bronze, as_of)
     if history is None:
         return latest
-    latest = latest.checkpoint(eager=True)
-    return scd2_merge(history, latest, as_of, tracked=tracked, null_safe=null_safe)
+    return scd2_merge(history, latest.checkpoint(eager=True), as_of, tracked=tracked, null_safe=null_safe)
+
+
+def apply_step(
+    store: HistoryStore,
+    latest: DataFrame,
+    as_of,
+    tracked: Sequence[str] = (STATUS,),
+    null_safe: bool = True,
+    initial_history: DataFrame | None = None,
+) -> str:
+    """Store one history step: the first load if nothing is stored yet, else a merge with ``latest``.
+
+    ``latest`` holds each ticket's newest state as an open version; the merge
+    reads it twice, so it should be stored or checkpointed. Only current
+    versions are read and written again, with those the step closes.
+    ``initial_history`` stands in for the stored history while there is none.
+    """
+    stored = store.read()
+    history = initial_history if stored is None else stored
+    if history is None:
+        return store.commit(latest)
+    _, updated, inserted = scd2_parts(history, latest, as_of, tracked=tracked, null_safe=null_safe, columns=latest.columns)
+    changed = updated.unionByName(inserted)
+    return store.append(changed) if stored is not None else store.commit(not_current(history), changed)
 
 
 def ingest(spark: SparkSession, layout: Layout, as_of, extra_columns: Sequence[str] = ()) -> int:
@@ -80,22 +91,23 @@ def refresh_silver(
     bronze: DataFrame | None = None,
     initial_history: DataFrame | None = None,
 ) -> str | None:
-    """Rebuild the history from all of bronze and store it as one new snapshot.
+    """Apply one history step from the newest states in all of bronze.
 
-    The stored history is found from its folder (newest complete snapshot),
+    The stored history is found from its folder (newest complete version),
     not from a session's catalog, so a new session continues it.
     ``initial_history`` stands in for the stored one when the store is still
-    empty. Returns the snapshot path, or None when bronze is still empty.
+    empty. Returns the new version's path, or None when bronze is still empty.
     """
     if bronze is None:
         bronze = read_bronze(spark, layout.bronze)
         if bronze is None:
             return None
-    store = history_store(spark, layout.silver)
-    history = store.read()
-    if history is None:
-        history = initial_history
-    return store.commit(history_step(history, bronze, as_of, tracked, null_safe))
+    store = HistoryStore(spark, layout.silver)
+    latest = newest_versions(bronze, as_of)
+    if initial_history is not None or store.latest_version() is not None:
+        # The merge reads it twice: bronze is reduced a single time, and a lost executor does not repeat that.
+        latest = latest.checkpoint(eager=True)
+    return apply_step(store, latest, as_of, tracked, null_safe, initial_history)
 
 
 def newest_state_table(spark: SparkSession, layout: Layout) -> UpsertLog:
@@ -104,7 +116,7 @@ def newest_state_table(spark: SparkSession, layout: Layout) -> UpsertLog:
 
 
 def incremental_step(
-    history: SnapshotStore,
+    history: HistoryStore,
     newest: UpsertLog,
     new_bronze: DataFrame,
     as_of,
@@ -119,11 +131,7 @@ def incremental_step(
         fresh = latest_per_key(prior.unionByName(fresh))
     fresh = fresh.checkpoint(eager=True)
     newest.append(fresh, run_id)
-    stored = history.read()
-    if stored is None:
-        stored = initial_history
-    latest = open_versions(fresh)
-    return history.commit(latest if stored is None else scd2_merge(stored, latest, as_of))
+    return apply_step(history, open_versions(fresh), as_of, initial_history=initial_history)
 
 
 def refresh_silver_incremental(
@@ -143,14 +151,14 @@ def refresh_silver_incremental(
     touched ticket. ``run_id`` numbers the steps in order.
     """
     return incremental_step(
-        history_store(spark, layout.silver), newest_state_table(spark, layout), new_bronze, as_of, run_id,
+        HistoryStore(spark, layout.silver), newest_state_table(spark, layout), new_bronze, as_of, run_id,
         initial_history,
     )
 
 
 def read_history(spark: SparkSession, layout: Layout) -> DataFrame | None:
-    """The newest complete history snapshot, or None before the first refresh."""
-    return history_store(spark, layout.silver).read()
+    """The newest complete history, or None before the first refresh."""
+    return HistoryStore(spark, layout.silver).read()
 
 
 def refresh_gold(spark: SparkSession, layout: Layout, as_of, history: DataFrame | None = None) -> DataFrame:
@@ -202,18 +210,16 @@ def report_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 def publish_tables(spark: SparkSession, layout: Layout) -> None:
     """Name the environment's tables in the session catalog: ``<env>_bronze.raw_requests``,
-    ``<env>_silver.requests_scd`` (the newest complete snapshot) and ``<env>_gold.<report>``."""
-    if exists(spark, layout.bronze):
-        bind_table(spark, layout.bronze_table, layout.bronze)
-    store = history_store(spark, layout.silver)
-    version = store.latest_version()
-    if version is not None:
-        bind_table(spark, layout.silver_table, store.path(version), HISTORY_SCHEMA, ["is_current"])
+    ``<env>_silver.requests_scd`` (a view) and ``<env>_gold.<report>``."""
+    bronze = read_bronze(spark, layout.bronze)
+    if bronze is not None:
+        point_table(spark, layout.bronze_table, layout.bronze, bronze.schema)
+    publish_history(spark, layout.silver_table, HistoryStore(spark, layout.silver))
     for name in GOLD_REPORTS:
         reports = SnapshotStore(spark, layout.gold(name))
         version = reports.latest_version()
         if version is not None:
-            bind_table(spark, layout.gold_table(name), reports.path(version))
+            point_table(spark, layout.gold_table(name), reports.path(version), reports.read().schema)
 
 
 def _applied(spark: SparkSession, layout: Layout) -> SnapshotStore:
@@ -235,7 +241,7 @@ def unapplied_rows(spark: SparkSession, layout: Layout, as_of) -> DataFrame | No
     if bronze is None or record is None:
         return bronze
     last = record.select("*", (F.col("as_of") <= ts(as_of)).alias("in_order")).first()
-    if last["version"] != history_store(spark, layout.silver).latest_version() or not last["in_order"]:
+    if last["version"] != HistoryStore(spark, layout.silver).latest_version() or not last["in_order"]:
         return bronze
     return bronze.filter(F.col("_ingested_at") >= F.lit(last["as_of"]))
 
@@ -257,7 +263,7 @@ def run_environment(
         new_rows = unapplied_rows(spark, layout, as_of)
         if new_rows is not None:
             refresh_silver_incremental(spark, layout, new_rows, as_of, newest_state_table(spark, layout).next_batch())
-            version = history_store(spark, layout.silver).latest_version()
+            version = HistoryStore(spark, layout.silver).latest_version()
             done = spark.range(1).select(ts(as_of).alias("as_of"), F.lit(version).cast("bigint").alias("version"))
             _applied(spark, layout).commit(done)
             refresh_gold(spark, layout, as_of)

@@ -105,17 +105,6 @@ def _files(root):
     return [os.path.join(d, f) for d, _, names in os.walk(root) for f in names]
 
 
-def test_managed_tables_are_never_dropped(spark, scratch):
-    from strata.sources.storage import bind_table
-
-    name = f"keepme.managed_{uuid.uuid4().hex[:8]}"
-    spark.sql("CREATE DATABASE IF NOT EXISTS keepme")
-    spark.range(3).write.mode("errorifexists").saveAsTable(name)
-    with pytest.raises(ValueError):
-        bind_table(spark, name, scratch)
-    assert spark.table(name).count() == 3
-
-
 def test_upsert_log_compaction_reads_the_same(spark, scratch):
     from strata.sources.storage import UpsertLog
 

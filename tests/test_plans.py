@@ -4,16 +4,20 @@ import pytest
 
 from strata.jobs import checks, history, runs, silver, store
 from strata.jobs.silver import feed_as_bronze
-from strata.operators.clean import latest_per_key, normalize
+from strata.operators.clean import TIE_COLUMNS, latest_per_key, normalize
+from strata.operators.history import current_versions, rebuild_from_states
+from strata.operators.reports import owner_workload, requests_by_status
+from strata.plans.pipeline import history_step
+from strata.sources.history_store import HistoryStore
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
+AS_OF = "2024-09-01 07:00:00"
 JOBS = [
-    silver.clean_bronze_rows, silver.refresh_silver_history, silver.rebuild_full_history,
-    silver.untracked_attribute_drift, history.status_transition_counts, history.requests_by_status,
-    history.owner_workload, history.expire_conflicting_versions, checks.validate_landing_files,
-    checks.late_arrival_rows, store.history_step_from_store, store.reconcile_store_with_silver,
-    runs.replay_all_environments, runs.status_counts_per_run,
+    silver.clean_bronze_rows, silver.untracked_attribute_drift, history.status_transition_counts,
+    history.expire_conflicting_versions, checks.validate_landing_files, checks.late_arrival_rows,
+    store.history_step_from_store, store.reconcile_store_with_silver, runs.replay_all_environments,
+    runs.status_counts_per_run,
 ]
 
 
@@ -28,8 +32,22 @@ def test_no_python_or_pair_joins(spark, small, job):
         assert node not in plan
 
 
+def test_stored_results_are_made_without_python_or_pair_joins(spark, small):
+    # The jobs return what they have stored, so the plans are looked at before that.
+    stored, bronze = spark.read.parquet(f"{small}/ticket_history.parquet"), feed_as_bronze(spark, small)
+    for made in (
+        history_step(stored, bronze, AS_OF),
+        rebuild_from_states(normalize(bronze, AS_OF), TIE_COLUMNS),
+        requests_by_status(current_versions(stored), AS_OF),
+        owner_workload(current_versions(stored), AS_OF),
+    ):
+        plan = _plan(made)
+        assert "Scan" in plan and not [node for node in FORBIDDEN if node in plan]
+
+
 def test_current_filter_and_pruning_reach_the_scan(spark, small):
-    plan = _plan(history.requests_by_status(spark, small))
+    stored = spark.read.parquet(f"{small}/ticket_history.parquet")
+    plan = _plan(requests_by_status(current_versions(stored), "2024-09-01 07:00:00"))
     assert "PushedFilters: [IsNotNull(is_current), EqualTo(is_current,true)]" in plan
     assert "latest_comment" not in plan
 
@@ -40,10 +58,7 @@ def test_newest_state_combines_before_the_shuffle(spark, small):
 
 
 def test_current_versions_prune_to_the_current_folder(spark, small, scratch):
-    from strata.operators.history import current_versions
-    from strata.plans.pipeline import history_store
-
-    snaps = history_store(spark, f"{scratch}/history")
+    snaps = HistoryStore(spark, f"{scratch}/history")
     snaps.commit(spark.read.parquet(f"{small}/ticket_history.parquet"))
     current = current_versions(snaps.read())
     plan = _plan(current)

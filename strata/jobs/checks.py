@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.jobs import defaults as D
-from strata.jobs.sql_parts import TIE_ORDER_SQL, bronze_sql, cleaned_sql, parse_time_sql
+from strata.jobs.sql_parts import NEWEST_ORDER_SQL, TIE_ORDER_SQL, bronze_sql, cleaned_sql, parse_time_sql
 from strata.operators.clean import TIE_COLUMNS, normalize
 from strata.operators.bronze import to_bronze
-from strata.operators import quality
+from strata.operators import analytics, quality
 from strata.sources.tables import read_table
 
 
@@ -148,3 +148,23 @@ SELECT landing_day, count(*)::BIGINT AS rows, count(h)::BIGINT AS dated_rows, av
        max(h)::DOUBLE AS max_delay_hours, count(*) FILTER (WHERE h > 24.0)::BIGINT AS over_one_day
 FROM d GROUP BY landing_day
 """
+
+
+def backlog_by_day(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
+    """New, finished, reopened and open tickets per day with updates."""
+    return analytics.backlog_by_day(normalize(to_bronze(_feed(spark, folder), D.ENV, as_of), as_of))
+
+
+BACKLOG_BY_DAY_SQL = f"""
+WITH bronze AS ({bronze_sql()}), c AS (SELECT * FROM ({cleaned_sql()}) WHERE last_updated_at IS NOT NULL),
+days AS (SELECT DISTINCT last_updated_at::DATE AS day FROM c),
+state AS (
+  SELECT days.day, c.request_id, coalesce(c.current_status NOT IN ('COMPLETED', 'FAILED', 'CANCELLED'), true) AS open
+  FROM days JOIN c ON c.last_updated_at < days.day + INTERVAL 1 DAY
+  QUALIFY row_number() OVER (PARTITION BY days.day, c.request_id ORDER BY {NEWEST_ORDER_SQL}) = 1),
+s AS (SELECT *, lag(open) OVER (PARTITION BY request_id ORDER BY day) AS before FROM state)
+SELECT day, count(*) FILTER (before IS NULL) AS new_tickets,
+       count(*) FILTER (NOT open AND coalesce(before, true)) AS finished,
+       count(*) FILTER (open AND NOT before) AS reopened, count(*) FILTER (open) AS open_tickets
+FROM s GROUP BY day
+"""

@@ -13,3 +13,8 @@ STALE_DAYS = 14
 RESUME_CUT = "2024-04-01 07:00:00"
 RESUME_AS_OF_1 = "2024-04-01 07:00:00"
 RESUME_AS_OF_2 = RUN_AS_OF
+# Run times of the two refreshes that keep the history in two parts.
+COMPACTION_AS_OF_1 = "2024-05-01 07:00:00"
+COMPACTION_AS_OF_2 = "2024-08-28 07:00:00"
+# Days that a finished ticket is kept.
+RETENTION_DAYS = 90

@@ -6,16 +6,20 @@ import threading
 import time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.jobs import defaults as D
 from strata.jobs.sql_parts import HISTORY_COLUMNS_SQL, latest_sql, replay_sql
 from strata.jobs.silver import REFRESH_SILVER_HISTORY_SQL, feed_as_bronze
+from strata.operators import reports
+from strata.operators.history import current_versions
 from strata.plans import replay
 from strata.plans.layout import Layout
-from strata.plans.pipeline import read_history, refresh_gold, refresh_silver, run_environment
+from strata.plans.pipeline import read_history, read_report, refresh_gold, refresh_silver, run_environment
+from strata.schema import history_schema
 from strata.sources.landing import write_landing_files
 from strata.sources.history_store import HistoryStore
-from strata.sources.storage import work_root
+from strata.sources.storage import SnapshotStore, work_root
 from strata.sources.tables import read_table
 
 
@@ -26,7 +30,7 @@ def _calendar(spark: SparkSession, folder: str) -> DataFrame:
 def replay_scheduled_runs(spark: SparkSession, folder: str, env: str = D.ENV) -> DataFrame:
     """The history after replaying ``env``'s runs in order (computed in one pass)."""
     feed = read_table(spark, folder, "request_feed")
-    history = replay.replay_history(feed, replay.run_times(_calendar(spark, folder), env))
+    history = replay.replay_history(feed, replay.schedule(_calendar(spark, folder), env))
     layout = Layout(work_root(spark, "replay"), env)
     HistoryStore(spark, layout.silver).commit(history)
     return read_history(spark, layout)
@@ -35,10 +39,53 @@ def replay_scheduled_runs(spark: SparkSession, folder: str, env: str = D.ENV) ->
 REPLAY_SCHEDULED_RUNS_SQL = f"WITH {replay_sql()} SELECT {HISTORY_COLUMNS_SQL} FROM versions"
 
 
+ADDED_COLUMNS = ("priority", "sla_due_at")
+
+
+def _drifted_history(spark: SparkSession, folder: str, env: str) -> DataFrame:
+    old, new = (read_table(spark, folder, name) for name in ("request_feed", "request_feed_wide"))
+    feed = old.unionByName(new, allowMissingColumns=True)
+    return replay.replay_history(feed, replay.schedule(_calendar(spark, folder), env), ADDED_COLUMNS)
+
+
+def replay_drifted_runs(spark: SparkSession, folder: str, env: str = D.ENV) -> DataFrame:
+    """The replayed history over landing files from before and after they gained a priority and a due time."""
+    layout = Layout(work_root(spark, "drifted"), env)
+    HistoryStore(spark, layout.silver, history_schema(ADDED_COLUMNS)).commit(_drifted_history(spark, folder, env))
+    return read_history(spark, layout, ADDED_COLUMNS)
+
+
+_BOTH_FEEDS = "(SELECT * FROM request_feed UNION ALL BY NAME SELECT * FROM request_feed_wide)"
+REPLAY_DRIFTED_RUNS_SQL = f"""
+WITH {replay_sql(feed=_BOTH_FEEDS, added=ADDED_COLUMNS)}
+SELECT {HISTORY_COLUMNS_SQL}, {", ".join(ADDED_COLUMNS)} FROM versions
+"""
+
+
+def priority_workload(spark: SparkSession, folder: str, env: str = D.ENV) -> DataFrame:
+    """The owners' workload per priority after ``env``'s last run, stored as a report."""
+    layout = Layout(work_root(spark, "priorities"), env)
+    last = _calendar(spark, folder).where(F.col("env") == env).agg(F.max("as_of")).first()[0]
+    report = reports.priority_workload(current_versions(_drifted_history(spark, folder, env)), F.lit(last))
+    SnapshotStore(spark, layout.gold("priority_workload")).commit(report)
+    return read_report(spark, layout, "priority_workload")
+
+
+PRIORITY_WORKLOAD_SQL = f"""
+WITH h AS ({REPLAY_DRIFTED_RUNS_SQL})
+SELECT priority, owner_name, owner_email, count(*) AS total_requests,
+       count(*) FILTER (current_status = 'PENDING') AS pending_requests,
+       count(*) FILTER (current_status = 'COMPLETED') AS completed_requests,
+       count(*) FILTER (current_status = 'FAILED') AS failed_requests,
+       (SELECT max(as_of) FROM run_calendar WHERE env = '{D.ENV}') AS _updated_at
+FROM h WHERE is_current GROUP BY ALL
+"""
+
+
 def replay_all_environments(spark: SparkSession, folder: str) -> DataFrame:
     """Every environment's replayed history, each separate, ``env`` first."""
     feed = read_table(spark, folder, "request_feed")
-    return replay.replay_histories(feed, replay.schedules(_calendar(spark, folder)))
+    return replay.replay_histories(feed, replay.schedule(_calendar(spark, folder)))
 
 
 REPLAY_ALL_ENVIRONMENTS_SQL = f"WITH {replay_sql('env IS NOT NULL')} SELECT env, {HISTORY_COLUMNS_SQL} FROM versions"
@@ -47,10 +94,9 @@ REPLAY_ALL_ENVIRONMENTS_SQL = f"WITH {replay_sql('env IS NOT NULL')} SELECT env,
 def status_counts_per_run(spark: SparkSession, folder: str, env: str = D.ENV) -> DataFrame:
     """Status counts of the history after each of ``env``'s runs."""
     feed = read_table(spark, folder, "request_feed")
-    calendar = _calendar(spark, folder)
-    runs = {env: replay.run_times(calendar, env)}
-    histories = replay.replay_histories(feed, runs)
-    return replay.status_counts_per_run(histories, calendar, runs).drop("env")
+    calendar = _calendar(spark, folder).where(F.col("env") == env)
+    histories = replay.replay_histories(feed, replay.schedule(calendar))
+    return replay.status_counts_per_run(histories, calendar).drop("env")
 
 
 STATUS_COUNTS_PER_RUN_SQL = f"""

@@ -6,6 +6,8 @@ They state in plain SQL what ``strata.operators.bronze`` and
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from strata.jobs import defaults as D
 
 _EXACT = "'^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$'"
@@ -71,22 +73,24 @@ latest AS (
 )"""
 
 
-def replay_sql(env_filter: str = f"env = '{D.ENV}'") -> str:
-    """CTE ``versions``: each environment's replayed history, by brute force.
+def replay_sql(env_filter: str = f"env = '{D.ENV}'", feed: str = "request_feed", added: Sequence[str] = ()) -> str:
+    """CTE ``versions``: each environment's replayed history with ``added`` columns, by brute force.
 
     Every run where a ticket received rows re-picks its newest row among all
     rows ingested so far; versions are the runs where that row's status changes.
     """
+    extra = "".join(f", {c}" for c in added)
+    ties = "".join(f", {c} ASC NULLS LAST" for c in added)
     return f"""
 runs AS (SELECT DISTINCT env, as_of FROM run_calendar WHERE {env_filter}),
 arrived AS (
   SELECT r.env, f.*, (SELECT min(x.as_of) FROM runs x WHERE x.env = r.env AND x.as_of >= f.landing_mtime) AS arrival
-  FROM request_feed f, (SELECT DISTINCT env FROM runs) r
+  FROM {feed} f, (SELECT DISTINCT env FROM runs) r
 ),
 bronze AS (
   SELECT env, request_id, orderType, requested_by_name, {parse_time_sql("request_created_at")} AS request_created_at,
          current_status, {parse_time_sql("last_updated_at")} AS last_updated_at, latest_comment, owner_name,
-         owner_email, location, department, arrival AS _ingested_at
+         owner_email, location, department, arrival AS _ingested_at{extra}
   FROM arrived WHERE arrival IS NOT NULL
 ),
 cleaned AS (
@@ -95,13 +99,13 @@ cleaned AS (
          upper(trim(current_status, ' ')) AS current_status, last_updated_at,
          trim(coalesce(latest_comment, 'No comment'), ' ') AS latest_comment, trim(owner_name, ' ') AS owner_name,
          lower(trim(owner_email, ' ')) AS owner_email, trim(location, ' ') AS location,
-         trim(department, ' ') AS department, _ingested_at, _ingested_at AS _cleaned_at
+         trim(department, ' ') AS department, _ingested_at, _ingested_at AS _cleaned_at{extra}
   FROM bronze WHERE request_id IS NOT NULL
 ),
 active AS (SELECT DISTINCT env, request_id, _ingested_at AS run FROM cleaned),
 cand AS (SELECT a.run, c.* FROM active a JOIN cleaned c
          ON c.env = a.env AND c.request_id = a.request_id AND c._ingested_at <= a.run),
-ranked AS (SELECT *, row_number() OVER (PARTITION BY env, request_id, run ORDER BY {NEWEST_ORDER_SQL}) AS _rn FROM cand),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY env, request_id, run ORDER BY {NEWEST_ORDER_SQL}{ties}) AS _rn FROM cand),
 chg AS (SELECT *, lag(current_status) OVER (PARTITION BY env, request_id ORDER BY run) AS _p,
                row_number() OVER (PARTITION BY env, request_id ORDER BY run) AS _k
         FROM ranked WHERE _rn = 1),
@@ -111,6 +115,6 @@ versions AS (
          latest_comment, owner_name, owner_email, location, department, _ingested_at, run AS _cleaned_at,
          last_updated_at AS effective_start_date,
          lead(run) OVER (PARTITION BY env, request_id ORDER BY run) AS effective_end_date,
-         lead(run) OVER (PARTITION BY env, request_id ORDER BY run) IS NULL AS is_current
+         lead(run) OVER (PARTITION BY env, request_id ORDER BY run) IS NULL AS is_current{extra}
   FROM kept
 )"""

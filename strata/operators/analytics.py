@@ -11,11 +11,14 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from strata.functions.ordering import pick_best
 from strata.functions.time import days_between, seconds_between, ts
+from strata.operators.clean import TIE_COLUMNS
 from strata.operators.history import in_force_at
 from strata.operators.sequence import with_neighbour
-from strata.schema import COMPLETED, FINAL_STATUSES, KEY, OPEN_STATUSES, REOPEN_FROM, STATUS
+from strata.schema import COMPLETED, FINAL_STATUSES, KEY, OPEN_STATUSES, REOPEN_FROM, STATUS, UPDATED
 
 # Rank error of the approximate quantiles: 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 10_000
@@ -141,3 +144,23 @@ def resolution_time_quantiles(history: DataFrame, accuracy: int = QUANTILE_ACCUR
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     out = hours.groupBy("department").agg(F.count(F.lit(1)).alias("tickets"), q.alias("_q"))
     return out.select("department", "tickets", F.col("_q")[0].alias("p50_hours"), F.col("_q")[1].alias("p90_hours"))
+
+
+def backlog_by_day(cleaned: DataFrame) -> DataFrame:
+    """Per day with updates: new, finished and reopened tickets, and all that are open at its end.
+
+    Each ticket's rows reduce to its last state of a day before they meet, so
+    that only changes from one such day to the next are summed. Open tickets
+    are the running total of those changes, over one row per day.
+    """
+    dated = cleaned.where(F.col(UPDATED).isNotNull()).withColumn("day", F.to_date(UPDATED))
+    state = pick_best(dated, [KEY, "day"], UPDATED, TIE_COLUMNS, payload=[STATUS])
+    state = state.withColumn("_open", ~F.coalesce(F.col(STATUS).isin(FINAL_STATUSES), F.lit(False)))
+    before = F.lag("_open").over(Window.partitionBy(KEY).orderBy("day"))
+    days = state.withColumn("_before", before).groupBy("day").agg(
+        F.count_if(F.col("_before").isNull()).alias("new_tickets"),
+        F.count_if(~F.col("_open") & F.coalesce("_before", F.lit(True))).alias("finished"),
+        F.count_if(F.col("_open") & ~F.coalesce("_before", F.lit(True))).alias("reopened"),
+    )
+    change = F.col("new_tickets") + F.col("reopened") - F.col("finished")
+    return days.withColumn("open_tickets", F.sum(change).over(Window.orderBy("day")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.functions.ordering import pick_best
 from strata.functions.text import normalize_email, normalize_status, strip_spaces, text_or_default
 from strata.functions.time import ts
-from strata.schema import CLEANED_COLUMNS, DEFAULT_COMMENT, KEY, UPDATED
+from strata.schema import CLEANED_COLUMNS, DEFAULT_COMMENT, FINAL_STATUSES, KEY, UPDATED
 
 # Trimmed text fields; order_type is deliberately left as it came.
 STRIPPED = ["request_id", "requested_by_name", "owner_name", "location", "department"]
@@ -106,6 +106,13 @@ def clean_requests(bronze: DataFrame, cleaned_at: str | _dt.datetime | Column) -
     return deduplicate(normalize(bronze, cleaned_at, keep_raw_key=True))
 
 
-def latest_per_key(cleaned: DataFrame, key: str = KEY) -> DataFrame:
-    """The newest cleaned row of each ticket (greatest update time, NULL lowest)."""
-    return pick_best(cleaned, [key], UPDATED, TIE_COLUMNS).select(*cleaned.columns)
+def latest_per_key(cleaned: DataFrame, key: str = KEY, added: Sequence[str] = ()) -> DataFrame:
+    """The newest cleaned row of each ticket (greatest update time, NULL lowest); ``added`` columns break the last ties."""
+    return pick_best(cleaned, [key], UPDATED, [*TIE_COLUMNS, *added]).select(*cleaned.columns)
+
+
+def finished_before(cleaned: DataFrame, t: str | _dt.datetime | Column) -> DataFrame:
+    """Keys of tickets whose newest state is final and older than ``t``."""
+    newest = pick_best(cleaned, [KEY], UPDATED, TIE_COLUMNS)
+    old = F.col(UPDATED) < (t if isinstance(t, Column) else ts(t))
+    return newest.where(F.col("current_status").isin(FINAL_STATUSES) & old).select(KEY)

@@ -228,3 +228,38 @@ def rebuild_from_states(cleaned: DataFrame, tie_cols: Sequence[str]) -> DataFram
         F.col("_next")["last_updated_at"].alias("effective_end_date"),
         F.col("_next").isNull().alias("is_current"),
     ).select(*HISTORY_COLUMNS)
+
+
+def roll_back(history: DataFrame, since: str | _dt.datetime | Column) -> DataFrame:
+    """The history as it was before every refresh at or after ``since``.
+
+    Versions those refreshes wrote (``_cleaned_at``) go; versions they closed
+    (``effective_end_date``) are current again. This undoes history steps,
+    because a step does nothing else.
+    """
+    at, end = _time(since), F.col("effective_end_date")
+    undone = F.coalesce(end >= at, F.lit(False))
+    return history.where(F.col("_cleaned_at") < at).withColumns(
+        {"is_current": undone | F.col("is_current"), "effective_end_date": F.when(~undone, end)}
+    )
+
+
+def repair(history: DataFrame) -> DataFrame:
+    """The history with unbroken chains: one current version per ticket, neighbours of different status.
+
+    A ticket's versions are ordered by the run that wrote them, then by start
+    (NULL first), then by their other values (NULL last). Of versions in a row
+    with one status the first stays. Each is closed by the run that wrote the
+    next; the last is current. Repairing again changes nothing. Neighbours are
+    found per ticket and day, and the input is stored once in between.
+    """
+    columns = history.columns
+    others = [c for c in columns if c not in (KEY, "_cleaned_at", "effective_start_date")]
+    rank = F.struct("effective_start_date", *[x for c in others for x in (F.col(c).isNull(), F.col(c))])
+    ordered = history.withColumn("_rank", rank)
+    marked = with_neighbour(ordered, KEY, ["_cleaned_at", "_rank"], [STATUS])
+    kept = marked.where(F.col("_prev").isNull() | ~F.col(STATUS).eqNullSafe(F.col("_prev")[STATUS])).drop("_prev")
+    chained = with_neighbour(kept.checkpoint(eager=True), KEY, ["_cleaned_at", "_rank"], ["_cleaned_at"], "_next", True)
+    return chained.withColumns(
+        {"effective_end_date": F.col("_next")["_cleaned_at"], "is_current": F.col("_next").isNull()}
+    ).select(*columns)

@@ -8,6 +8,7 @@ time. Outputs are small (one row per group), so their final sort is cheap.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,13 +64,13 @@ def requests_by_location(current: DataFrame, as_of) -> DataFrame:
     return sort_by_group_volume(out.withColumn("_updated_at", _time(as_of)), "location", "total_requests")
 
 
-def owner_workload(current: DataFrame, as_of) -> DataFrame:
-    """Per owner name, email and department: total and per-outcome counts.
+def owner_workload(current: DataFrame, as_of, by: Sequence[str] = ("owner_name", "owner_email", "department")) -> DataFrame:
+    """Per owner name, email and department, or other columns: total and per-outcome counts.
 
     Statuses other than PENDING, COMPLETED and FAILED count only in the total.
     """
     status = F.col("current_status")
-    out = current.groupBy("owner_name", "owner_email", "department").agg(
+    out = current.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(status == F.lit(PENDING)).cast("bigint").alias("pending_requests"),
         F.count_if(status == F.lit(COMPLETED)).cast("bigint").alias("completed_requests"),
@@ -78,6 +79,11 @@ def owner_workload(current: DataFrame, as_of) -> DataFrame:
     return sort_by_volume(out.withColumn("_updated_at", _time(as_of)), "total_requests")
 
 
+def priority_workload(current: DataFrame, as_of) -> DataFrame:
+    """The owners' workload per priority; versions from files without a priority count under NULL."""
+    return owner_workload(current, as_of, ("priority", "owner_name", "owner_email"))
+
+
 GOLD_REPORTS = {
     "requests_by_status": requests_by_status,
     "requests_by_department": requests_by_department,
@@ -91,6 +97,7 @@ REPORT_ORDER = {
     "requests_by_department": lambda df: sort_by_group_volume(df, "department", "total_requests"),
     "requests_by_location": lambda df: sort_by_group_volume(df, "location", "total_requests"),
     "owner_workload": lambda df: sort_by_volume(df, "total_requests"),
+    "priority_workload": lambda df: sort_by_volume(df, "total_requests"),
 }
 
 

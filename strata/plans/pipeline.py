@@ -13,28 +13,31 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.text import strip_spaces
 from strata.functions.time import ts
-from strata.operators.clean import latest_per_key, normalize
+from strata.operators.clean import finished_before, latest_per_key, normalize
 from strata.operators.history import current_versions, not_current, open_versions, scd2_merge, scd2_parts
 from strata.operators.reports import GOLD_REPORTS, REPORT_ORDER
 from strata.plans.layout import Layout
-from strata.schema import KEY, STATUS
+from strata.schema import HISTORY_COLUMNS, KEY, STATUS, history_schema
 from strata.sources.catalog import point_table, publish_history
 from strata.sources.history_store import HistoryStore
-from strata.sources.storage import SnapshotStore, UpsertLog, exists
-from strata.streaming.ingest import ingest_bronze, read_bronze
+from strata.sources.storage import SnapshotStore, UpsertLog
+from strata.streaming.ingest import ingest_bronze, publish_bronze, read_bronze, rewrite_bronze
 
 # Columns the four reports read from the current versions.
 REPORT_INPUT = ["request_id", "order_type", "current_status", "owner_name", "owner_email", "location", "department"]
 
 
-def newest_versions(bronze: DataFrame, as_of) -> DataFrame:
+def newest_versions(bronze: DataFrame, as_of, added: Sequence[str] = ()) -> DataFrame:
     """Open versions for the newest cleaned state of each ticket in ``bronze``.
 
     The raw-key deduplication is skipped here: it uses the same order as the
     newest-state choice, so the chosen row is the same and one shuffle is saved.
+    ``added`` columns of bronze are carried along.
     """
-    return open_versions(latest_per_key(normalize(bronze, as_of)))
+    newest = latest_per_key(normalize(bronze, as_of, carry=added), added=added)
+    return open_versions(newest, columns=[*HISTORY_COLUMNS, *added])
 
 
 def history_step(
@@ -90,29 +93,63 @@ def refresh_silver(
     null_safe: bool = True,
     bronze: DataFrame | None = None,
     initial_history: DataFrame | None = None,
+    added: Sequence[str] = (),
 ) -> str | None:
     """Apply one history step from the newest states in all of bronze.
 
     The stored history is found from its folder (newest complete version),
     not from a session's catalog, so a new session continues it.
     ``initial_history`` stands in for the stored one when the store is still
-    empty. Returns the new version's path, or None when bronze is still empty.
+    empty. ``added`` names columns that bronze has gained: new versions carry
+    them, stored ones read NULL there. Returns the new version's path, or None
+    when bronze is still empty.
     """
     if bronze is None:
         bronze = read_bronze(spark, layout.bronze)
         if bronze is None:
             return None
-    store = HistoryStore(spark, layout.silver)
-    latest = newest_versions(bronze, as_of)
+    store = HistoryStore(spark, layout.silver, history_schema(added))
+    latest = newest_versions(bronze, as_of, added)
     if initial_history is not None or store.latest_version() is not None:
         # The merge reads it twice: bronze is reduced a single time, and a lost executor does not repeat that.
         latest = latest.checkpoint(eager=True)
     return apply_step(store, latest, as_of, tracked, null_safe, initial_history)
 
 
+def _purges(spark: SparkSession, layout: Layout) -> SnapshotStore:
+    """The retention limit of each purge."""
+    return SnapshotStore(spark, f"{layout.root}/{layout.env}/silver/purges")
+
+
 def newest_state_table(spark: SparkSession, layout: Layout) -> UpsertLog:
-    """Each ticket's newest cleaned row over all bronze so far, as an upsert log."""
-    return UpsertLog(spark, f"{layout.root}/{layout.env}/silver/newest_state", [KEY], pick=latest_per_key)
+    """Each ticket's newest cleaned row over all bronze so far, as an upsert log; a purge starts a new one."""
+    root = f"{layout.root}/{layout.env}/silver/newest_state-{_purges(spark, layout).latest_version() or 0}"
+    return UpsertLog(spark, root, [KEY], pick=latest_per_key)
+
+
+def purge_finished(
+    spark: SparkSession, layout: Layout, as_of, days: int, bronze: DataFrame | None = None, history: DataFrame | None = None
+) -> None:
+    """Remove tickets from bronze and history that finished over ``days`` days before ``as_of``.
+
+    A ticket goes with all its rows if its newest state in bronze is final and
+    that old. The history is replaced first: after a stop between the two, the
+    next purge finds the same tickets in bronze again. The stream that writes
+    bronze does not take the removed rows up again. ``bronze`` and ``history``
+    stand in for tables not stored yet.
+    """
+    stored = read_bronze(spark, layout.bronze)
+    bronze = bronze if stored is None else stored
+    limit = ts(as_of) - F.make_dt_interval(F.lit(days))
+    gone = finished_before(normalize(bronze, as_of), limit).checkpoint(eager=True)
+    store = HistoryStore(spark, layout.silver)
+    kept = store.read()
+    store.commit((history if kept is None else kept).join(gone, KEY, "left_anti"))
+    _purges(spark, layout).commit(spark.range(1).select(limit.alias("finished_before")))
+    removed = gone.withColumnRenamed(KEY, "_gone")
+    rewrite_bronze(
+        spark, layout.bronze, lambda rows: rows.join(removed, strip_spaces(KEY) == F.col("_gone"), "left_anti"), bronze
+    )
 
 
 def incremental_step(
@@ -156,9 +193,9 @@ def refresh_silver_incremental(
     )
 
 
-def read_history(spark: SparkSession, layout: Layout) -> DataFrame | None:
-    """The newest complete history, or None before the first refresh."""
-    return HistoryStore(spark, layout.silver).read()
+def read_history(spark: SparkSession, layout: Layout, added: Sequence[str] = ()) -> DataFrame | None:
+    """The newest complete history, with ``added`` columns if named, or None before the first refresh."""
+    return HistoryStore(spark, layout.silver, history_schema(added)).read()
 
 
 def refresh_gold(spark: SparkSession, layout: Layout, as_of, history: DataFrame | None = None) -> DataFrame:
@@ -209,11 +246,9 @@ def report_summary(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, layout: Layout) -> None:
-    """Name the environment's tables in the session catalog: ``<env>_bronze.raw_requests``,
+    """Name the environment's tables in the session catalog: ``<env>_bronze.raw_requests`` (a view),
     ``<env>_silver.requests_scd`` (a view) and ``<env>_gold.<report>``."""
-    bronze = read_bronze(spark, layout.bronze)
-    if bronze is not None:
-        point_table(spark, layout.bronze_table, layout.bronze, bronze.schema)
+    publish_bronze(spark, layout.bronze_table, layout.bronze)
     publish_history(spark, layout.silver_table, HistoryStore(spark, layout.silver))
     for name in GOLD_REPORTS:
         reports = SnapshotStore(spark, layout.gold(name))

@@ -12,9 +12,8 @@ three facts, computed here as one Spark plan:
    so the history is the runs at which that newest state changes status,
    each version closed by the next such run.
 
-Step 1 needs the run times: a calendar bounded by the number of runs, not by
-data, read on the driver once and checked against ``MAX_RUNS``; rows meet
-their run through a broadcast table of run intervals per day. Step 2
+Step 1 joins rows with the days between two runs, so that each day's rows meet
+only the runs around it. The calendar stays a DataFrame, however long. Step 2
 reduces rows per (environment, ticket, run) with a map-side combinable
 aggregate before any shuffle, so a ticket holding a large share of all rows
 never lands whole in one task; the windows then see at most one row per run.
@@ -22,108 +21,69 @@ never lands whole in one task; the windows then see at most one row per run.
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from strata.functions.ordering import best_first_key
-from strata.functions.time import ts
 from strata.operators.bronze import to_bronze
 from strata.operators.clean import TIE_COLUMNS, normalize
 from strata.schema import CLEANED_COLUMNS, HISTORY_COLUMNS, KEY, LANDING_COLUMNS, STATUS
 
-# Largest run calendar accepted per environment (one run per hour for ten years).
-MAX_RUNS = 100_000
 
+def schedule(calendar: DataFrame, env: str | None = None) -> DataFrame:
+    """Distinct run times (``env``, ``as_of``) of one environment or all: a retry repeats a time and adds nothing."""
+    runs = calendar.where(F.col("env") == env) if env is not None else calendar
+    return runs.select("env", "as_of").dropna().distinct()
 
-def run_times(calendar: DataFrame, env: str) -> list[_dt.datetime]:
-    """Distinct run times of ``env`` in order (a retry repeats a time and adds nothing)."""
-    runs = calendar.filter(F.col("env") == F.lit(env)).select("as_of").distinct()
-    rows = runs.limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs for {env}")
-    return sorted(r["as_of"] for r in rows if r["as_of"] is not None)
 
-
-def schedules(calendar: DataFrame, envs: Sequence[str] | None = None) -> dict[str, list[_dt.datetime]]:
-    """Run times of each environment (all environments in the calendar by default)."""
-    if envs is None:
-        rows = calendar.select("env").distinct().limit(MAX_RUNS + 1).collect()
-        envs = sorted(r["env"] for r in rows if r["env"] is not None)
-    return {env: run_times(calendar, env) for env in envs}
-
-
-def times_array(times: Sequence[_dt.datetime]) -> Column:
-    """Run times as an array literal of zone-less timestamps."""
-    return F.array(*[ts(t) for t in times]) if times else F.array().cast("array<timestamp_ntz>")
-
-
-# Largest run-interval table broadcast to every task (one row per env, run and day spanned).
-MAX_INTERVAL_DAYS = 1_000_000
-
-INTERVAL_SCHEMA = "env string, day date, t_lo timestamp_ntz, t_hi timestamp_ntz"
-
-
-def run_intervals(spark, runs: Mapping[str, Sequence[_dt.datetime]]):
+def run_intervals(runs: DataFrame) -> DataFrame:
     """(env, day, t_lo, t_hi): run ``t_hi`` ingests files landed in (t_lo, t_hi].
 
-    Each interval is listed once per calendar day it touches, so rows find
-    their run by an equi-join on the day plus a range check. The first run of
-    an environment takes everything before it (``t_lo`` NULL); such rows join
-    on the earliest first-run day, to which earlier days are clamped.
+    Each interval is listed once per calendar day it touches. The first run of
+    an environment takes everything before it (``t_lo`` NULL); its interval
+    begins on the day of the earliest run of all.
     """
-    firsts = [t[0] for t in runs.values() if t]
-    floor_day = min(firsts).date() if firsts else None
-    rows = []
-    for env, times in runs.items():
-        prev = None
-        for t in times:
-            day = floor_day if prev is None else prev.date()
-            while day <= t.date():
-                rows.append((env, day, prev, t))
-                day += _dt.timedelta(days=1)
-            if len(rows) > MAX_INTERVAL_DAYS:
-                raise ValueError(f"run calendar spans more than {MAX_INTERVAL_DAYS} interval days")
-            prev = t
-    return spark.createDataFrame(rows, INTERVAL_SCHEMA), floor_day
-
-
-def with_arrival(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]) -> DataFrame:
+    earliest = runs.agg(F.min(F.to_date("as_of"))).first()[0]
+    before = F.lag("as_of").over(Window.partitionBy("env").orderBy("as_of"))
+    spans = runs.select("env", before.alias("t_lo"), F.col("as_of").alias("t_hi"))
+    begin = F.coalesce(F.to_date("t_lo"), F.lit(earliest).cast("date"))
+    return spans.select("env", F.explode(F.sequence(begin, F.to_date("t_hi"))).alias("day"), "t_lo", "t_hi")
+
+
+def with_arrival(feed: DataFrame, runs: DataFrame) -> DataFrame:
     """Each feed row once per environment whose runs ingest it: adds ``env`` and ``_run_at``.
 
     A row is ingested by the first run at or after its landing time; rows
-    landed after an environment's last run are not ingested there. The run
-    intervals are a few rows per calendar day (checked above), so they are
-    broadcast and the feed is not shuffled for this step.
+    landed after an environment's last run are not ingested there. Rows from
+    before the earliest run meet the first runs on that run's day.
     """
-    intervals, floor_day = run_intervals(feed.sparkSession, runs)
-    if floor_day is None:
-        empty = feed.filter(F.lit(False))
-        return empty.select("*", F.lit(None).cast("string").alias("env"), F.lit(None).cast("timestamp_ntz").alias("_run_at"))
+    iv = run_intervals(runs)
+    earliest = F.lit(runs.agg(F.min(F.to_date("as_of"))).first()[0]).cast("date")
     mtime = F.col("landing_mtime")
-    keyed = feed.withColumn("_day", F.greatest(F.to_date(mtime), F.lit(floor_day.isoformat()).cast("date")))
-    iv = F.broadcast(intervals)
+    keyed = feed.withColumn("_day", F.greatest(F.to_date(mtime), earliest))
     cond = (keyed["_day"] == iv["day"]) & (mtime <= iv["t_hi"]) & (iv["t_lo"].isNull() | (mtime > iv["t_lo"]))
     return keyed.join(iv, cond).select(*[keyed[c] for c in feed.columns], iv["env"], iv["t_hi"].alias("_run_at"))
 
 
-def replay_histories(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]) -> DataFrame:
-    """Each environment's history after its last run, ``env`` first.
+def replay_histories(feed: DataFrame, runs: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Each environment's history after its last of the ``runs`` (see ``schedule``), ``env`` first.
 
     ``feed`` holds landing rows with ``landing_path`` and ``landing_mtime``.
     Environments share only the feed; each has its own ingest times and history.
+    ``added`` names text columns that later landing files have gained. Versions
+    carry them unchanged, at the end; they also break ties that the rest leaves.
     """
-    rows = with_arrival(feed.select(*LANDING_COLUMNS, "landing_path", "landing_mtime"), runs)
-    bronze = to_bronze(rows, "", F.col("_run_at"), extra_columns=["env"])
-    cleaned = normalize(bronze, F.col("_ingested_at"), carry=["env"])
+    rows = with_arrival(feed.select(*LANDING_COLUMNS, "landing_path", "landing_mtime", *added), runs)
+    bronze = to_bronze(rows, "", F.col("_run_at"), extra_columns=["env", *added])
+    cleaned = normalize(bronze, F.col("_ingested_at"), carry=["env", *added])
 
     # Best row of each (env, ticket, run): combined map-side before the shuffle.
-    payload = [c for c in CLEANED_COLUMNS if c != KEY]
+    payload = [c for c in (*CLEANED_COLUMNS, *added) if c != KEY]
     # Every payload column is a tie column, so the sort struct carries the whole row.
-    packed = F.struct(*best_first_key("last_updated_at", TIE_COLUMNS))
+    packed = F.struct(*best_first_key("last_updated_at", [*TIE_COLUMNS, *added]))
     per_run = cleaned.groupBy("env", KEY, F.col("_ingested_at").alias("_run_at")).agg(F.min(packed).alias("_best"))
 
     # Newest state after each run, and whether its status changed.
@@ -142,17 +102,15 @@ def replay_histories(feed: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]
     cols["effective_start_date"] = row["last_updated_at"]
     cols["effective_end_date"] = F.col("_next")
     cols["is_current"] = F.col("_next").isNull()
-    return kept.select("env", *[cols[c].alias(c) for c in HISTORY_COLUMNS])
+    return kept.select("env", *[cols[c].alias(c) for c in (*HISTORY_COLUMNS, *added)])
 
 
-def replay_history(feed: DataFrame, times: Sequence[_dt.datetime]) -> DataFrame:
-    """One environment's history after its last run (see ``replay_histories``)."""
-    return replay_histories(feed, {"_": times}).drop("env")
+def replay_history(feed: DataFrame, runs: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """One environment's history after the last of its ``runs``, which need only ``as_of`` (see ``replay_histories``)."""
+    return replay_histories(feed, schedule(runs.select(F.lit("").alias("env"), "as_of")), added).drop("env")
 
 
-def status_counts_per_run(
-    histories: DataFrame, calendar: DataFrame, runs: Mapping[str, Sequence[_dt.datetime]]
-) -> DataFrame:
+def status_counts_per_run(histories: DataFrame, calendar: DataFrame) -> DataFrame:
     """Status counts of each run's history, from the final replayed histories.
 
     A version counts from the run that inserted it (``_cleaned_at``) up to the
@@ -161,32 +119,22 @@ def status_counts_per_run(
     the next change; only the output rows are ever produced. Retries share
     their run time and so repeat its counts.
     """
-    arrays = F.create_map(*[x for env, t in runs.items() for x in (F.lit(env), times_array(t))])
-    sizes = F.create_map(*[x for env, t in runs.items() for x in (F.lit(env), F.lit(len(t)))])
-    times = F.element_at(arrays, F.col("env"))
-
-    def index(c: str) -> Column:
-        return F.array_position(times, F.col(c)).cast("int") - 1
-
-    starts = histories.select("env", F.col(STATUS).alias("status"), index("_cleaned_at").alias("i"), F.lit(1).alias("d"))
-    ends = histories.filter(F.col("effective_end_date").isNotNull()).select(
-        "env", F.col(STATUS).alias("status"), index("effective_end_date").alias("i"), F.lit(-1).alias("d")
-    )
-    deltas = starts.unionByName(ends).groupBy("env", "status", "i").agg(F.sum("d").alias("d"))
-    along = Window.partitionBy("env", "status").orderBy("i")
-    level = deltas.withColumn("n", F.sum("d").over(along.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
-        "until", F.coalesce(F.lead("i").over(along), F.element_at(sizes, F.col("env")))
-    )
-    spread = level.filter(F.col("n") > 0).select(
-        "env", "status", "n", F.explode(F.sequence(F.col("i"), F.col("until") - 1)).alias("i")
-    )
-    spread = spread.withColumn("as_of", F.element_at(times, F.col("i") + 1))
-    cal = calendar.select("run_no", "env", "as_of")
-    return spread.join(cal, ["env", "as_of"]).select(
+    runs = schedule(calendar).withColumn("i", F.row_number().over(Window.partitionBy("env").orderBy("as_of")))
+    runs = runs.withColumn("last", F.count("*").over(Window.partitionBy("env")))
+
+    starts = histories.select("env", STATUS, F.col("_cleaned_at").alias("as_of"), F.lit(1).alias("d"))
+    ends = histories.select("env", STATUS, F.col("effective_end_date").alias("as_of"), F.lit(-1).alias("d"))
+    deltas = starts.unionByName(ends.dropna(subset=["as_of"])).groupBy("env", STATUS, "as_of").agg(F.sum("d").alias("d"))
+    along = Window.partitionBy("env", STATUS).orderBy("i")
+    level = deltas.join(runs, ["env", "as_of"]).select(
         "env",
-        "run_no",
-        "as_of",
-        F.col("status").alias(STATUS),
-        F.col("n").cast("bigint").alias("tickets"),
-        F.col("n").cast("bigint").alias("versions"),
+        STATUS,
+        "i",
+        F.sum("d").over(along.rowsBetween(Window.unboundedPreceding, 0)).alias("n"),
+        F.coalesce(F.lead("i").over(along) - 1, "last").alias("until"),
+    )
+    spread = level.where("n > 0").select("env", STATUS, "n", F.explode(F.sequence(F.col("i").cast("long"), "until")).alias("i"))
+    times = spread.join(runs.select("env", "i", "as_of"), ["env", "i"])
+    return times.join(calendar.select("run_no", "env", "as_of"), ["env", "as_of"]).select(
+        "env", "run_no", "as_of", STATUS, F.col("n").alias("tickets"), F.col("n").alias("versions")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType, TimestampNTZType
 
 # The eleven business fields of a landing file, in file order. All are text.
@@ -57,6 +59,13 @@ HISTORY_SCHEMA = StructType(
     ]
 )
 
+
+
+def history_schema(added: Sequence[str] = ()) -> StructType:
+    """The history's schema with text columns that landing files have gained, at the end."""
+    return StructType([*HISTORY_SCHEMA.fields, *(StructField(c, StringType(), True) for c in added)])
+
+
 KEY = "request_id"
 STATUS = "current_status"
 UPDATED = "last_updated_at"

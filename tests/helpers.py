@@ -32,3 +32,8 @@ def multiset(rows):
 
 def ts(text):
     return None if text is None else dt.datetime.fromisoformat(text)
+
+
+def as_runs(spark, times):
+    """A calendar of runs at ``times``."""
+    return spark.createDataFrame([(t,) for t in times], "as_of timestamp_ntz")

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from strata.operators.bronze import to_bronze
 from strata.plans.pipeline import history_step
 from strata.plans.replay import replay_history
-from tests.helpers import landing_rows, multiset
+from tests.helpers import as_runs, landing_rows, multiset
 
 # Generated landing rows are made up for the test, with padded keys, mixed case and bad times.
 RUNS = [dt.datetime(2024, 3, d, 7) for d in (2, 3, 4)]
@@ -49,7 +49,7 @@ def _run_by_run(spark, feed):
 def test_one_pass_replay_equals_steps(spark, rows):
     feed = _landing(spark, rows)
     stepped = _run_by_run(spark, feed)
-    one_pass = replay_history(feed, RUNS)
+    one_pass = replay_history(feed, as_runs(spark, RUNS))
     if stepped is None:
         assert one_pass.count() == 0
         return

@@ -1,21 +1,28 @@
 """The one-pass replay equals running ingestion and one history step per run."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from strata.jobs import runs, silver
 from strata.plans import replay
 from strata.plans.layout import Layout
-from strata.plans.pipeline import replay_runs
-from strata.schema import HISTORY_COLUMNS
+from strata.plans.pipeline import ingest, read_history, refresh_silver, replay_runs
+from strata.schema import HISTORY_COLUMNS, LANDING_COLUMNS
 from strata.sources.landing import write_landing_files
 from strata.sources.tables import read_table
-from tests.helpers import multiset
+from tests.helpers import as_runs, multiset
+
+
+def run_times(calendar):
+    """Run times of prod in order."""
+    return [r.as_of for r in replay.schedule(calendar, "prod").orderBy("as_of").collect()]
 
 
 @pytest.fixture(scope="module")
 def calendar_times(spark, small):
-    times = replay.run_times(read_table(spark, small, "run_calendar"), "prod")
+    times = run_times(read_table(spark, small, "run_calendar"))
     return [times[i] for i in (0, 1, 2, 30, 100, len(times) - 1)]
 
 
@@ -32,7 +39,7 @@ def test_one_pass_equals_run_by_run(spark, small, tmp_path_factory, calendar_tim
         landed["upto"] = t
 
     run_by_run = replay_runs(spark, layout, land_until, calendar_times).select(*HISTORY_COLUMNS)
-    one_pass = replay.replay_history(feed, calendar_times)
+    one_pass = replay.replay_history(feed, as_runs(spark, calendar_times))
     assert multiset(one_pass.collect()) == multiset(run_by_run.collect())
 
 
@@ -45,7 +52,7 @@ def test_replay_laws(spark, small):
     assert {r.request_id for r in rows} == set(keys)
     first_load = {r.request_id: r.current_status for r in silver.initial_silver_load(spark, small).collect()}
     assert {r.request_id: r.current_status for r in current} == first_load
-    times = set(replay.run_times(read_table(spark, small, "run_calendar"), "prod"))
+    times = set(run_times(read_table(spark, small, "run_calendar")))
     assert {r.effective_end_date for r in rows if not r.is_current} <= times
 
 
@@ -63,10 +70,10 @@ def test_environments_are_separate(spark, small):
 def test_counts_per_run_match_brute_force(spark, small):
     calendar = read_table(spark, small, "run_calendar")
     feed = read_table(spark, small, "request_feed")
-    times = replay.run_times(calendar, "prod")
+    times = run_times(calendar)
     per_run = runs.status_counts_per_run(spark, small).collect()
     for k in (0, 5, 57, len(times) - 1):
-        upto = replay.replay_history(feed, times[: k + 1]).filter("is_current")
+        upto = replay.replay_history(feed, as_runs(spark, times[: k + 1])).filter("is_current")
         brute = {
             (r.current_status, r.tickets, r.versions)
             for r in upto.groupBy("current_status").agg(
@@ -96,3 +103,31 @@ def test_incremental_refresh_equals_full_rereads(spark, small):
     all_bronze = first_bronze.unionByName(to_bronze(feed.filter(~early), D.ENV, D.RESUME_AS_OF_2))
     step2 = history_step(step1, all_bronze, D.RESUME_AS_OF_2)
     assert multiset(got.collect()) == multiset(step2.collect())
+
+
+def test_stored_history_gains_columns_between_runs(spark, small, scratch):
+    """Runs over landing files of the old, then of the new form give what the one-pass replay gives."""
+    added = ["priority", "sla_due_at"]
+    old, new = (read_table(spark, small, t) for t in ("request_feed", "request_feed_wide"))
+    times = [dt.datetime(2024, 6, 20), dt.datetime(2024, 7, 20), dt.datetime(2024, 9, 1)]
+    layout = Layout(scratch, "dev")
+    for at, columns, rows in zip(times, ((), added, added), (old, new.where("landing_mtime <= '2024-07-20'"), new)):
+        write_landing_files(rows.withColumn("latest_comment", F.lit(None).cast("string")) if columns else rows,
+                            f"{layout.landing}/{at:%m}", columns=[*LANDING_COLUMNS, *columns]).count()
+        ingest(spark, layout, at, extra_columns=columns)
+        refresh_silver(spark, layout, at, added=columns)
+    got = read_history(spark, layout, added)
+    arrival = F.when(F.col("landing_mtime") <= "2024-07-20", F.lit(times[1])).otherwise(F.lit(times[2]))
+    feed = old.withColumn("landing_mtime", F.lit(times[0])).unionByName(new.withColumn("landing_mtime", arrival), True)
+    # The third run also lands the second one's files again, under other names.
+    again = new.where("landing_mtime <= '2024-07-20'").withColumn("landing_mtime", F.lit(times[2]))
+    want = replay.replay_history(feed.unionByName(again, True), as_runs(spark, times), added)
+    assert got.where("priority is not null").count() > 0
+    assert multiset(got.collect()) == multiset(want.collect())
+
+
+def test_long_calendars_are_replayed(spark, small):
+    feed = read_table(spark, small, "request_feed")
+    hourly = spark.sql("SELECT explode(sequence(timestamp'2010-01-01', timestamp'2025-01-01', interval 1 hour)) t")
+    history = replay.replay_history(feed, hourly.select(F.col("t").cast("timestamp_ntz").alias("as_of")))
+    assert history.where("is_current").count() == feed.select(F.trim("request_id")).dropna().distinct().count()

@@ -24,7 +24,7 @@ from strata.operators.bronze import preview, quarantine_missing_time, to_bronze
 from strata.operators.clean import TIE_COLUMNS, clean_requests, latest_per_key, normalize
 from strata.operators.history import current_versions, open_versions, rebuild_from_states, scd2_parts
 from strata.operators.quality import untracked_attribute_drift as _drift
-from strata.operators.sla import sla_breaches
+from strata.operators.sla import sla_breaches, with_due_times
 from strata.plans.layout import Layout
 from strata.plans.pipeline import (
     newest_versions,
@@ -274,34 +274,34 @@ FROM v
 
 
 def sla_breach_report(spark: SparkSession, folder: str, as_of: str = D.RUN_AS_OF) -> DataFrame:
-    """Open tickets past their due time, per priority and department, from the widened landing files.
+    """Open tickets past their due time, per priority and department.
 
     Only files written after the schema change carry a priority and a due
-    time, so each ticket's newest state is taken among those rows.
+    time; a ticket's state is the newest in any file.
     """
-    wide = read_table(spark, folder, "request_feed_wide").withColumn("latest_comment", F.lit(None).cast("string"))
-    bronze = to_bronze(wide, D.ENV, as_of, extra_columns=["priority", "sla_due_at"])
-    newest = latest_per_key(normalize(bronze, as_of, carry=["priority", "sla_due_at"]))
-    return sla_breaches(newest, as_of)
+    old, new = (read_table(spark, folder, name) for name in ("request_feed", "request_feed_wide"))
+    added = ["priority", "sla_due_at"]
+    bronze = to_bronze(old.unionByName(new, allowMissingColumns=True), D.ENV, as_of, extra_columns=added)
+    return sla_breaches(with_due_times(normalize(bronze, as_of, carry=added)), as_of)
 
 
 SLA_BREACH_REPORT_SQL = f"""
-WITH b AS (
-  SELECT trim(request_id, ' ') AS request_id, orderType AS order_type, trim(requested_by_name, ' ') AS requested_by_name,
-         {parse_time_sql("request_created_at")} AS request_created_at, upper(trim(current_status, ' ')) AS current_status,
-         {parse_time_sql("last_updated_at")} AS last_updated_at, 'No comment' AS latest_comment,
-         trim(owner_name, ' ') AS owner_name, lower(trim(owner_email, ' ')) AS owner_email,
-         trim(location, ' ') AS location, trim(department, ' ') AS department,
-         TIMESTAMP '{D.RUN_AS_OF}' AS _ingested_at, TIMESTAMP '{D.RUN_AS_OF}' AS _cleaned_at, priority, sla_due_at
-  FROM request_feed_wide WHERE request_id IS NOT NULL
-),
-r AS (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY {NEWEST_ORDER_SQL},
-                                   priority ASC NULLS FIRST, sla_due_at ASC NULLS FIRST) AS _rn FROM b)
-SELECT priority, department, count(*)::BIGINT AS open_tickets,
-       count(*) FILTER (WHERE {parse_time_sql("sla_due_at")} < TIMESTAMP '{D.RUN_AS_OF}')::BIGINT AS breached,
-       count(*) FILTER (WHERE {parse_time_sql("sla_due_at")} IS NULL)::BIGINT AS no_due_time
-FROM r WHERE _rn = 1 AND current_status IN ('PENDING', 'IN_PROGRESS', 'APPROVED', 'ON_HOLD')
-GROUP BY priority, department
+WITH feeds AS (SELECT * FROM request_feed UNION ALL BY NAME SELECT * FROM request_feed_wide),
+bronze AS ({bronze_sql(table="feeds")}), cleaned AS ({cleaned_sql()}),
+newest AS (SELECT * FROM cleaned QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY {NEWEST_ORDER_SQL}) = 1),
+w AS (SELECT trim(request_id, ' ') AS request_id, {parse_time_sql("last_updated_at")} AS t, priority,
+             {parse_time_sql("sla_due_at")} AS due, sla_due_at
+      FROM request_feed_wide WHERE priority IS NOT NULL OR sla_due_at IS NOT NULL),
+p AS (SELECT request_id, priority FROM w WHERE priority IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY t DESC NULLS LAST, priority DESC) = 1),
+d AS (SELECT request_id, due FROM w WHERE due IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY t DESC NULLS LAST, sla_due_at DESC) = 1)
+SELECT p.priority, n.department, count(*)::BIGINT AS open_tickets,
+       count(*) FILTER (WHERE d.due < TIMESTAMP '{D.RUN_AS_OF}')::BIGINT AS breached,
+       count(*) FILTER (WHERE d.due IS NULL)::BIGINT AS no_due_time
+FROM newest n LEFT JOIN p ON n.request_id = p.request_id LEFT JOIN d ON n.request_id = d.request_id
+WHERE n.current_status IN ('PENDING', 'IN_PROGRESS', 'APPROVED', 'ON_HOLD') AND n.request_id IN (SELECT request_id FROM w)
+GROUP BY ALL
 """
 
 

@@ -2,11 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.time import parse_exact_time, ts
-from strata.schema import OPEN_STATUSES, STATUS
+from strata.operators.clean import latest_per_key
+from strata.schema import KEY, OPEN_STATUSES, STATUS, UPDATED
+
+
+def with_due_times(cleaned: DataFrame) -> DataFrame:
+    """The newest state of each ticket that has ever had a priority or due time.
+
+    ``cleaned`` holds the rows of all landing files, ``priority`` and
+    ``sla_due_at`` included. Each of the two comes from the newest row that
+    has one (of rows at one time, the greatest), whatever files came later.
+    """
+    def newest(column: str, known: Column) -> Column:
+        return F.max(F.when(known, F.struct(UPDATED, column)))[column].alias(column)
+
+    given = cleaned.groupBy(KEY).agg(
+        newest("priority", F.col("priority").isNotNull()),
+        newest("sla_due_at", parse_exact_time("sla_due_at").isNotNull()),
+        F.bool_or(F.col("priority").isNotNull() | F.col("sla_due_at").isNotNull()).alias("_given"),
+    )
+    state = latest_per_key(cleaned.drop("priority", "sla_due_at"))
+    return state.join(given.where("_given").drop("_given"), KEY)
 
 
 def sla_breaches(newest: DataFrame, as_of) -> DataFrame:

@@ -79,7 +79,7 @@ def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame | None:
         if version is not None:
             # As many names as the file source lists on the driver itself.
             done = {r.file for r in spark.read.parquet(files.path(version)).collect()}
-            later = [unquote(f) for f in ingested.inputFiles() if f not in done]
+            later = [unquote(f) for f in ingested.inputFiles() if f.rsplit("/", 1)[-1] not in done]
             ingested = spark.read.option("mergeSchema", "true").parquet(*later) if later else None
         parts += [ingested] if ingested is not None else []
     if not parts:
@@ -102,7 +102,7 @@ def rewrite_bronze(
     stored = read_bronze(spark, bronze_path)
     kept, files = _rewritten(spark, bronze_path)
     version = max([0, *kept._versions(), *files._versions()]) + 1
-    files.commit(spark.createDataFrame([(f,) for f in known], "file string").coalesce(1), version)
+    files.commit(spark.createDataFrame([(f.rsplit("/", 1)[-1],) for f in known], "file string").coalesce(1), version)
     kept.commit(change(rows if stored is None else stored), version)
 
 
@@ -120,6 +120,6 @@ def publish_bronze(spark: SparkSession, name: str, bronze_path: str) -> None:
     if version is not None:
         point_table(spark, f"{name}_rewritten_{version}", rows.path(version), bronze.schema)
         point_table(spark, f"{name}_files_{version}", files.path(version), spark.read.parquet(files.path(version)).schema)
-        parts = [f"{p} WHERE _metadata.file_path NOT IN (SELECT file FROM {name}_files_{version})" for p in parts]
+        parts = [f"{p} WHERE _metadata.file_name NOT IN (SELECT file FROM {name}_files_{version})" for p in parts]
         parts.append(f"SELECT {columns} FROM {name}_rewritten_{version}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {' UNION ALL '.join(parts)}")

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,7 +34,8 @@ from strata.llm.repeats import SLICE, in_bitmap, repeated_hashes
 from strata.llm.shared import Scratch, flag_keys, key_filter
 from strata.llm.shingles import mixed, shingle_sets
 
-GROUPS, FANOUT = 256, 16
+#: Groups of shingles: so many that texts which share no more than the threshold asks for rarely seem to share more.
+GROUPS, FANOUT = 2048, 16
 BLOCKS = ("left", "right", "side")
 #: Rows that one task compares through trees. The sets of a shingle that has more are dealt out in blocks of this size.
 PART_ROWS = 10_000
@@ -114,7 +115,8 @@ def _sets(counted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             found = [s for _, data, at in slices(batch.column(0), SLICE) for s in shingle_sets(data, at) if len(s)]
             if counted:
                 groups = ((s % np.uint64(GROUPS)).astype(np.int64) for s in found)
-                held = [np.bincount(g, minlength=GROUPS).astype("<u4").tobytes() for g in groups]
+                counts = (np.bincount(g, minlength=GROUPS) for g in groups)
+                held = [c.astype(np.min_scalar_type(c.max()).newbyteorder("<")).tobytes() for c in counts]
             else:
                 held = [s.tobytes() for s in found]
             columns = [pa.array(map(_mark, found), pa.int64()), pa.array(map(len, found), pa.int64()), pa.array(held, pa.binary())]
@@ -123,6 +125,15 @@ def _sets(counted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return sets
 
 
+def _points(held: Iterable[bytes]) -> np.ndarray:
+    """Group counts as rows of a matrix. Each was written in as few bytes a count as its greatest one needs."""
+    held = list(held)
+    widths = {len(h) // GROUPS for h in held}
+    if len(widths) == 1:
+        return np.frombuffer(b"".join(held), f"<u{widths.pop()}").reshape(-1, GROUPS)
+    return np.array([np.frombuffer(h, f"<u{len(h) // GROUPS}") for h in held], f"<u{max(widths, default=1)}").reshape(-1, GROUPS)
+
+
 def _needed(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     """The least overlap with which sets of ``a`` and ``b`` shingles reach the threshold."""
     return np.maximum(threshold / (1 + threshold) * (a + b), threshold * np.maximum(a, b)) - 1e-6
@@ -213,14 +224,14 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     scratch.drop("keyed")
 
     # Texts are read again where they are needed, one row of each set, picked by a filter of fixed size.
-    # A row that slips through the filter repeats a set, which changes nothing.
+    # Rows that slip through the filter repeat a set, so one of each is kept before anything is joined with it.
     first_ids = indexed.where("mark is not null").groupBy("mark").agg(F.min("id").alias("id"), F.min("n").alias("n"))
     first_ids = scratch.store(first_ids, "ids")
 
     def read(marks: DataFrame, counted: bool) -> DataFrame:
         ids = first_ids.join(marks.distinct(), "mark")
         rows = flag_keys(docs, F.col("id"), key_filter(ids, F.col("id")), "_read").where("_read").select("text")
-        return rows.mapInArrow(_sets(counted), "mark long, n long, held binary")
+        return rows.mapInArrow(_sets(counted), "mark long, n long, held binary").dropDuplicates(["mark"])
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         marks = pairs.select(F.explode(F.array("a", "b")).alias("mark"))
@@ -294,7 +305,7 @@ def _bounded(pairs: DataFrame, points: DataFrame, threshold: float) -> DataFrame
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n, m = batch.column("_n").to_numpy(), batch.column("_m").to_numpy()
-            p, q = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u4").reshape(-1, GROUPS) for c in ("_p", "_q"))
+            p, q = (_points(batch.column(c).to_pylist()) for c in ("_p", "_q"))
             yield batch.select(["a", "b"]).filter(pa.array(np.minimum(p, q).sum(axis=1) >= _needed(n, m, threshold)))
 
     left = points.select(F.col("mark").alias("a"), F.col("n").alias("_n"), F.col("held").alias("_p"))
@@ -329,7 +340,7 @@ def _tree_join(threshold: float, every: bool) -> Callable[[pd.DataFrame], pd.Dat
 
     def join(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["key", "left", "right", "mark"])
-        counts = np.frombuffer(b"".join(rows["held"]), "<u4").reshape(-1, GROUPS)
+        counts = _points(rows["held"])
         size, root, mark, side = (rows[c].to_numpy() for c in ("n", "root", "mark", "side"))
         unit = rows[["key", "left", "right"]].to_numpy()
         found = [np.zeros((0, 2), np.int64)]

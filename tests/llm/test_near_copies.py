@@ -4,9 +4,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata.llm import near_copies
 from strata.llm.near_copies import find_near_copies, tree_pairs
+from strata.llm.shared import Scratch
 
 
 def plain_set(text):
@@ -62,6 +64,23 @@ def test_components_equal_comparing_all_pairs(spark, texts, frequent, monkeypatc
     assert got == plain_components(texts)
 
 
+def test_full_filter_repeats_no_set(spark, texts, monkeypatch):
+    # A filter that lets every row through, as one does that many keys have filled.
+    monkeypatch.setattr(near_copies, "flag_keys", lambda df, key, bits, name: df.withColumn(name, F.lit(True)))
+    seen, store = [], Scratch.store
+
+    def watched(self, df, name):
+        kept = store(self, df, name)
+        if name == "points" or name.endswith("-sets"):
+            seen.append(kept.groupBy("mark").count().where("count > 1").count())
+        return kept
+
+    monkeypatch.setattr(Scratch, "store", watched)
+    docs = spark.createDataFrame(texts * 3, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in find_near_copies(docs).collect()}
+    assert got == plain_components(texts) and seen and not any(seen)
+
+
 def test_components_stay_the_same_when_shingles_are_dealt_out_in_blocks(spark, texts, monkeypatch):
     monkeypatch.setattr(near_copies, "PART_ROWS", 5)
     # With every shingle frequent, the quoted passage brings its 60 documents together.
@@ -79,7 +98,7 @@ def test_no_two_blocks_hold_a_whole_shingle_and_no_pair_is_lost(spark, monkeypat
     sets = {m: (rng.choice([1, 1, 1, 2, m]), rng.randrange(50, 150)) for m in range(10, 310)}
     rows = spark.createDataFrame([(key, m, root) for key in (1, 2) for m, (root, _) in sets.items()], "key long, mark long, root long")
     sizes = spark.createDataFrame([(m, n) for m, (_, n) in sets.items()], "mark long, n long")
-    blocks = near_copies._in_blocks(rows, sizes).localCheckpoint()
+    blocks = near_copies._in_blocks(rows, sizes).checkpoint()
     units = {}
     for r in near_copies._block_pairs(blocks, 0.75).collect():
         units.setdefault((r.key, r.left, r.right), []).append((r.mark, r.side))

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from strata.llm.shared import Scratch
 from strata.llm.shingles import mixed, prefix_hashes
 
-#: The gear hash sees 32 bytes, so no chunk is shorter than that.
-LEAST, USUAL, MOST = 32, 128, 512
-STRICT, LOOSE = 8, 5
+#: The gear hash sees 8 bytes, so no chunk is shorter than that. Chunks are short enough for half a short text to hold some.
+LEAST, USUAL, MOST = 8, 32, 256
+STRICT, LOOSE = 6, 3
 _GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 
 
@@ -33,7 +33,7 @@ def chunk(data: np.ndarray) -> dict[int, int]:
     if not len(data):
         return {}
     gear = _GEAR[data]
-    for step in (1, 2, 4, 8, 16):
+    for step in (1, 2, 4):
         gear[step:] += gear[:-step] << np.uint32(step)
     loose = np.flatnonzero(gear >> np.uint32(32 - LOOSE) == 0) + 1
     strict = loose[gear[loose - 1] >> np.uint32(32 - STRICT) == 0].tolist()
@@ -49,12 +49,12 @@ def chunk(data: np.ndarray) -> dict[int, int]:
         cuts.append(at)
     cuts = np.array(cuts)
     sums, down = prefix_hashes(data)
-    digests = mixed((sums[cuts[1:]] - sums[cuts[:-1]]) * down[cuts[:-1]])
+    digests = mixed((sums[cuts[1:]] - sums[cuts[:-1]]) * down[cuts[:-1]]) >> np.uint64(32)
     return dict(zip(digests.tolist(), np.diff(cuts).tolist(), strict=True))
 
 
 def fingerprint(chunks: dict[int, int]) -> str:
-    return " ".join(f"{digest:016x}:{length}" for digest, length in chunks.items())
+    return " ".join(f"{digest:08x}:{length}" for digest, length in chunks.items())
 
 
 def likeness(a: dict[int, int], b: dict[int, int]) -> float:

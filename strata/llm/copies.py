@@ -35,8 +35,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     Adds ``keep_id`` (the greatest id of the group, whose row stays),
     ``group_size`` (rows in the group) and ``kept``. A null text counts as
     empty; a null id sorts lowest. Rows repeating one id are copies of one
-    document and share its ``kept``. Other columns pass through, whatever
-    their names, unless they start with an underscore.
+    document and share its ``kept``. Other columns pass through, unless they
+    have one of these three names or start with an underscore.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     marked = flag_keys(_marked(docs, text_col), F.struct("_size", "_prefix"), _suspects(docs, text_col), "_suspect")
@@ -52,7 +52,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     groups = Scratch(docs.sparkSession, "copies").store(groups, "groups")
     joined = marked.join(groups, ["_size", "_digest"], "left")
     return joined.select(
-        *[c for c in docs.columns if c != text_col],
+        *[c for c in docs.columns if c not in (text_col, "keep_id", "group_size", "kept")],
         F.when(F.col("_rows").isNull(), F.col(id_col)).otherwise(F.col("_keep")).alias("keep_id"),
         F.coalesce("_rows", F.lit(1)).alias("group_size"),
     ).withColumn("kept", F.col("keep_id").eqNullSafe(F.col(id_col)))

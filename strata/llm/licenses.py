@@ -30,16 +30,16 @@ PHRASES = (
     ("mit license", "mit"),
 )
 
-#: Label, opening or grant sentence of the license's usual notice.
+#: Label, opening or grant sentence of the license's usual notice, and the words in it that no other license's notice has.
 NOTICES = (
-    ("apache", "licensed under the apache license version 2 0"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license"),
-    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license"),
-    ("gpl", "this work is licensed under the gnu general public license version 3"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("mit", "released under the mit license"),
-    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("apache", "licensed under the apache license version 2 0", "apache"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution binary"),
+    ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general"),
+    ("gpl", "this work is licensed under the gnu general public license version 3", "gnu general"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission granted"),
+    ("mit", "released under the mit license", "mit"),
+    ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla"),
 )
 
 
@@ -96,19 +96,20 @@ def rank_words(docs: DataFrame, words: list[str], text_col: str = "text") -> lis
 
 def rank_notice_words(docs: DataFrame, text_col: str = "text", notices=NOTICES) -> list[str]:
     """All words of ``notices``, in the order of ``rank_words``."""
-    return rank_words(docs, sorted({w for _, text in notices for w in text.split()}), text_col)
+    return rank_words(docs, sorted({w for _, text, _ in notices for w in text.split()}), text_col)
 
 
 def _prefixes(ranked: list[str], notices, threshold: float) -> list[dict]:
     """One entry for each rare word that a block may share with a notice first, in rank order."""
     entries = []
-    for i, (label, text) in enumerate(notices):
+    for i, (label, text, naming) in enumerate(notices):
         template = set(text.split())
         in_order = [w for w in ranked if w in template]
         need = math.ceil(threshold * len(in_order) - 1e-9)
         span = math.ceil(len(text.split()) / threshold - 1e-9)
         for at, word in enumerate(in_order[: len(in_order) - need + 1]):
-            entries.append({"_word": word, "_at": at, "notice": i, "label": label, "_need": need, "_span": span, "_template": in_order})
+            entry = {"_word": word, "_at": at, "notice": i, "label": label, "_need": need, "_span": span}
+            entries.append(entry | {"_template": in_order, "_naming": naming.split()})
     return entries
 
 
@@ -129,7 +130,8 @@ def _matches(blocks: DataFrame, ranked: list[str], entries: list[dict]) -> DataF
     )
     pairs = pairs.withColumn("_shared", F.array_intersect("_template", "_held"))
     # Of the rare words a pair shares, only the first in rank order reports it.
-    return pairs.where((F.size("_shared") >= F.col("_need")) & (F.col("_shared")[0] == F.col("_word")))
+    named = F.size(F.array_except("_naming", "_shared")) == 0
+    return pairs.where((F.size("_shared") >= F.col("_need")) & (F.col("_shared")[0] == F.col("_word")) & named)
 
 
 def find_notices(
@@ -140,7 +142,7 @@ def find_notices(
     threshold: float = 0.8,
     ranked: list[str] | None = None,
 ) -> DataFrame:
-    """Every (line, notice) pair where the line holds at least ``threshold`` of the notice's distinct words.
+    """Every (line, notice) pair where the line names the license and holds ``threshold`` of the notice's distinct words.
 
     Returns the id, ``line`` (index from 0), ``block`` (the line itself),
     ``notice`` (index in ``notices``), ``label`` and ``containment`` (0 to 1).
@@ -165,7 +167,7 @@ def find_wrapped_notices(
     """Notices in runs of words, wherever the lines break.
 
     A notice is found where a run of consecutive words holds at least
-    ``threshold`` of its distinct words. The run may be longer than the notice,
+    ``threshold`` of its distinct words, its naming words among them. The run may be longer than the notice,
     by about as many words as may be missing from it. Returns the id,
     ``notice``, ``label`` and ``containment`` of the best run, once or more
     for each notice of a text. ``ranked`` is as in ``find_notices``.
@@ -179,6 +181,10 @@ def find_wrapped_notices(
     starts = F.sequence(F.lit(1), F.greatest(F.size("_all") - step, F.lit(1)), F.lit(step))
     stretches = texts.select(id_col, F.explode(F.transform(starts, lambda at: F.slice("_all", at, 2 * step))).alias("_words"))
     runs = F.sequence(F.lit(1), F.greatest(F.size("_words") - F.col("_span") + 1, F.lit(1)))
-    held = F.transform(runs, lambda at: F.size(F.array_intersect("_template", F.slice("_words", at, F.col("_span")))))
-    found = _matches(stretches, ranked, entries).withColumn("_most", F.array_max(held)).where("_most >= _need")
+
+    def held_from(at: Column) -> Column:
+        run = F.slice("_words", at, F.col("_span"))
+        return F.when(F.size(F.array_except("_naming", run)) == 0, F.size(F.array_intersect("_template", run))).otherwise(0)
+
+    found = _matches(stretches, ranked, entries).withColumn("_most", F.array_max(F.transform(runs, held_from))).where("_most >= _need")
     return found.select(id_col, "notice", "label", (F.col("_most") / F.size("_template")).alias("containment"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from strata.llm.shared import Scratch
 
@@ -21,29 +22,32 @@ def format_pairs(turns: DataFrame, pair_col: str = "pair_id", answering: str = "
 
     ``turns`` has the pair's id, ``side`` (``chosen`` or ``rejected``),
     ``turn``, ``role`` and ``text``. Returns per turn the pair's id, ``part``
-    (``prompt``, ``chosen`` or ``rejected``), ``turn``, ``rendered``, and
-    ``loss_start`` and ``loss_end``: the characters of ``rendered`` that are
-    trained on (equal: none). The parts' rows in turn order are the sample.
+    (``prompt``, ``chosen`` or ``rejected``), ``turn``, ``nth`` (from 1, among
+    the rows of one side that share a turn), ``rendered``, and ``loss_start`` and ``loss_end``: the characters of ``rendered`` that are
+    trained on (equal: none). The parts' rows in order of turn and ``nth`` are the sample.
 
     A null text is empty, a null role is ``user`` and a null turn comes first.
-    Of rows repeating a pair, side and turn, the smallest role and text stay.
+    Rows that share a pair, side and turn follow each other by role and text;
+    repeated ones count once.
     If one side is missing, there is no prompt; if both are equal, there are no
     completions.
     """
     said = F.struct(F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    sides = [F.min(F.when(F.col("side") == side, said)).alias(side) for side in ("chosen", "rejected")]
-    both = turns.withColumn("turn", F.coalesce(F.col("turn").cast("long"), F.lit(-1))).groupBy(pair_col, "turn").agg(*sides)
+    sides = [F.min(F.when(F.col("side") == side, F.col("said"))).alias(side) for side in ("chosen", "rejected")]
+    rows = turns.select(pair_col, "side", F.coalesce(F.col("turn").cast("long"), F.lit(-1)).alias("turn"), said.alias("said")).distinct()
+    rows = rows.withColumn("nth", F.row_number().over(Window.partitionBy(pair_col, "side", "turn").orderBy("said")))
+    both = rows.groupBy(pair_col, "turn", "nth").agg(*sides)
     scratch = Scratch(turns.sparkSession, "preferences")
     both = scratch.store(both, "turns")
     differs = both.where(~F.col("chosen").eqNullSafe(F.col("rejected"))).groupBy(F.col(pair_col).alias("_pair"))
-    forks = scratch.store(differs.agg(F.min("turn").alias("_fork")), "forks")
+    forks = scratch.store(differs.agg(F.min(F.struct("turn", "nth")).alias("_fork")), "forks")
 
     joined = both.join(forks, F.col(pair_col).eqNullSafe(F.col("_pair")), "left")
-    shared = F.col("_fork").isNull() | (F.col("turn") < F.col("_fork"))
+    shared = F.col("_fork").isNull() | (F.struct("turn", "nth") < F.col("_fork"))
     parts = F.when(shared, F.array(F.struct(F.lit("prompt").alias("part"), F.col("chosen").alias("said")))).otherwise(
         F.array(*[F.struct(F.lit(side).alias("part"), F.col(side).alias("said")) for side in ("chosen", "rejected")])
     )
-    rows = joined.select(pair_col, "turn", F.inline(parts)).where("said is not null")
+    rows = joined.select(pair_col, "turn", "nth", F.inline(parts)).where("said is not null")
     before = F.concat(F.lit(START), F.col("said.role"), F.lit(BREAK))
     trained = (F.col("part") != "prompt") & (F.col("said.role") == answering)
     start = F.length(before)
@@ -52,6 +56,7 @@ def format_pairs(turns: DataFrame, pair_col: str = "pair_id", answering: str = "
         pair_col,
         "part",
         "turn",
+        "nth",
         F.concat(before, F.col("said.text"), F.lit(END)).alias("rendered"),
         start.alias("loss_start"),
         end.alias("loss_end"),

@@ -24,6 +24,14 @@ def test_an_insertion_changes_few_chunks():
     assert likeness({}, {}) == 1 and likeness({}, chunks("a")) == 0
 
 
+def test_half_replaced_short_texts_are_recognised():
+    rng = random.Random(3)
+    texts = [prose(rng, rng.randrange(80, 250)) for _ in range(300)]
+    near = [likeness(chunks(a), chunks(a[: len(a) - len(a) // 2] + b[: len(a) // 2])) for a, b in zip(texts, texts[1:])]
+    far = [likeness(chunks(a), chunks(b)) for a, b in zip(texts, texts[1:])]
+    assert sum(x > 0 for x in near) > 0.95 * len(near) and sum(near) > 0.25 * len(near) and not any(far)
+
+
 def test_every_document_meets_the_next_one(spark):
     rng = random.Random(2)
     texts = [None, "", "a", "ß" * 700] + [prose(rng, rng.randrange(3000)) for _ in range(60)] + ["x" * 100_000]

@@ -37,3 +37,10 @@ def test_empty_table(spark):
     docs = rows(spark).limit(0)
     assert find_copies(docs).count() == 0
     assert drop_copies(docs).count() == 0
+
+
+def test_columns_named_like_the_results_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "a", 7, 7, 7), (2, "a", 7, 7, 7)], "doc_id long, text string, keep_id int, group_size int, kept int")
+    got = find_copies(docs)
+    assert got.columns == ["doc_id", "keep_id", "group_size", "kept"]
+    assert sorted(map(tuple, got.collect())) == [(1, 2, 2, False), (2, 2, 2, True)]

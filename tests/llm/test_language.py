@@ -34,6 +34,15 @@ def test_held_out_accuracy_and_unknown_texts(docs):
     assert np.mean([got[i].lang_accepted for i in range(300)]) == 1
 
 
+def test_texts_in_an_unlearned_script_are_rejected(spark, docs):
+    for learned in (["aa", "bb", "cc"], ["aa", "bb"]):
+        model = train(docs.where(docs.lang.isin(learned)))
+        texts = ["这是一个完全不同的语言写成的句子", "Это предложение написано на другом языке", "αυτή είναι μια άλλη γλώσσα"]
+        foreign = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+        assert not any(r.lang_accepted for r in predict(foreign, model).collect())
+        assert all(r.lang_accepted for r in predict(docs.where(docs.lang.isin(learned) & (docs.doc_id < 300)), model).collect())
+
+
 def test_model_does_not_depend_on_row_order(docs):
     a, b = train(docs), train(docs.orderBy("text"))
     assert np.array_equal(a.table, b.table)

@@ -47,9 +47,9 @@ def test_notices_match_comparing_every_line_with_every_notice(docs):
         want = set()
         for i, text in enumerate(TEXTS):
             for line, block in enumerate((text or "").split("\n")):
-                for k, (_, notice) in enumerate(NOTICES):
+                for k, (_, notice, naming) in enumerate(NOTICES):
                     template = set(notice.split())
-                    if len(template & set(words(block))) >= threshold * len(template) - 1e-9:
+                    if set(naming.split()) <= set(words(block)) and len(template & set(words(block))) >= threshold * len(template) - 1e-9:
                         want.add((i, line, k))
         got = [(r.doc_id, r.line, r.notice) for r in find_notices(docs.dropDuplicates(), threshold=threshold).collect()]
         assert len(got) == len(set(got)) and set(got) == want
@@ -61,6 +61,10 @@ WRAPPED = [
     " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy",
     "This Source Code Form\nis subject to\nthe terms of the\nMozilla Public\nLicense, v. 2.0.",
     "released yesterday\n" + "other words under way\n" * 5 + "the license",
+    "Released under the Apache License",
+    "released under the BSD license",
+    "Licensed under the Mozilla Public License, Version 2.0",
+    "The figures were released under the new driving license scheme",
 ]
 
 
@@ -71,9 +75,10 @@ def test_wrapped_notices_match_comparing_every_run_of_words(spark):
         want = {}
         for i, text in enumerate(texts):
             ws = words(text)
-            for k, (_, notice) in enumerate(NOTICES):
+            for k, (_, notice, naming) in enumerate(NOTICES):
                 template, span = set(notice.split()), math.ceil(len(notice.split()) / threshold - 1e-9)
-                most = max(len(template.intersection(ws[a : a + span])) for a in range(max(1, len(ws) - span + 1)))
+                runs = [set(ws[a : a + span]) for a in range(max(1, len(ws) - span + 1))]
+                most = max(len(template & run) if set(naming.split()) <= run else 0 for run in runs)
                 if most >= threshold * len(template) - 1e-9:
                     want[i, k] = most / len(template)
         got = {}
@@ -86,7 +91,7 @@ def test_job_labels_wrapped_headers(spark, tmp_path):
     docs = spark.createDataFrame(list(enumerate(WRAPPED)), "doc_id long, text string")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     rows = {r.doc_id: r for r in license_notices(spark, str(tmp_path)).collect()}
-    assert [rows[i].labels for i in range(4)] == ["bsd", "mpl", "mpl", ""]
+    assert [rows[i].labels for i in range(8)] == ["bsd", "mpl", "mpl", "", "apache", "", "", ""]
     assert [rows[i].score for i in range(4)] == [1.0, 1.0, 1.0, 0.0]
 
 

@@ -12,7 +12,7 @@ def turns(spark, pairs):
 
 def parts(rows, pair):
     out = {}
-    for r in sorted((r for r in rows if r.pair_id == pair), key=lambda r: r.turn):
+    for r in sorted((r for r in rows if r.pair_id == pair), key=lambda r: (r.turn, r.nth)):
         text, trained = out.get(r.part, ("", ""))
         out[r.part] = text + r.rendered, trained + r.rendered[r.loss_start : r.loss_end]
     return out
@@ -30,6 +30,12 @@ def test_common_turns_are_the_prompt(spark):
     assert parts(rows, 3) == {"rejected": ("<|user|>\nHi<|end|>\n<|assistant|>\nHello<|end|>\n", "Hello<|end|>\n")}
 
 
+def test_turns_that_share_a_number_all_stay(spark):
+    rows = [(1, side, None, "user", text) for side in ("chosen", "rejected") for text in ("A", "B", "B")] + [(1, "chosen", 0, "assistant", "C")]
+    got = format_pairs(spark.createDataFrame(rows, "pair_id long, side string, turn int, role string, text string")).collect()
+    assert parts(got, 1) == {"prompt": ("<|user|>\nA<|end|>\n<|user|>\nB<|end|>\n", ""), "chosen": ("<|assistant|>\nC<|end|>\n", "C<|end|>\n")}
+
+
 def test_odd_rows_and_empty_table(spark):
     odd = spark.createDataFrame([(None, "chosen", None, None, None)], "pair_id long, side string, turn int, role string, text string")
     assert [(r.part, r.rendered) for r in format_pairs(odd).collect()] == [("chosen", "<|user|>\n<|end|>\n")]

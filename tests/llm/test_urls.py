@@ -40,6 +40,26 @@ def test_held_out_urls_are_told_apart(spark):
     assert len(right) == 560 and sum(right) > 0.95 * len(right)
 
 
+def test_looks_decide_where_host_ending_and_verdict_disagree(spark):
+    rng = random.Random(5)
+
+    def bad(host):
+        return f"http://{host}/{rng.getrandbits(80)}?a=1&b={rng.getrandbits(40)}"
+
+    def good(host):
+        return f"http://{host}/news/{rng.choice(['sun', 'rain'])}.html"
+
+    # Labelled hosts: those under .bad are blocked, those under .good allowed. Others look the other way round.
+    rows = [(bad(f"h{i}.bad"), None) for i in range(200)] + [(good(f"h{i}.good"), None) for i in range(200)]
+    rows += [(good(f"n{i}.bad.example"), "allow") for i in range(100)] + [(bad(f"n{i}.good.example"), "block") for i in range(100)]
+    rows = [(u, w, "other") for u, w in rows]
+    pages = spark.createDataFrame(rows, "url string, want string, host string")
+    got = judge(pages, rules=(("block", "bad", "/"), ("allow", "good", "/"))).where("want is not null")
+    assert got.columns == ["url", "want", "host", "path", "rule", "verdict"]
+    right = [r.verdict == r.want for r in got.collect()]
+    assert len(right) == 200 and sum(right) > 0.95 * len(right)
+
+
 def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([("http://a.b/",), (None,)], "url string")
     assert [r.verdict for r in judge(pages).collect()] == ["allow", "allow"]

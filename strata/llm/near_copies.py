@@ -353,7 +353,8 @@ def _tree_join(threshold: float, every: bool) -> Callable[[pd.DataFrame], pd.Dat
                 j, first = np.unique(j[order], return_index=True)
                 i = i[order][first]
             found.append(np.stack([mark[i], mark[j]], axis=1))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+        # Copies meet under many shingles of one task.
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
 
     return join
 

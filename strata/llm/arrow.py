@@ -11,8 +11,8 @@ SLICE_BYTES = 1 << 20
 
 
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column one after another, and each row's offsets in them; null is empty."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    """All bytes of a string or binary column one after another, and each row's offsets in them; null is empty."""
+    texts = texts.fill_null("").cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     at = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     return np.frombuffer(data or b"", np.uint8), at

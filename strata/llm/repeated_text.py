@@ -8,12 +8,13 @@ others are brought together by k-gram: equal segments are settled at once, and
 the strings of segments that differ are suffix-sorted. The sort compares two
 suffixes through prefix hashes: a binary search finds how far they agree, the
 next byte decides. Neighbours found equal are compared byte by byte.
-Where a k-gram has very many segments, their strings are looked up one by one
-instead, dealt out by the whole string.
+Where a k-gram has very many segments, one of each is kept and filed again
+under longer k-grams, until few differing segments share one.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,17 +28,18 @@ from strata.llm.shared import Scratch, flag_keys, key_filter
 from strata.llm.shingles import mixed, prefix_hashes
 
 GRAM = 20
-#: The strings of a k-gram with more segments than this aren't sorted in one task.
+#: A k-gram with more segments than this is lengthened before their strings are sorted.
 MANY = 1000
+SEGMENT = "key long, id long, start long, end long, part binary"
 
 
-def _filed(data: np.ndarray, length: int) -> np.ndarray:
+def _filed(data: np.ndarray, length: int, gram: int = GRAM) -> np.ndarray:
     """For the string of ``length`` bytes from each position on, the smallest hash of its k-grams."""
     if len(data) < length:
         return np.zeros(0, np.uint64)
     sums, down = prefix_hashes(data)
-    low = mixed((sums[GRAM:] - sums[:-GRAM]) * down[: len(data) - GRAM + 1])
-    width, want = 1, length - GRAM + 1
+    low = mixed((sums[gram:] - sums[:-gram]) * down[: len(data) - gram + 1])
+    width, want = 1, length - gram + 1
     while width * 2 <= want:
         low, width = np.minimum(low[:-width], low[width:]), width * 2
     if want > width:
@@ -54,31 +56,36 @@ def _grams(length: int) -> Callable[[np.ndarray, np.ndarray], list[np.ndarray]]:
     return grams
 
 
-def _segments(shared: np.ndarray, length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Segments of (id, text) rows whose k-gram is shared: key, id, start, bytes.
+def _segments(length: int, gram: int = GRAM, shared: np.ndarray | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Segments of (id, text, start) rows, of ``shared`` k-grams only if given: key, id, start, end, bytes.
 
-    A segment that an earlier document of the batch has, too, comes without
-    its bytes and with its end: it is repeated as a whole.
+    ``start`` is the text's own place in its document. A segment that an
+    earlier document of the batch has, too, comes without its bytes: it is
+    repeated as a whole. Such segments that touch come as one.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.take(pa.compute.sort_indices(batch.column(0)))
-            ids, seen = batch.column(0).to_numpy(), {}
+            ids, bases, seen = batch.column(0).to_numpy(), batch.column(2).to_numpy(), {}
             out: tuple[list, ...] = ([], [], [], [], [])
             for row, data, at in slices(batch.column(1), SLICE):
-                filed, raw = _filed(data, length), data.tobytes()
+                filed, raw = _filed(data, length, gram), data.tobytes()
                 for i, (a, b) in enumerate(zip(at[:-1].tolist(), at[1:].tolist(), strict=True), row):
                     keys = filed[a : max(a, b - length + 1)]
                     if not len(keys):
                         continue
                     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
                     last = np.append(first[1:], len(keys)) + length - 1
-                    hit = in_bitmap(shared, keys[first])
-                    owner = int(ids[i])
+                    hit = slice(None) if shared is None else in_bitmap(shared, keys[first])
+                    owner, base = int(ids[i]), int(bases[i])
                     for key, s, e in zip(keys[first[hit]].view(np.int64).tolist(), first[hit].tolist(), last[hit].tolist()):
                         part = raw[a + s : a + e]
                         whole = seen.setdefault(part, owner) < owner
+                        s, e = base + s, base + e
+                        if whole and out[4] and out[4][-1] is None and out[1][-1] == owner and out[2][-1] <= s <= out[3][-1]:
+                            out[3][-1] = max(out[3][-1], e)
+                            continue
                         for column, value in zip(out, (key, owner, s, e, None if whole else part)):
                             column.append(value)
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
@@ -204,14 +211,30 @@ def _repeated(length: int) -> Callable[[pa.Table], pa.Table]:
     return settle
 
 
-def _looked_up(segments: DataFrame, scratch: Scratch, length: int) -> DataFrame:
-    """Repeated strings (id, start, end) of the segments, each compared with the first document that has it."""
-    at = F.explode(F.sequence(F.lit(0), F.octet_length("part") - length)).alias("_at")
-    strings = segments.select("id", "start", "part", at).select(
-        "id", (F.col("start") + F.col("_at")).alias("start"), F.expr(f"substring(part, _at + 1, {length})").alias("string")
-    )
-    first = scratch.store(strings.groupBy("string").agg(F.min("id").alias("_first"), F.max("id").alias("_last")).where("_first < _last"), "strings")
-    return strings.join(first, "string").where("id > _first").select("id", "start", (F.col("start") + length).alias("end"))
+def _stretches(segments: DataFrame, scratch: Scratch, length: int, parts: int) -> DataFrame:
+    """All repeated stretches (id, start, end) of the segments; few segments of one k-gram meet in a task."""
+    place, gram, found = ["id", "start", "end"], GRAM, []
+    while True:
+        found.append(segments.where("part is null").select(place))
+        many = segments.where("part is not null")
+        if gram < length:
+            common = scratch.store(many.groupBy("key").count().where(F.col("count") > MANY).select("key"), f"common-{gram}")
+            # All segments of a k-gram go the same way, also those that slip through the filter.
+            flagged = flag_keys(many, F.col("key"), key_filter(common, F.col("key")), "_many")
+            few, many = flagged.where("not _many").drop("_many"), flagged.where("_many")
+            found.append(few.groupBy(F.pmod(F.xxhash64("key"), F.lit(parts))).applyInArrow(_repeated(length), "id long, start long, end long"))
+            if common.isEmpty():
+                break
+        # Equal segments are settled as a whole. Only the earliest document's can differ from all before it.
+        first = many.groupBy("part").agg(F.min("id").alias("_first"))
+        settled = scratch.store(many.join(first, "part").select(*place, "part", "_first"), f"settled-{gram}")
+        found.append(settled.where("id > _first").select(place))
+        if gram == length:
+            break
+        gram = length if length - gram < 8 else (gram + length + 1) // 2
+        longer = settled.where("id = _first").select("id", "part", "start").mapInArrow(_segments(length, gram), SEGMENT)
+        segments = scratch.store(longer, f"segments-{gram}")
+    return functools.reduce(DataFrame.union, found)
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,20 +266,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     scratch = Scratch(docs.sparkSession, "repeats")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shared = repeated_hashes(docs.select("text"), _grams(length), 2, bits=27)
-    segments = docs.mapInArrow(_segments(shared, length), "key long, id long, start long, end long, part binary")
-    segments = scratch.store(segments, "segments")
-    whole, open_ = segments.where("part is null").select("id", "start", "end"), segments.where("part is not null")
-    common = scratch.store(open_.groupBy("key").count().where(F.col("count") > MANY).select("key"), "common")
-    looked_up = None
-    if not common.isEmpty():
-        # All segments of a k-gram go the same way, also those that slip through the filter.
-        open_ = flag_keys(open_, F.col("key"), key_filter(common, F.col("key")), "_many")
-        looked_up = _looked_up(open_.where("_many"), scratch, length)
-        open_ = open_.where("not _many").drop("_many")
-    parts = F.lit(docs.count() // 1000 + 1)
-    stretches = open_.groupBy(F.pmod(F.xxhash64("key"), parts)).applyInArrow(_repeated(length), "id long, start long, end long")
-    stretches = stretches.union(whole) if looked_up is None else stretches.union(whole).union(looked_up)
-    stretches = scratch.store(stretches, "stretches")
+    placed = docs.withColumn("start", F.lit(0).cast("long"))
+    segments = scratch.store(placed.mapInArrow(_segments(length, shared=shared), SEGMENT), "segments")
+    stretches = scratch.store(_stretches(segments, scratch, length, docs.count() // 1000 + 1), "stretches")
     scratch.drop("segments")
     cuts = stretches.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -68,7 +69,8 @@ def _chunked(text: str) -> dict[int, int]:
     return chunk(np.frombuffer(text.encode(), np.uint8))
 
 
-FOUND = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+#: ``edited_fingerprint`` lacks its first ``same`` chunks here, which are those of ``fingerprint``.
+FOUND = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, same long"
 
 
 def _compared(doc_id: int, text: str, chunks: dict, after: str, after_chunks: dict) -> tuple:
@@ -76,7 +78,9 @@ def _compared(doc_id: int, text: str, chunks: dict, after: str, after_chunks: di
     edited = text[: len(text) - half] + after[:half]
     new = _chunked(edited)
     digest = hashlib.sha256(edited.encode()).hexdigest()
-    return doc_id, len(text), digest, fingerprint(chunks), fingerprint(new), likeness(chunks, new), likeness(chunks, after_chunks)
+    same = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(chunks.items(), new.items())))
+    rest = fingerprint(dict(islice(new.items(), same, None)))
+    return doc_id, len(text), digest, fingerprint(chunks), rest, likeness(chunks, new), likeness(chunks, after_chunks), same
 
 
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,7 +129,9 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield _batch([_compared(*r) for r in rows], FOUND)
 
     inner = walked.where("head is null and tail is null").select(*names)
-    return inner.unionByName(seams.mapInArrow(sew, FOUND)).withColumnRenamed("id", id_col)
+    found = inner.unionByName(seams.mapInArrow(sew, FOUND))
+    whole = F.expr("concat_ws(' ', nullif(substring_index(fingerprint, ' ', int(same)), ''), nullif(edited_fingerprint, ''))")
+    return found.withColumn("edited_fingerprint", whole).drop("same").withColumnRenamed("id", id_col)
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:

@@ -116,3 +116,13 @@ def finished_before(cleaned: DataFrame, t: str | _dt.datetime | Column) -> DataF
     newest = pick_best(cleaned, [KEY], UPDATED, TIE_COLUMNS)
     old = F.col(UPDATED) < (t if isinstance(t, Column) else ts(t))
     return newest.where(F.col("current_status").isin(FINAL_STATUSES) & old).select(KEY)
+
+
+def without_tickets(bronze: DataFrame, gone: DataFrame) -> DataFrame:
+    """Bronze rows whose stripped key is not in ``gone``; rows without a key stay.
+
+    A hash table of the keys is kept in memory and the rows stream past it. A
+    merge join would sort all rows of a busy ticket in one task.
+    """
+    keys = gone.select(F.col(KEY).alias("_gone")).hint("shuffle_hash")
+    return bronze.join(keys, strip_spaces(KEY) == F.col("_gone"), "left_anti")

@@ -13,9 +13,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions.text import strip_spaces
 from strata.functions.time import ts
-from strata.operators.clean import finished_before, latest_per_key, normalize
+from strata.operators.clean import finished_before, latest_per_key, normalize, without_tickets
 from strata.operators.history import current_versions, not_current, open_versions, scd2_merge, scd2_parts
 from strata.operators.reports import GOLD_REPORTS, REPORT_ORDER
 from strata.plans.layout import Layout
@@ -146,10 +145,7 @@ def purge_finished(
     kept = store.read()
     store.commit((history if kept is None else kept).join(gone, KEY, "left_anti"))
     _purges(spark, layout).commit(spark.range(1).select(limit.alias("finished_before")))
-    removed = gone.withColumnRenamed(KEY, "_gone")
-    rewrite_bronze(
-        spark, layout.bronze, lambda rows: rows.join(removed, strip_spaces(KEY) == F.col("_gone"), "left_anti"), bronze
-    )
+    rewrite_bronze(spark, layout.bronze, lambda rows: without_tickets(rows, gone), bronze)
 
 
 def incremental_step(

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import functions as F
 
 from strata.jobs.store import ChangeExport
+from strata.operators.clean import without_tickets
 from strata.plans import pipeline
 from strata.plans.layout import Layout
 from strata.sources.landing import write_landing_files
@@ -43,6 +44,21 @@ def test_purged_tickets_do_not_come_back(spark, scratch):
         assert states(read_bronze(spark, layout.bronze)) == states(spark.table(layout.bronze_table)) == every
 
 
+def test_rows_of_busy_tickets_are_not_sorted_to_remove_others(spark):
+    # Made-up keys; large tables are joined without a broadcast.
+    rows = landing_rows(spark, [{"request_id": k} for k in ("busy", " busy", "old", " old ", None)])
+    gone = spark.createDataFrame([("old",)], "request_id string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = without_tickets(rows, gone)
+        assert {r.request_id for r in left.collect()} == {"busy", " busy", None}
+        plan = left._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
 def test_changes_within_the_marks_second_are_exported_once(spark, scratch):
     def store(*items):
         rows = [(i, v, dt.datetime.fromisoformat(t)) for i, v, t in items]

@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from strata.operators.bronze import to_bronze
 from strata.schema import BRONZE_COLUMNS, LANDING_SCHEMA
 from strata.sources.catalog import point_table
-from strata.sources.landing import landing_stream
+from strata.sources.landing import drain_stream, landing_stream
 from strata.sources.storage import SnapshotStore, exists
 
 
@@ -46,15 +46,8 @@ def ingest_bronze(
     """
     stream = landing_stream(spark, landing_root, landing_schema(extra_columns), max_files_per_trigger)
     bronze = to_bronze(stream, env, as_of, source_file="landing_path", extra_columns=extra_columns)
-    query = (
-        bronze.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", bronze_path)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = bronze.writeStream.format("parquet").outputMode("append").option("path", bronze_path)
+    query = drain_stream(spark, writer, checkpoint)
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 

@@ -13,12 +13,12 @@ from strata.jobs import silver, streams
 from strata.jobs.silver import feed_as_bronze
 from strata.plans.layout import Layout
 from strata.plans.pipeline import ingest
-from strata.sources.landing import landing_stream, write_landing_files
+from strata.sources.landing import drain_stream, landing_stream, write_landing_files
 from strata.sources.storage import SnapshotStore, UpsertLog
 from strata.sources.tables import read_table
 from strata.streaming import stateful
 from strata.streaming.ingest import read_bronze
-from tests.helpers import multiset
+from tests.helpers import landing_rows, multiset
 
 AS_OF = "2024-09-01 07:00:00"
 
@@ -98,6 +98,18 @@ def test_landing_folder_scenarios(spark, scratch):
         ingest(spark, layout, AS_OF)
 
 
+def test_a_batch_of_many_files_is_looked_up_in_few_tasks(spark, scratch):
+    # Made-up landing files, more than the driver looks up by itself.
+    write_landing_files(landing_rows(spark, [{"landing_path": f"{n}.parquet"} for n in range(60)]), f"{scratch}/in").count()
+    before = spark.conf.getAll
+    writer = landing_stream(spark, f"{scratch}/in").writeStream.format("parquet").option("path", f"{scratch}/out")
+    query = drain_stream(spark, writer, f"{scratch}/ckpt")
+    assert spark.read.parquet(f"{scratch}/out").count() == 60 and spark.conf.getAll == before
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert 0 < max(tracker.getStageInfo(s).numTasks for s in stages) < 30
+
+
 def test_current_state_upsert_equals_first_load(spark, small, scratch):
     feed = read_table(spark, small, "request_feed")
     layout = Layout(scratch, "test")

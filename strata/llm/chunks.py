@@ -13,14 +13,12 @@ from __future__ import annotations
 import hashlib
 from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import islice, takewhile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.shared import Scratch
 from strata.llm.shingles import mixed, prefix_hashes
 
 #: The gear hash sees 8 bytes, so no chunk is shorter than that. Chunks are short enough for half a short text to hold some.
@@ -69,8 +67,7 @@ def _chunked(text: str) -> dict[int, int]:
     return chunk(np.frombuffer(text.encode(), np.uint8))
 
 
-#: ``edited_fingerprint`` lacks its first ``same`` chunks here, which are those of ``fingerprint``.
-FOUND = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, same long"
+FOUND = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
 def _compared(doc_id: int, text: str, chunks: dict, after: str, after_chunks: dict) -> tuple:
@@ -78,9 +75,7 @@ def _compared(doc_id: int, text: str, chunks: dict, after: str, after_chunks: di
     edited = text[: len(text) - half] + after[:half]
     new = _chunked(edited)
     digest = hashlib.sha256(edited.encode()).hexdigest()
-    same = sum(1 for _ in takewhile(lambda pair: pair[0] == pair[1], zip(chunks.items(), new.items())))
-    rest = fingerprint(dict(islice(new.items(), same, None)))
-    return doc_id, len(text), digest, fingerprint(chunks), rest, likeness(chunks, new), likeness(chunks, after_chunks), same
+    return doc_id, len(text), digest, fingerprint(chunks), fingerprint(new), likeness(chunks, new), likeness(chunks, after_chunks)
 
 
 def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -90,48 +85,42 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     id; after the last comes the first). Returns the id, ``n_chars``,
     ``edited_sha256``, both fingerprints, ``near_edited`` and ``near_next``.
     A null text is empty. Ids are integers; rows that repeat one follow each
-    other in any order. Texts are shuffled once, into ranges of ids; only the
-    first and last text of each range are moved again.
+    other in the order of their texts. The ids alone are split into ranges
+    first. Then texts are shuffled once, and each range also gets the first
+    document of the next one, so no text or fingerprint is stored on the way.
     """
-    names = [c.split()[0] for c in FOUND.split(", ")]
-    schema = f"{FOUND}, head string, tail string"
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    key = F.coalesce("id", F.lit(-(2**63)))
+    starts = _range_starts(texts.select(key.alias("key")))
+    own = F.struct("range", F.lit(False).alias("follows"))
+    before = F.struct((F.col("range") - 1).alias("range"), F.lit(True).alias("follows"))
+    places = F.when(key.isin(starts), F.array(own, before)).otherwise(F.array(own))
+    ranged = texts.withColumn("range", F.size(F.filter(F.lit(starts), lambda start: start <= key)) - 1)
+    ranged = ranged.select("id", "text", F.inline(places)).repartitionById(len(starts), "range")  # -1 is the last one
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                text = text.as_py() or ""
+            for doc_id, text, follows in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+                if follows and last is None:  # another row with the id that the next range starts with
+                    continue
+                text = text.as_py()
                 chunks = _chunked(text)
-                if last is None:
-                    rows.append((doc_id, *[None] * (len(names) - 1), text, None))
-                else:
-                    rows.append((*_compared(*last, text, chunks), None, None))
-                last = doc_id, text, chunks
-            yield _batch(rows, schema)
-        if last is not None:
-            yield _batch([(last[0], *[None] * (len(names) - 1), None, last[1])], schema)
-
-    ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).repartitionByRange("id")
-    walked = ordered.sortWithinPartitions("id").mapInArrow(walk, schema)
-    walked = Scratch(docs.sparkSession, "chunks").store(walked, "walked")
-
-    # The nth range's last document is followed by the next range's first one.
-    place = F.row_number().over(Window.orderBy("id"))
-    tails = walked.where("tail is not null").select("id", "tail", place.alias("_place"))
-    heads = walked.where("head is not null").select("head", place.alias("_place"))
-    ranges = tails.count() or 1
-    seams = tails.join(heads.withColumn("_place", (F.col("_place") + (ranges - 2)) % ranges + 1), "_place").select("id", "tail", "head")
-
-    def sew(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(i, t, _chunked(t), h, _chunked(h)) for i, t, h in zip(*(c.to_pylist() for c in batch.columns))]
-            yield _batch([_compared(*r) for r in rows], FOUND)
+                if last is not None:
+                    rows.append(_compared(*last, text, chunks))
+                last = None if follows else (doc_id, text, chunks)
+            yield _batch(rows, FOUND)
+
+    ordered = ranged.sortWithinPartitions("follows", "id", "text").drop("range")
+    return ordered.mapInArrow(walk, FOUND).withColumnRenamed("id", id_col)
+
 
-    inner = walked.where("head is null and tail is null").select(*names)
-    found = inner.unionByName(seams.mapInArrow(sew, FOUND))
-    whole = F.expr("concat_ws(' ', nullif(substring_index(fingerprint, ' ', int(same)), ''), nullif(edited_fingerprint, ''))")
-    return found.withColumn("edited_fingerprint", whole).drop("same").withColumnRenamed("id", id_col)
+def _range_starts(keys: DataFrame) -> list[int]:
+    """The smallest key of each of at most ``spark.sql.shuffle.partitions`` ranges with about as many rows each."""
+    ranges = keys.repartitionByRange(int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
+    starts = ranges.groupBy(F.spark_partition_id()).agg(F.min("key").alias("start"))
+    return sorted(r.start for r in starts.collect()) or [0]
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:

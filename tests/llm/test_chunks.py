@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from strata.llm.chunks import chunk, compare_with_next, fingerprint, likeness
+from strata.sources.storage import list_dirs
 
 
 def chunks(text):
@@ -54,3 +55,23 @@ def test_small_tables(spark):
     one = spark.createDataFrame([(1, "abcd")], "doc_id long, text string")
     assert [r.edited_sha256 for r in compare_with_next(one).collect()] == [hashlib.sha256(b"abab").hexdigest()]
     assert compare_with_next(one.limit(0)).count() == 0
+
+
+def test_no_text_is_stored_on_the_way(spark):
+    docs = spark.createDataFrame([(i, f"text {i} " * 20) for i in range(50)], "doc_id long, text string")
+    shared = f"{spark.conf.get('spark.checkpoint.dir', None) or spark.sparkContext.getCheckpointDir()}/strata"
+    before = list_dirs(spark, shared)
+    assert len(compare_with_next(docs).collect()) == 50
+    assert list_dirs(spark, shared) == before
+
+
+@pytest.mark.parametrize("ids", [[None] * 9 + [5] * 9 + list(range(20)), [7] * 10, [None] * 3, [-(2**63), 2**63 - 1, 2**63 - 2, 2**53, 2**53 + 1]])
+def test_repeated_missing_and_extreme_ids(spark, ids):
+    rows = [(i, None if n == 3 else f"{n % 7} and more") for n, i in enumerate(ids)]
+    got = compare_with_next(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    rows = sorted(((i, t or "") for i, t in rows), key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    expected = []
+    for (i, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        edited = text[: len(text) - len(text) // 2] + after[: len(text) // 2]
+        expected.append((str(i), len(text), hashlib.sha256(edited.encode()).hexdigest()))
+    assert sorted((str(r.doc_id), r.n_chars, r.edited_sha256) for r in got) == sorted(expected)
